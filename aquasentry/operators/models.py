@@ -4,13 +4,15 @@ A detector is one ``PipelineModel`` that carries everything needed to score a
 raw row, so that tables and streams are scored identically:
 
 1. a ``SQLTransformer`` that encodes flags, applies the missing-reading
-   policy, marks whether the row can be scored and makes safe feature copies;
-2. a ``VectorAssembler`` over the safe copies;
-3. the classifier;
-4. a ``SQLTransformer`` that nulls ``prediction``, ``probability`` and
+   policy and marks whether the row can be scored;
+2. a ``SQLTransformer`` that makes safe feature copies (0.0 where the row
+   cannot be scored, so no model ever sees null, NaN or a negative count);
+3. a ``VectorAssembler`` over the safe copies;
+4. the classifier;
+5. a ``SQLTransformer`` that nulls ``prediction``, ``probability`` and
    ``rawPrediction`` of rows that could not be scored and drops the helpers.
 
-All four stages are stock MLlib, save without custom code and run on
+All stages are stock MLlib, save without custom code and run on
 streaming DataFrames.  Scoring is a narrow projection: no shuffle and no
 Python.
 """
@@ -60,7 +62,8 @@ def preset(name: str, n_features: int | None = None, layers: Sequence | None = N
     if name == "random_forest":
         return RandomForestClassifier(numTrees=20, maxDepth=5, seed=SEED, **common, **prob)
     if name == "gbt":
-        return GBTClassifier(maxBins=20, maxIter=10, maxDepth=5, stepSize=0.1, seed=SEED, **common, **prob)
+        gbt = GBTClassifier(maxBins=20, maxIter=10, maxDepth=5, stepSize=0.1, seed=SEED, **common)
+        return gbt.setProbabilityCol(_PROB).setRawPredictionCol(_RAW)
     if name == "linear_svc":
         return LinearSVC(maxIter=10, regParam=0.1, rawPredictionCol=_RAW, **common)
     if name == "naive_bayes":
@@ -97,7 +100,8 @@ def prep_stage(
     ``flags`` are encoded into ``<flag>Index``; ``missing="zero"`` replaces
     null and NaN readings by 0.0 (so every row is scorable), otherwise a row
     is scorable only when all readings are present (and >= 0 when the model
-    needs it).  The classifier sees safe copies that are never null or NaN.
+    needs it).  The classifier later sees safe copies (``copies_stage``) that
+    are never null or NaN.
     """
     flags = list(flags)
     raw = [f for f in features if f not in {g + FLAG_SUFFIX for g in flags}]
@@ -124,11 +128,25 @@ def prep_stage(
             checks.append(f"{value[c]} >= 0.0D")
     ok = "coalesce(" + (" AND ".join(f"({c})" for c in checks) if checks else "TRUE") + ", FALSE)"
     select.append(f"{ok} AS {_OK}")
-    for i, f in enumerate(features):
-        select.append(f"CASE WHEN {ok} THEN {value[f]} ELSE 0.0D END AS {_q(f'_x{i}')}")
     return SQLTransformer(statement="SELECT " + ", ".join(select) + " FROM __THIS__")
 
 
+def copies_stage(features: Sequence, flags: Sequence = (), missing: str = "drop") -> SQLTransformer:
+    """Safe copies ``_x<i>`` of the features: the value for scorable rows, else 0.0.
+
+    A separate stage from the scorable test, so the optimizer keeps the test
+    as one shared column instead of repeating it inside every copy.
+    """
+    encoded = {g + FLAG_SUFFIX for g in flags}
+    cols = []
+    for i, f in enumerate(features):
+        x = f"CAST({_q(f)} AS DOUBLE)"
+        if f not in encoded and missing == "zero":
+            x = f"coalesce(nanvl({x}, 0.0D), 0.0D)"
+        cols.append(f"CASE WHEN {_OK} THEN {x} ELSE 0.0D END AS {_q(f'_x{i}')}")
+    return SQLTransformer(statement="SELECT *, " + ", ".join(cols) + " FROM __THIS__")
+
+
 def mask_stage(n_features: int, has_probability: bool) -> SQLTransformer:
     """The last stage: public prediction columns, null for rows that could not be scored.
 
@@ -155,6 +173,7 @@ def build_pipeline(
     return Pipeline(
         stages=[
             prep_stage(features, flags, flag_mode, missing, requires_non_negative(estimator)),
+            copies_stage(features, flags, missing),
             VectorAssembler(inputCols=[f"_x{i}" for i in range(n)], outputCol="features", handleInvalid="error"),
             estimator,
             mask_stage(n, has_prob),
@@ -163,8 +182,8 @@ def build_pipeline(
 
 
 def classifier_of(model: PipelineModel):
-    """The fitted classifier inside a scoring unit."""
-    return model.stages[2]
+    """The fitted classifier inside a scoring unit (the stage before the final mask)."""
+    return model.stages[-2]
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
@@ -184,9 +203,14 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
+def vector_array(col: str) -> Column:
+    """A vector column as ``array<double>``; null stays null."""
+    return F.when(F.col(col).isNotNull(), vector_to_array(F.col(col)))
+
+
 def attack_probability(col: str = "probability") -> Column:
     """Probability of class 1 from a probability vector, null when there is none."""
-    return F.try_element_at(vector_to_array(F.col(col)), F.lit(2))
+    return F.try_element_at(vector_array(col), F.lit(2))
 
 
 def alert(probability: Column, threshold: float) -> Column:

@@ -87,7 +87,7 @@ def assemble(df: DataFrame, cols: Sequence = PLANT_FEATURES, invalid: str = "err
 
 def features_array(df: DataFrame, col: str = "features") -> DataFrame:
     """Replace a vector column by an ``array<double>`` for output boundaries."""
-    return df.withColumn(col, vector_to_array(F.col(col)))
+    return df.withColumn(col, F.when(F.col(col).isNotNull(), vector_to_array(F.col(col))))
 
 
 def features_as_array(cols: Sequence = PLANT_FEATURES) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,8 +107,8 @@ def batch_scores(model, readings: DataFrame) -> DataFrame:
     scored = models.score(model, readings)
     return scored.select(
         "row_id",
-        vector_to_array(F.col("rawPrediction")).alias("raw_prediction"),
-        vector_to_array(F.col("probability")).alias("probability"),
+        models.vector_array("rawPrediction").alias("raw_prediction"),
+        models.vector_array("probability").alias("probability"),
         "prediction",
     )
 
