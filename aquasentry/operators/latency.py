@@ -155,3 +155,57 @@ def latency_quantiles_approx(lines: DataFrame, accuracy: int = 10000) -> DataFra
 def to_log_lines(df: DataFrame, batch_id: str = "batch_id", trigger_ms: str = "trigger_ms") -> Column:
     """The latency line ``Batch ID: N, Trigger Execution: M ms`` for each record."""
     return F.format_string("Batch ID: %d, Trigger Execution: %d ms", F.col(batch_id), F.col(trigger_ms))
+
+
+# Reference SQL over ``latency_log_lines``: usable lines, runs and kept flags.
+_WARM_LINES_SQL = r"""
+WITH parsed AS (
+  SELECT file_name, line_no,
+         CASE WHEN regexp_matches(trim(line, chr(32) || chr(9) || chr(10) || chr(13)), '^Batch ID: ([0-9]+), Trigger Execution: (-?[0-9]+) ms$')
+              THEN CAST(regexp_extract(trim(line, chr(32) || chr(9) || chr(10) || chr(13)), '^Batch ID: ([0-9]+), Trigger Execution: (-?[0-9]+) ms$', 1) AS BIGINT) END AS batch_id,
+         CASE WHEN regexp_matches(trim(line, chr(32) || chr(9) || chr(10) || chr(13)), '^Batch ID: ([0-9]+), Trigger Execution: (-?[0-9]+) ms$')
+              THEN CAST(regexp_extract(trim(line, chr(32) || chr(9) || chr(10) || chr(13)), '^Batch ID: ([0-9]+), Trigger Execution: (-?[0-9]+) ms$', 2) AS BIGINT) END AS trigger_ms
+  FROM latency_log_lines
+), usable AS (
+  SELECT *, lag(batch_id) OVER (PARTITION BY file_name ORDER BY line_no) AS prev
+  FROM parsed WHERE batch_id IS NOT NULL
+), marked AS (
+  SELECT p.file_name, p.line_no, p.batch_id, p.trigger_ms,
+         coalesce(u.prev IS NULL OR u.batch_id <= u.prev, FALSE) AND p.batch_id IS NOT NULL AS run_start
+  FROM parsed p LEFT JOIN usable u ON p.file_name = u.file_name AND p.line_no = u.line_no
+)
+SELECT *, batch_id IS NOT NULL AND NOT run_start AND trigger_ms >= 10 AND trigger_ms <> -1 AS kept FROM marked
+"""
+
+_STATS_SQL = """
+count(CASE WHEN kept THEN trigger_ms END) AS n,
+avg(CASE WHEN kept THEN trigger_ms END)::DOUBLE AS mean_ms,
+quantile_cont(CASE WHEN kept THEN trigger_ms END, 0.5)::DOUBLE AS median_ms,
+CAST(quantile_disc(CASE WHEN kept THEN trigger_ms END, 0.95) AS BIGINT) AS p95_ms,
+min(CASE WHEN kept THEN trigger_ms END) AS min_ms,
+max(CASE WHEN kept THEN trigger_ms END) AS max_ms
+"""
+
+_CONFIG_SQL = """
+CAST(nullif(regexp_extract(file_name, '_trigger([0-9]+)s_gap([0-9]+)ms_n([0-9]+)', 1), '') AS INTEGER) AS trigger_s,
+CAST(nullif(regexp_extract(file_name, '_trigger([0-9]+)s_gap([0-9]+)ms_n([0-9]+)', 2), '') AS INTEGER) AS gap_ms,
+CAST(nullif(regexp_extract(file_name, '_trigger([0-9]+)s_gap([0-9]+)ms_n([0-9]+)', 3), '') AS INTEGER) AS messages
+"""
+
+# Reference SQL: usable latency lines.
+LATENCY_LOG_SCAN_SQL = f"SELECT file_name, line_no, batch_id, trigger_ms FROM ({_WARM_LINES_SQL}) WHERE batch_id IS NOT NULL"
+
+# Reference SQL: per-file warm trigger-time report.
+LATENCY_LOG_REPORT_SQL = f"""
+SELECT file_name, {_CONFIG_SQL}, count(CASE WHEN run_start THEN 1 END) AS runs, {_STATS_SQL}
+FROM ({_WARM_LINES_SQL}) GROUP BY file_name
+"""
+
+# Reference SQL: per-configuration pooled report.
+LATENCY_BY_CONFIG_SQL = f"""
+SELECT trigger_s, gap_ms, messages, count(DISTINCT file_name) AS files, {_STATS_SQL}
+FROM (SELECT *, {_CONFIG_SQL} FROM ({_WARM_LINES_SQL})) GROUP BY trigger_s, gap_ms, messages
+"""
+
+# Reference SQL: one pooled summary row.
+LATENCY_SUMMARY_SQL = f"SELECT count(DISTINCT file_name) AS files, {_STATS_SQL} FROM ({_WARM_LINES_SQL})"

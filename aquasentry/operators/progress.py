@@ -122,3 +122,42 @@ __all__ = [
     "progress_throughput",
     "write_log_files",
 ]
+
+
+# Reference SQL: progress events of ``query_progress`` as records.
+PROGRESS_TABLE_SQL = """
+SELECT query_id, run_id, event_ts,
+       CAST(json_extract(progress, '$.batchId') AS BIGINT) AS batch_id,
+       CAST(json_extract(progress, '$.numInputRows') AS BIGINT) AS num_input_rows,
+       coalesce(CAST(json_extract(progress, '$.durationMs.triggerExecution') AS BIGINT), -1) AS trigger_ms
+FROM query_progress
+"""
+
+# Reference SQL: one record per (query, run, batch), preferring events with input.
+PROGRESS_DEDUP_SQL = f"""
+SELECT query_id, run_id, event_ts, batch_id, num_input_rows, trigger_ms FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY query_id, run_id, batch_id
+    ORDER BY CASE WHEN num_input_rows > 0 THEN 0 ELSE 1 END, event_ts, trigger_ms, num_input_rows) AS rn
+  FROM ({PROGRESS_TABLE_SQL})
+) WHERE rn = 1
+"""
+
+# Reference SQL: rows per second per run.
+PROGRESS_THROUGHPUT_SQL = f"""
+SELECT query_id, run_id, count(*) AS batches, sum(num_input_rows)::BIGINT AS input_rows,
+       sum(trigger_ms)::BIGINT AS trigger_ms,
+       CASE WHEN sum(trigger_ms) > 0 THEN sum(num_input_rows) * 1000.0 / sum(trigger_ms) END::DOUBLE AS rows_per_second
+FROM ({PROGRESS_DEDUP_SQL}) WHERE num_input_rows > 0 AND trigger_ms <> -1 GROUP BY query_id, run_id
+"""
+
+# Reference SQL: per-run trigger-time statistics.
+PROGRESS_LATENCY_REPORT_SQL = f"""
+SELECT query_id, run_id,
+       count(CASE WHEN k THEN trigger_ms END) AS batches,
+       avg(CASE WHEN k THEN trigger_ms END)::DOUBLE AS mean_ms,
+       quantile_cont(CASE WHEN k THEN trigger_ms END, 0.5)::DOUBLE AS median_ms,
+       CAST(quantile_disc(CASE WHEN k THEN trigger_ms END, 0.95) AS BIGINT) AS p95_ms,
+       min(CASE WHEN k THEN trigger_ms END) AS min_ms, max(CASE WHEN k THEN trigger_ms END) AS max_ms
+FROM (SELECT *, num_input_rows > 0 AND trigger_ms <> -1 AS k FROM ({PROGRESS_DEDUP_SQL})) GROUP BY query_id, run_id
+"""

@@ -115,7 +115,7 @@ def run_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lenient_sql(c: str) -> str:
-    return f"CASE WHEN lower(trim({c}, ' \t\r\n')) IN ('t', 'true', 'y', 'yes', '1') THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END"
+    return f"CASE WHEN lower(trim({c}, chr(32) || chr(9) || chr(10) || chr(13))) IN ('t', 'true', 'y', 'yes', '1') THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END"
 
 
 _KEYED_TRAIN_SQL = "CAST(('0x' || substr(md5(CAST(row_id AS VARCHAR) || ':1234'), 1, 8)) AS BIGINT) % 10000 < 8000"

@@ -164,3 +164,13 @@ def ingest_plant_lines(lines: DataFrame) -> tuple:
     good = df.where("_ok").select(*cols)
     bad = df.where(~F.col("_ok")).select("file_name", "line_no", "line")
     return good, bad
+
+
+# Reference SQL: header check of the landed process16 files in ``csv_lines``.
+PROCESS16_HEADERS_SQL = f"""
+SELECT file_name,
+       max(CASE WHEN line_no = 1 THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13)) END) AS header,
+       coalesce(max(CASE WHEN line_no = 1 THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13)) END) = '{PROCESS16_HEADER}', FALSE) AS matches,
+       count(CASE WHEN line_no <> 1 AND length(trim(line, chr(32) || chr(9) || chr(10) || chr(13))) > 0 THEN 1 END) AS data_lines
+FROM csv_lines WHERE starts_with(file_name, '{PROCESS16_PREFIX}') GROUP BY file_name
+"""
