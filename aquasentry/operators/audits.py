@@ -107,3 +107,38 @@ UNION ALL SELECT 'process16', label, count(*) FROM process16_readings GROUP BY 2
 UNION ALL SELECT 'swat', CAST(label AS VARCHAR), count(*) FROM swat_readings GROUP BY 2
 UNION ALL SELECT 'wadi', CAST(Attack AS VARCHAR), count(*) FROM wadi_readings GROUP BY 2
 """
+
+
+def invalid_share(messages: DataFrame) -> DataFrame:
+    """Per message partition and producer hour: messages, invalid messages and their share.
+
+    A producer or sensor that starts sending broken payloads shows up as a
+    rising share in its partition.  One partial aggregate per (partition, hour).
+    """
+    hourly = messages.withColumn("hour", F.date_trunc("hour", F.col("timestamp")))
+    parsed = parsed_messages(hourly, keep=("partition", "offset", "hour"))
+    bad = F.col("outcome") != F.lit("valid")
+    return (
+        parsed.groupBy("partition", "hour")
+        .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(bad, F.lit(1))).alias("invalid"))
+        .withColumn("invalid_share", F.col("invalid") / F.col("messages"))
+    )
+
+
+def duplicate_payloads(messages: DataFrame) -> DataFrame:
+    """Payloads delivered more than once on a topic: copies, partitions they arrived on, first and last arrival.
+
+    Map-side partial counts keep the shuffle to one row per distinct payload
+    and task, so a payload repeated very many times (a stuck producer) does
+    not gather its copies in one place.
+    """
+    groups = messages.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("partition").alias("partitions"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    return groups.where(F.col("copies") > 1).select(
+        "topic", F.sha2(F.col("value"), 256).alias("payload_sha256"), F.length("value").alias("bytes"),
+        "copies", "partitions", "first_seen", "last_seen",
+    )

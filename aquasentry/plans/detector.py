@@ -208,3 +208,28 @@ def run_fit_scoring_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     first = models.score(model, test).select(*test.columns, F.col("prediction").alias("_first"))
     both = models.score(reloaded, first)
     return both.select("row_id", F.col("_first").alias("prediction"), F.col("prediction").alias("prediction_reloaded"))
+
+
+def scenario_report(model, test: DataFrame) -> DataFrame:
+    """Per scenario id: rows, attacks, attacks found, false alarms and attack recall.
+
+    A hash aggregate with map-side partial counts: a scenario holding a large
+    share of the rows is combined within each task before the shuffle.
+    """
+    scored = models.score(model, test)
+    attack = F.col(PLANT_LABEL) == F.lit(1.0)
+    alarm = F.col("prediction") == F.lit(1.0)
+    agg = scored.groupBy("Treat_ScenarioID").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(attack, F.lit(1))).alias("attacks"),
+        F.count(F.when(attack & alarm, F.lit(1))).alias("found"),
+        F.count(F.when(~attack & alarm, F.lit(1))).alias("false_alarms"),
+    )
+    return agg.withColumn("recall", F.when(F.col("attacks") > 0, F.col("found") / F.col("attacks")))
+
+
+def run_scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the keyed 80 % and report detection per scenario on the other 20 %."""
+    rows = split_keyed(labelled_complete(_readings(spark, data_dir)), "row_id", 0.8)
+    model = fit_plant(rows.where("part = 'train'"))
+    return scenario_report(model, rows.where("part = 'test'"))

@@ -82,6 +82,14 @@ def run_message_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.message_parse_audit(read_table(spark, data_dir, MESSAGES))
 
 
+def run_invalid_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.invalid_share(read_table(spark, data_dir, MESSAGES))
+
+
+def run_duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_payloads(read_table(spark, data_dir, MESSAGES))
+
+
 def run_quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write unscorable messages to the ``invalid`` topic and return them with their reason."""
     work = run_dir(spark, "quarantine")

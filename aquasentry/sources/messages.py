@@ -118,10 +118,10 @@ def message_outcome(text: Column, is_object: Column) -> Column:
     )
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Decode and parse raw messages, keeping ``partition`` and ``offset``, adding ``outcome``."""
-    decoded = messages.select("partition", "offset", decode(F.col("value")).alias("text"))
-    parsed = parse_messages(decoded, "text", keep=("partition", "offset"))
+def parsed_messages(messages: DataFrame, keep: tuple = ("partition", "offset")) -> DataFrame:
+    """Decode and parse raw messages, keeping the ``keep`` columns, adding ``outcome``."""
+    decoded = messages.select(*keep, decode(F.col("value")).alias("text"))
+    parsed = parse_messages(decoded, "text", keep=keep)
     return parsed.withColumn("outcome", message_outcome(F.col("text"), F.col("is_object")))
 
 
