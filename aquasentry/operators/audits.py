@@ -86,21 +86,21 @@ _FLAGS_LONG_SQL = " UNION ALL ".join(
     f"SELECT '{f}' AS column_name, {f} AS value FROM plant_readings" for f in PLANT_FLAGS
 )
 
-# Reference SQL: flag spellings whose lenient and exact encodings differ.
+# Independent SQL (DuckDB dialect): flag spellings whose lenient and exact encodings differ.
 FLAG_ENCODING_AUDIT_SQL = f"""
 SELECT column_name, value, count(*) AS rows FROM ({_FLAGS_LONG_SQL})
 WHERE ({_lenient_sql('value')}) <> (CASE WHEN value = 'true' THEN 1.0 ELSE 0.0 END)
 GROUP BY column_name, value
 """
 
-# Reference SQL: frequency ranks of flag spellings per column.
+# Independent SQL (DuckDB dialect): frequency ranks of flag spellings per column.
 FLAG_RANKS_SQL = f"""
 SELECT column_name, value, rows,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1 AS DOUBLE) AS rank
 FROM (SELECT column_name, value, count(*) AS rows FROM ({_FLAGS_LONG_SQL}) WHERE value IS NOT NULL GROUP BY 1, 2)
 """
 
-# Reference SQL: raw label counts of the four readings tables.
+# Independent SQL (DuckDB dialect): raw label counts of the four readings tables.
 CLASS_BALANCE_SQL = """
 SELECT 'plant' AS source, CAST(label AS VARCHAR) AS label, count(*) AS rows FROM plant_readings GROUP BY 2
 UNION ALL SELECT 'process16', label, count(*) FROM process16_readings GROUP BY 2

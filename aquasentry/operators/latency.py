@@ -157,7 +157,7 @@ def to_log_lines(df: DataFrame, batch_id: str = "batch_id", trigger_ms: str = "t
     return F.format_string("Batch ID: %d, Trigger Execution: %d ms", F.col(batch_id), F.col(trigger_ms))
 
 
-# Reference SQL over ``latency_log_lines``: usable lines, runs and kept flags.
+# Independent SQL (DuckDB dialect) over ``latency_log_lines``: usable lines, runs and kept flags.
 _WARM_LINES_SQL = r"""
 WITH parsed AS (
   SELECT file_name, line_no,
@@ -192,20 +192,20 @@ CAST(nullif(regexp_extract(file_name, '_trigger([0-9]+)s_gap([0-9]+)ms_n([0-9]+)
 CAST(nullif(regexp_extract(file_name, '_trigger([0-9]+)s_gap([0-9]+)ms_n([0-9]+)', 3), '') AS INTEGER) AS messages
 """
 
-# Reference SQL: usable latency lines.
+# Independent SQL (DuckDB dialect): usable latency lines.
 LATENCY_LOG_SCAN_SQL = f"SELECT file_name, line_no, batch_id, trigger_ms FROM ({_WARM_LINES_SQL}) WHERE batch_id IS NOT NULL"
 
-# Reference SQL: per-file warm trigger-time report.
+# Independent SQL (DuckDB dialect): per-file warm trigger-time report.
 LATENCY_LOG_REPORT_SQL = f"""
 SELECT file_name, {_CONFIG_SQL}, count(CASE WHEN run_start THEN 1 END) AS runs, {_STATS_SQL}
 FROM ({_WARM_LINES_SQL}) GROUP BY file_name
 """
 
-# Reference SQL: per-configuration pooled report.
+# Independent SQL (DuckDB dialect): per-configuration pooled report.
 LATENCY_BY_CONFIG_SQL = f"""
 SELECT trigger_s, gap_ms, messages, count(DISTINCT file_name) AS files, {_STATS_SQL}
 FROM (SELECT *, {_CONFIG_SQL} FROM ({_WARM_LINES_SQL})) GROUP BY trigger_s, gap_ms, messages
 """
 
-# Reference SQL: one pooled summary row.
+# Independent SQL (DuckDB dialect): one pooled summary row.
 LATENCY_SUMMARY_SQL = f"SELECT count(DISTINCT file_name) AS files, {_STATS_SQL} FROM ({_WARM_LINES_SQL})"

@@ -90,7 +90,7 @@ def recall_by_label(df: DataFrame, label: str = "label", prediction: str = "pred
     return class_report(df, label, prediction).select("class", "recall")
 
 
-# Reference SQL of the per-class report over a table ``scored(label, prediction)``.
+# Independent SQL (DuckDB dialect) of the per-class report over a table ``scored(label, prediction)``.
 CLASS_REPORT_SQL = """
 WITH conf AS (
   SELECT CAST(label AS DOUBLE) AS label, CAST(prediction AS DOUBLE) AS prediction, count(*) AS rows
@@ -113,7 +113,7 @@ SELECT class, true_rows, predicted_rows, correct, precision, recall,
 FROM pr
 """
 
-# Reference SQL of the four weighted metrics (one row) over ``scored(label, prediction)``.
+# Independent SQL (DuckDB dialect) of the four weighted metrics (one row) over ``scored(label, prediction)``.
 WEIGHTED_METRICS_SQL = (
     "WITH rep AS (" + CLASS_REPORT_SQL + """)
 SELECT sum(correct) / sum(true_rows) AS accuracy,

@@ -120,20 +120,20 @@ def _lenient_sql(c: str) -> str:
     return f"CASE WHEN lower(trim({c}, chr(32) || chr(9) || chr(10) || chr(13))) IN ('t', 'true', 'y', 'yes', '1') THEN 1.0 ELSE 0.0 END"
 
 
-# Reference SQL: lenient flag encoding of ``plant_readings``.
+# Independent SQL (DuckDB dialect): lenient flag encoding of ``plant_readings``.
 FLAG_ENCODE_LENIENT_SQL = "SELECT row_id, " + ", ".join(f"{_lenient_sql(f)} AS {f}Index" for f in PLANT_FLAGS) + " FROM plant_readings"
 
-# Reference SQL: exact flag encoding of ``plant_readings``.
+# Independent SQL (DuckDB dialect): exact flag encoding of ``plant_readings``.
 FLAG_ENCODE_EXACT_SQL = "SELECT row_id, " + ", ".join(
     f"CASE WHEN {f} = 'true' THEN 1.0 ELSE 0.0 END AS {f}Index" for f in PLANT_FLAGS
 ) + " FROM plant_readings"
 
-# Reference SQL: keyed 80/20 split of ``plant_readings``.
+# Independent SQL (DuckDB dialect): keyed 80/20 split of ``plant_readings``.
 TRAIN_TEST_SPLIT_SQL = """
 SELECT row_id, CASE WHEN CAST(('0x' || substr(md5(CAST(row_id AS VARCHAR) || ':1234'), 1, 8)) AS BIGINT) % 10000 < 8000
                     THEN 'train' ELSE 'test' END AS part
 FROM plant_readings
 """
 
-# Reference SQL: process16 label index.
+# Independent SQL (DuckDB dialect): process16 label index.
 LABEL_BINARIZE_SQL = "SELECT row_id, label, CASE WHEN label = 'Normal' THEN 0.0 ELSE 1.0 END AS label_index FROM process16_readings"

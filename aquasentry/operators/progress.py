@@ -124,7 +124,7 @@ __all__ = [
 ]
 
 
-# Reference SQL: progress events of ``query_progress`` as records.
+# Independent SQL (DuckDB dialect): progress events of ``query_progress`` as records.
 PROGRESS_TABLE_SQL = """
 SELECT query_id, run_id, event_ts,
        CAST(json_extract(progress, '$.batchId') AS BIGINT) AS batch_id,
@@ -133,7 +133,7 @@ SELECT query_id, run_id, event_ts,
 FROM query_progress
 """
 
-# Reference SQL: one record per (query, run, batch), preferring events with input.
+# Independent SQL (DuckDB dialect): one record per (query, run, batch), preferring events with input.
 PROGRESS_DEDUP_SQL = f"""
 SELECT query_id, run_id, event_ts, batch_id, num_input_rows, trigger_ms FROM (
   SELECT *, row_number() OVER (
@@ -143,7 +143,7 @@ SELECT query_id, run_id, event_ts, batch_id, num_input_rows, trigger_ms FROM (
 ) WHERE rn = 1
 """
 
-# Reference SQL: rows per second per run.
+# Independent SQL (DuckDB dialect): rows per second per run.
 PROGRESS_THROUGHPUT_SQL = f"""
 SELECT query_id, run_id, count(*) AS batches, sum(num_input_rows)::BIGINT AS input_rows,
        sum(trigger_ms)::BIGINT AS trigger_ms,
@@ -151,7 +151,7 @@ SELECT query_id, run_id, count(*) AS batches, sum(num_input_rows)::BIGINT AS inp
 FROM ({PROGRESS_DEDUP_SQL}) WHERE num_input_rows > 0 AND trigger_ms <> -1 GROUP BY query_id, run_id
 """
 
-# Reference SQL: per-run trigger-time statistics.
+# Independent SQL (DuckDB dialect): per-run trigger-time statistics.
 PROGRESS_LATENCY_REPORT_SQL = f"""
 SELECT query_id, run_id,
        count(CASE WHEN k THEN trigger_ms END) AS batches,

@@ -23,8 +23,12 @@ def fit_and_score_test(readings: DataFrame, model: str, model_path: str | None =
 
     Returns ``row_id, label, probability (of class 1; null without one), prediction``.
     """
-    rows = split_keyed(labelled_complete(readings), "row_id", 0.8).persist(StorageLevel.MEMORY_AND_DISK)
-    unit = fit_plant(rows.where("part = 'train'"), model)
+    rows = split_keyed(labelled_complete(readings), "row_id", 0.8)
+    train = rows.where("part = 'train'").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        unit = fit_plant(train, model)
+    finally:
+        train.unpersist()
     if model_path is not None:
         models.save_model(unit, model_path)
     scored = models.score(unit, rows.where("part = 'test'"))
@@ -128,7 +132,7 @@ _NB_ROWS_SQL = (
     + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}) AND {c} >= 0" for c in PLANT_ANALOGS)
 )
 
-# Reference SQL: multinomial naive Bayes (smoothing 8, two classes, 15 features)
+# Independent SQL (DuckDB dialect): multinomial naive Bayes (smoothing 8, two classes, 15 features)
 # fitted independently over ``plant_readings``: one row per (class, feature).
 NAIVE_BAYES_PARAMETERS_SQL = f"""
 WITH nb_rows AS ({_NB_ROWS_SQL}),
@@ -144,7 +148,7 @@ SELECT c.class, CAST(p.feature AS INTEGER) AS feature,
 FROM counts c JOIN per_feature p ON p.class = c.class JOIN sumc sc ON sc.class = c.class CROSS JOIN tot t
 """
 
-# Reference SQL: naive Bayes predictions on every keyed test-part row of ``plant_readings``.
+# Independent SQL (DuckDB dialect): naive Bayes predictions on every keyed test-part row of ``plant_readings``.
 NAIVE_BAYES_TEST_PREDICTIONS_SQL = f"""
 WITH params AS ({NAIVE_BAYES_PARAMETERS_SQL}),
 test AS (

@@ -166,7 +166,7 @@ def ingest_plant_lines(lines: DataFrame) -> tuple:
     return good, bad
 
 
-# Reference SQL: header check of the landed process16 files in ``csv_lines``.
+# Independent SQL (DuckDB dialect): header check of the landed process16 files in ``csv_lines``.
 PROCESS16_HEADERS_SQL = f"""
 SELECT file_name,
        max(CASE WHEN line_no = 1 THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13)) END) AS header,

@@ -26,7 +26,7 @@ def test_weighted_metrics_equal_mllib(spark, pairs):
     assert [r.metric for r in rows] == metrics.WEIGHTED_METRICS
 
 
-def test_class_report_matches_reference_sql(spark):
+def test_class_report_matches_independent_sql(spark):
     pairs = [(0.0, 0.0)] * 7 + [(1.0, 0.0)] * 2 + [(1.0, 1.0)] * 4 + [(0.0, 1.0)] * 3 + [(2.0, 0.0)]
     df = spark.createDataFrame(pairs, "label double, prediction double")
     got = sorted(tuple(r) for r in metrics.class_report(df).collect())

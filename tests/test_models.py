@@ -18,7 +18,7 @@ def naive_bayes(readings):
     return training.fit_naive_bayes(readings)
 
 
-def test_naive_bayes_parameters_match_reference_sql(spark, naive_bayes, duck):
+def test_naive_bayes_parameters_match_independent_sql(spark, naive_bayes, duck):
     got = {(r["class"], r.feature): (r.pi, r.theta) for r in models.naive_bayes_parameters(spark, naive_bayes).collect()}
     want = {(r[0], r[1]): (r[2], r[3]) for r in duck.sql(training.NAIVE_BAYES_PARAMETERS_SQL).fetchall()}
     assert got.keys() == want.keys() and len(got) == 30
@@ -26,7 +26,7 @@ def test_naive_bayes_parameters_match_reference_sql(spark, naive_bayes, duck):
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
-def test_naive_bayes_predictions_match_reference_sql(readings, naive_bayes, duck):
+def test_naive_bayes_predictions_match_independent_sql(readings, naive_bayes, duck):
     got = sorted((r.row_id, r.prediction) for r in training.naive_bayes_test_predictions(naive_bayes, readings).collect())
     want = sorted((r[0], None if r[2] is None else float(r[2])) for r in duck.sql(training.NAIVE_BAYES_TEST_PREDICTIONS_SQL).fetchall())
     assert got == want
