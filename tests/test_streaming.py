@@ -33,3 +33,24 @@ def test_stream_equals_batch_across_restarts(spark, sf001):
     assert topics == {"normalRealtime2", "anormalRealtime2", "invalid"}
     invalid = got.where("topic = 'invalid'").collect()
     assert all(r.value.endswith(",") for r in invalid)
+
+
+def test_streamed_naive_bayes_equals_batch(spark, sf001):
+    from aquasentry.operators import models
+    from aquasentry.plans.training import fit_naive_bayes
+    from aquasentry.sources.messages import parsed_messages
+
+    work = run_dir(spark, "test_stream_score")
+    unit = fit_naive_bayes(read_table(spark, sf001, "plant_readings"))
+    models.save_model(unit, f"{work}/nb")
+    unit = models.load_model(f"{work}/nb")
+    publish_history(spark, sf001, f"{work}/topic", per_file=1000)
+    stream = models.score(unit, parsed_messages(subscribe_folder(spark, f"{work}/topic", max_files=2)))
+    out = stream.select("partition", "offset", "prediction")
+    detect.drain(detect.start(out, "parquet", f"{work}/ck", f"{work}/sink", available_now=True, partition_by=()))
+    batch = models.score(unit, parsed_messages(read_table(spark, sf001, "plant_messages"))).select(
+        "partition", "offset", "prediction"
+    )
+    got = spark.read.parquet(f"{work}/sink")
+    assert got.count() == batch.count()
+    assert got.exceptAll(batch).count() == 0
