@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import exact_flag, lenient_flag
+from aquasentry.operators.sequence import MAX, value_before
 from aquasentry.profiles import PLANT_FLAGS
 from aquasentry.sources.messages import OUTCOMES, parsed_messages
 
@@ -142,3 +143,19 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         "topic", F.sha2(F.col("value"), 256).alias("payload_sha256"), F.length("value").alias("bytes"),
         "copies", "partitions", "first_seen", "last_seen",
     )
+
+
+def late_messages(messages: DataFrame, block: int = 100_000) -> DataFrame:
+    """Messages whose producer timestamp is earlier than a message before them in their topic partition.
+
+    For each message, the latest timestamp among earlier offsets of the same
+    (topic, partition) is found with a blocked running maximum, so a hot
+    partition is spread over many tasks.  Returns ``topic, partition, offset,
+    timestamp, latest_before, delay_ms`` for the late ones; the delay tells
+    how large an event-time watermark must be to keep them.
+    """
+    base = messages.select("topic", "partition", "offset", "timestamp")
+    with_max = value_before(base, ["topic", "partition"], "offset", "timestamp", MAX, block, out="latest_before")
+    late = with_max.where(F.col("timestamp") < F.col("latest_before"))
+    delay = (F.unix_micros(F.col("latest_before")) - F.unix_micros(F.col("timestamp"))) / F.lit(1000.0)
+    return late.select("topic", "partition", "offset", "timestamp", "latest_before", delay.alias("delay_ms"))

@@ -16,10 +16,11 @@ one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import trimmed
+from aquasentry.operators.sequence import LAST, value_before
 
 LINE_PATTERN = r"^Batch ID: ([0-9]+), Trigger Execution: (-?[0-9]+) ms$"
 CONFIG_PATTERN = r"_trigger([0-9]+)s_gap([0-9]+)ms_n([0-9]+)"
@@ -52,23 +53,13 @@ def mark_runs(entries: DataFrame, group: str = "file_name", order: str = "line_n
     """Add ``run_start``: true where ``value`` does not exceed the previous non-null ``value`` in ``group`` order.
 
     Entries with a null ``value`` are skipped (and never start a run); the
-    first non-null entry of a group starts a run.  Computed per block of
-    ``block_lines`` positions so that one large group spreads over many tasks:
-    a per-block aggregate (one row per block) carries the last value of
-    earlier blocks into each block.
+    first non-null entry of a group starts a run.  The look-back is blocked
+    (``operators.sequence``) so one large file spreads over many tasks.
     """
     v = F.col(value)
-    blocked = entries.withColumn("_block", F.floor(F.col(order) / F.lit(block_lines)).cast("bigint"))
-    last_in_block = blocked.groupBy(group, "_block").agg(
-        F.max_by(v, F.when(v.isNotNull(), F.col(order))).alias("_last")
-    )
-    before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_block.select(group, "_block", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    joined = blocked.join(carry, [group, "_block"], "left")
-    w = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.coalesce(F.last(v, ignorenulls=True).over(w), F.col("_carry"))
-    start = v.isNotNull() & (prev.isNull() | (v <= prev))
-    return joined.withColumn("run_start", F.coalesce(start, F.lit(False))).drop("_block", "_carry")
+    prev = value_before(entries, [group], order, value, LAST, block_lines, out="_prev")
+    start = v.isNotNull() & (F.col("_prev").isNull() | (v <= F.col("_prev")))
+    return prev.withColumn("run_start", F.coalesce(start, F.lit(False))).drop("_prev")
 
 
 def kept(trigger_ms: Column, run_start: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import complete, exact_flag, keyed_bucket, lenient_flag
-from aquasentry.profiles import FLAG_SUFFIX, PLANT_ANALOGS, PLANT_FEATURES, PLANT_FLAGS, Profile
+from aquasentry.profiles import FLAG_SUFFIX, PLANT_ANALOGS, PLANT_FEATURES, PLANT_FLAGS, WADI_READINGS, Profile
 
 LENIENT, EXACT = "lenient", "exact"
 
@@ -135,5 +135,10 @@ SELECT row_id, CASE WHEN CAST(('0x' || substr(md5(CAST(row_id AS VARCHAR) || ':1
 FROM plant_readings
 """
 
+# Independent SQL (DuckDB dialect): WADI readings with null and NaN replaced by 0.0, label untouched.
+FILL_ZERO_SQL = "SELECT row_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in WADI_READINGS
+) + ", Attack FROM wadi_readings"
+
 # Independent SQL (DuckDB dialect): process16 label index.
 LABEL_BINARIZE_SQL = "SELECT row_id, label, CASE WHEN label = 'Normal' THEN 0.0 ELSE 1.0 END AS label_index FROM process16_readings"

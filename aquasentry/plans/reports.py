@@ -13,16 +13,17 @@ from aquasentry.operators.prepare import (
     binarize_label,
     drop_incomplete,
     encode_flags,
+    fill_zero,
     features_array,
     split_keyed,
     split_random,
 )
 from aquasentry.plans.detector import MESSAGES, READINGS
-from aquasentry.profiles import PLANT_ANALOGS, PLANT_FEATURES, PLANT_FLAG_INDEXES, SWAT_READINGS
+from aquasentry.profiles import PLANT_ANALOGS, PLANT_FEATURES, PLANT_FLAG_INDEXES, SWAT_READINGS, WADI_READINGS
 from aquasentry.session import run_dir
 from aquasentry.sources import csv_landing
 from aquasentry.sources.messages import TELEMETRY_TOPIC, decode, parse_messages, to_messages
-from aquasentry.sources.sinks import read_topics, write_messages
+from aquasentry.sources.sinks import publish_telemetry, read_topics, write_messages
 from aquasentry.sources.tables import read_table
 from aquasentry.operators.verdicts import INVALID_TOPIC
 
@@ -78,6 +79,12 @@ def run_flatten_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.drop("text", "corrupt", "is_object")
 
 
+def run_parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message parsed under the plant schema, with ``corrupt`` (not one JSON object, or a mistyped field)."""
+    m = read_table(spark, data_dir, MESSAGES).select("partition", "offset", decode(F.col("value")).alias("text"))
+    return parse_messages(m, "text").drop("text", "is_object")
+
+
 def run_message_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.message_parse_audit(read_table(spark, data_dir, MESSAGES))
 
@@ -86,6 +93,10 @@ def run_invalid_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.invalid_share(read_table(spark, data_dir, MESSAGES))
 
 
+def run_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_messages(read_table(spark, data_dir, MESSAGES))
+
+
 def run_duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_payloads(read_table(spark, data_dir, MESSAGES))
 
@@ -101,8 +112,7 @@ def run_quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataF
 def run_publish_telemetry_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each reading as one JSON message to the telemetry topic; returns ``row_id, value``."""
     work = run_dir(spark, "publish")
-    msgs = to_messages(read_table(spark, data_dir, READINGS)).withColumn("topic", F.lit(TELEMETRY_TOPIC))
-    write_messages(msgs, "parquet", f"{work}/topics")
+    publish_telemetry(read_table(spark, data_dir, READINGS), TELEMETRY_TOPIC, "parquet", f"{work}/topics")
     return read_topics(spark, "parquet", f"{work}/topics", [TELEMETRY_TOPIC]).select("row_id", "value")
 
 
@@ -136,6 +146,12 @@ def run_label_binarize(spark: SparkSession, data_dir: str) -> DataFrame:
     return binarize_label(df, "label").select("row_id", "label", "label_index")
 
 
+def run_fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WADI readings with null and NaN readings replaced by 0.0; the label is left as it is."""
+    df = read_table(spark, data_dir, "wadi_readings")
+    return fill_zero(df, WADI_READINGS).select("row_id", *WADI_READINGS, "Attack")
+
+
 def run_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(read_table(spark, data_dir, "swat_readings"), SWAT_READINGS)
 

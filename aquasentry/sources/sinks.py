@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquasentry.sources.messages import MESSAGE_SCHEMA
+from aquasentry.sources.messages import MESSAGE_SCHEMA, to_messages
 
 ES_FORMAT = "org.elasticsearch.spark.sql"
 
@@ -33,6 +33,16 @@ def write_messages(df: DataFrame, fmt: str, path: str | None = None, max_records
     writer.save(path)
 
 
+def publish_telemetry(df: DataFrame, topic: str, fmt: str, path: str | None = None, carry: tuple = ("row_id",), **options) -> None:
+    """Publish telemetry rows as JSON messages (see ``messages.to_messages``) to ``topic``.
+
+    ``carry`` columns travel beside the value (a file-backed topic keeps
+    them as columns; Kafka gets only the value).
+    """
+    msgs = to_messages(df, carry).withColumn("topic", F.lit(topic))
+    write_messages(msgs, fmt, path, **options)
+
+
 def read_topics(spark: SparkSession, fmt: str, path: str, topics: list | None = None) -> DataFrame:
     """Read back a folder-backed topic set as ``(topic, ...)`` rows, optionally for some topics only."""
     df = spark.read.format(fmt).load(path)
