@@ -137,7 +137,7 @@ FROM plant_readings
 
 # Independent SQL (DuckDB dialect): WADI readings with null and NaN replaced by 0.0, label untouched.
 FILL_ZERO_SQL = "SELECT row_id, " + ", ".join(
-    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in WADI_READINGS
+    f"CASE WHEN {c} IS NULL OR CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN 0.0 ELSE {c} END AS {c}" for c in WADI_READINGS
 ) + ", Attack FROM wadi_readings"
 
 # Independent SQL (DuckDB dialect): process16 label index.

@@ -129,7 +129,7 @@ _NB_ROWS_SQL = (
     + "] AS x FROM plant_readings WHERE "
     + _KEYED_TRAIN_SQL
     + " AND label IS NOT NULL AND "
-    + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}) AND {c} >= 0" for c in PLANT_ANALOGS)
+    + " AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ('nan', '-nan') AND {c} >= 0" for c in PLANT_ANALOGS)
 )
 
 # Independent SQL (DuckDB dialect): multinomial naive Bayes (smoothing 8, two classes, 15 features)
@@ -153,7 +153,7 @@ NAIVE_BAYES_TEST_PREDICTIONS_SQL = f"""
 WITH params AS ({NAIVE_BAYES_PARAMETERS_SQL}),
 test AS (
   SELECT row_id, label, [{", ".join(PLANT_ANALOGS + [_lenient_sql(f) for f in PLANT_FLAGS])}] AS x,
-         ({" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}) AND {c} >= 0" for c in PLANT_ANALOGS)}) AS ok
+         ({" AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ('nan', '-nan') AND {c} >= 0" for c in PLANT_ANALOGS)}) AS ok
   FROM plant_readings WHERE NOT ({_KEYED_TRAIN_SQL})
 ),
 plist AS (SELECT class, any_value(pi) AS pi, list(theta ORDER BY feature) AS th FROM params GROUP BY class),
