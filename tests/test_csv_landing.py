@@ -1,3 +1,8 @@
+import re
+
+import pytest
+
+from aquasentry.profiles import PLANT_COLUMNS, PLANT_FLAGS
 from aquasentry.sources import csv_landing
 
 PLANT_OK = "54.0,4.627,1.293,1205.3,8.94,7528.9,141,true,true,true,true,false,true,false,false,0.058,1.0"
@@ -69,3 +74,46 @@ def test_every_nonblank_line_lands_once(spark, sf001):
     good, bad = csv_landing.ingest_plant_lines(lines)
     assert good.count() + bad.count() == plant.count()
     assert csv_landing.scan_plant_lines(lines).count() == plant.count()
+
+
+DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def _number(cell):
+    t = cell.strip()
+    if t == "NaN":
+        return float("nan")
+    return float(t) if DECIMAL.match(t) else None
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float) and a != a and b != b:
+        return True
+    return a == b
+
+
+def _python_plant(line):
+    cells = line.rstrip("\r").split(",")
+    row = []
+    for i, name in enumerate(PLANT_COLUMNS):
+        cell = cells[i] if i < len(cells) else None
+        if cell is None:
+            row.append(None)
+        elif name in PLANT_FLAGS:
+            row.append(cell.strip() or None)
+        else:
+            row.append(_number(cell))
+    return row
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_plant_scan_equals_python(spark, data_root, folder):
+    lines = spark.read.parquet(f"{data_root}/{folder}/csv_lines.parquet")
+    raw = [r for r in lines.collect() if r.file_name.startswith("landing/plant/") and r.line.strip()]
+    got = {(r.file_name, r.line_no): r for r in csv_landing.scan_plant_lines(lines).collect()}
+    assert len(got) == len(raw)
+    for r in raw:
+        want = _python_plant(r.line)
+        row = got[(r.file_name, r.line_no)]
+        for name, w in zip(PLANT_COLUMNS, want):
+            assert _same(getattr(row, name), w), (r.file_name, r.line_no, name)

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from aquasentry.profiles import PLANT_COLUMNS, PLANT_FLAGS
@@ -46,3 +48,44 @@ def test_to_messages_round_trip(spark, sf001):
     )
     assert back.count() == readings.count()
     assert back.exceptAll(want).count() == 0
+
+
+def _python_outcome(payload):
+    """Classify one payload with Python's own JSON parser, field by field."""
+    from aquasentry.profiles import PLANT_ANALOGS, PLANT_FLAGS
+
+    if payload is None or len(payload) == 0:
+        return "empty", None
+    try:
+        obj = json.loads(payload.decode("utf-8", errors="replace"))
+    except ValueError:
+        return "corrupt", None
+    if not isinstance(obj, dict):
+        return "corrupt", None
+    vals = {}
+    for c in PLANT_COLUMNS:
+        v = obj.get(c)
+        if c in PLANT_FLAGS:
+            if v is None or isinstance(v, str):
+                vals[c] = v
+            else:
+                vals[c] = "true" if v is True else "false" if v is False else json.dumps(v)
+        else:
+            vals[c] = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+    missing = any(vals[c] is None for c in PLANT_ANALOGS)
+    return ("missing_reading" if missing else "valid"), vals
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parsing_equals_python_json(spark, data_root, folder):
+    msgs = spark.read.parquet(f"{data_root}/{folder}/plant_messages.parquet")
+    raw = {(r.partition, r.offset): r.value for r in msgs.select("partition", "offset", "value").collect()}
+    got = {(r.partition, r.offset): r for r in parsed_messages(msgs).collect()}
+    assert got.keys() == raw.keys()
+    for key, payload in raw.items():
+        outcome, vals = _python_outcome(payload)
+        row = got[key]
+        assert row.outcome == outcome, key
+        if vals:
+            for c in PLANT_COLUMNS:
+                assert getattr(row, c) == vals[c], (key, c)
