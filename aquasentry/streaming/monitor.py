@@ -11,6 +11,7 @@ store, and the progress operators turn them into per-batch tables.
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +20,29 @@ RETENTION_CONF = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 def prepare_recording(spark: SparkSession, keep: int = 100_000) -> None:
-    """Keep up to ``keep`` progress events per query; call before starting the query."""
+    """Keep up to ``keep`` progress events per query started from now on."""
     spark.conf.set(RETENTION_CONF, str(int(keep)))
 
 
+@contextmanager
+def recording(spark: SparkSession, keep: int = 100_000):
+    """Raise progress retention for queries started inside the block, then restore the setting.
+
+    A running query works on its own copy of the session settings, so
+    restoring afterwards does not shorten the history of queries started
+    inside the block.
+    """
+    previous = spark.conf.get(RETENTION_CONF, None)
+    prepare_recording(spark, keep)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(RETENTION_CONF)
+        else:
+            spark.conf.set(RETENTION_CONF, previous)
+
+
 def progress_events(spark: SparkSession, queries: list) -> DataFrame:
     """The progress events of finished queries as ``query_id, run_id, event_ts, progress`` rows."""
     rows = []

@@ -96,3 +96,21 @@ def test_progress_dedup_prefers_events_with_input(spark, data_root):
         assert r.batches == len(kept)
         if kept:
             assert r.p95_ms == _p95(kept) and r.median_ms == pytest.approx(_median(kept))
+
+
+def test_progress_log_files_one_per_run(spark, data_root):
+    import glob
+
+    from aquasentry.operators.progress import progress_log_lines, write_log_files
+    from aquasentry.session import run_dir
+
+    events = spark.read.parquet(f"{data_root}/sf0.01/query_progress.parquet")
+    lines = progress_log_lines(dedup_progress(progress_table(events)))
+    path = run_dir(spark, "test_logs")
+    write_log_files(lines, path)
+    runs = {(r.query_id, r.run_id) for r in lines.select("query_id", "run_id").distinct().collect()}
+    local = path.replace("file:", "")
+    files = [f for f in glob.glob(f"{local}/query_id=*/run_id=*/part-*") if not f.endswith(".crc")]
+    assert len(files) == len(runs)
+    back = latency.scan_log_lines(spark.read.text(path).selectExpr("'x' AS file_name", "0L AS line_no", "value AS line"))
+    assert back.count() == lines.count()

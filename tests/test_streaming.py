@@ -54,3 +54,13 @@ def test_streamed_naive_bayes_equals_batch(spark, sf001):
     got = spark.read.parquet(f"{work}/sink")
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
+
+
+def test_monitored_detector_accounts_for_every_message(spark, sf001):
+    from aquasentry.plans.streams import run_detect_stream_monitored
+
+    table = run_detect_stream_monitored(spark, sf001)
+    rows = table.collect()
+    assert sum(r.num_input_rows for r in rows) == read_table(spark, sf001, "plant_messages").count()
+    assert all(r.num_input_rows > 0 and (r.trigger_ms == -1 or r.trigger_ms > 0) for r in rows)
+    assert len({(r.run_id, r.batch_id) for r in rows}) == len(rows)
