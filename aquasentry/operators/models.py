@@ -236,7 +236,7 @@ def scored_view(df: DataFrame, key: str, label: str | None) -> DataFrame:
     return df.select(*cols, p.alias("probability"), F.col("prediction"))
 
 
-def naive_bayes_parameters(spark: SparkSession, model: PipelineModel, feature_names: Sequence | None = None) -> DataFrame:
+def naive_bayes_parameters(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per (class, feature) of a fitted naive Bayes unit: ``class, feature, pi, theta``.
 
     The parameters are model-sized (classes x features), read from the fitted
@@ -245,9 +245,8 @@ def naive_bayes_parameters(spark: SparkSession, model: PipelineModel, feature_na
     nb = classifier_of(model)
     pi = nb.pi.toArray().tolist()
     theta = nb.theta.toArray().tolist()
-    labels = list(range(len(pi)))
     rows = [
-        (float(labels[c]), j, float(pi[c]), float(theta[c][j]))
+        (float(c), j, float(pi[c]), float(theta[c][j]))
         for c in range(len(pi))
         for j in range(len(theta[c]))
     ]
@@ -263,12 +262,13 @@ def scorable(features: Sequence, flags: Sequence = (), missing: str = "drop", no
     """
     encoded = {g + FLAG_SUFFIX for g in flags}
     raw = [f for f in features if f not in encoded]
-    if missing == "zero":
-        return F.lit(True)
     cond = F.lit(True)
     for c in raw:
         x = F.col(c).cast("double")
-        cond = cond & x.isNotNull() & ~F.isnan(x)
+        if missing == "zero":
+            x = F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))
+        else:
+            cond = cond & x.isNotNull() & ~F.isnan(x)
         if non_negative:
             cond = cond & (x >= F.lit(0.0))
     return F.coalesce(cond, F.lit(False))

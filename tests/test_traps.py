@@ -102,3 +102,14 @@ def test_models_of_profiles_do_not_overwrite_each_other(spark, data_root):
 
 def test_plant_column_order():
     assert PLANT_COLUMNS[0] == "Treat_ScenarioID" and PLANT_COLUMNS[-2:] == ["Dam_Chlor_Raw", "label"]
+
+
+def test_naive_bayes_skips_negative_rows_under_zero_fill(spark):
+    # Made-up readings: one row carries a negative value that naive Bayes cannot take.
+    rows = [(1, 1.0, 2.0, 0.0), (2, 3.0, None, 1.0), (3, -1.0, 1.0, 0.0), (4, 0.5, 4.0, 1.0), (5, 2.0, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "row_id bigint, a double, b double, label_index double")
+    est = models.preset("naive_bayes", label_col="label_index")
+    unit = models.fit_unit(df, est, ["a", "b"], missing="zero")
+    got = {r.row_id: r.prediction for r in models.score(unit, df).collect()}
+    assert got[3] is None
+    assert all(got[k] is not None for k in (1, 2, 4, 5))
