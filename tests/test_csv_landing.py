@@ -117,3 +117,31 @@ def test_plant_scan_equals_python(spark, data_root, folder):
         row = got[(r.file_name, r.line_no)]
         for name, w in zip(PLANT_COLUMNS, want):
             assert _same(getattr(row, name), w), (r.file_name, r.line_no, name)
+
+
+def _python_process16(line):
+    from aquasentry.profiles import PROCESS16_READINGS
+
+    cells = line.rstrip("\r").split(",")
+    row = [(_number(cells[i]) if i < len(cells) else None) for i in range(len(PROCESS16_READINGS))]
+    label = cells[16] if len(cells) > 16 else None
+    if label is not None:
+        if len(label) >= 2 and label.startswith('"') and label.endswith('"'):
+            label = label[1:-1]
+        label = label or None
+    return row + [label]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_process16_scan_equals_python(spark, data_root, folder):
+    from aquasentry.profiles import PROCESS16_READINGS
+
+    lines = spark.read.parquet(f"{data_root}/{folder}/csv_lines.parquet")
+    raw = [r for r in lines.collect() if r.file_name.startswith("landing/process16/") and r.line_no > 1 and r.line.strip()]
+    got = {(r.file_name, r.line_no): r for r in csv_landing.scan_process16_lines(lines).collect()}
+    assert len(got) == len(raw)
+    names = PROCESS16_READINGS + ["label"]
+    for r in raw:
+        row = got[(r.file_name, r.line_no)]
+        for name, w in zip(names, _python_process16(r.line)):
+            assert _same(getattr(row, name), w), (r.file_name, r.line_no, name)
