@@ -9,11 +9,13 @@ the test part from one confusion aggregate.  Models are saved under
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import keyed_bucket
@@ -51,7 +53,31 @@ def _test_metrics(unit, test: DataFrame, model: str) -> DataFrame:
     return metrics.evaluate(scored, LABEL).select(F.lit(model).alias("model"), "metric", "value")
 
 
-def tune_gbt(train: DataFrame, profile: Profile, parallelism: int = 4, folds: int = FOLDS):
+def cross_validate(pipe, grid: list, data: DataFrame, fold_col: str, folds: int, evaluator, parallelism: int = 8) -> list:
+    """Mean validation metric of each grid point over ``folds`` folds given by ``fold_col``.
+
+    The folds x grid fits are independent, so all of them are submitted as
+    concurrent Spark jobs (up to ``parallelism`` at a time) instead of one
+    fold after another; each returns a single number to the driver.
+    """
+
+    def run_one(task: tuple) -> float:
+        fold, point = task
+        train = data.where(F.col(fold_col) != F.lit(fold))
+        valid = data.where(F.col(fold_col) == F.lit(fold))
+        model = pipe.fit(train, grid[point])
+        return evaluator.evaluate(model.transform(valid))
+
+    tasks = [(fold, point) for fold in range(folds) for point in range(len(grid))]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = list(pool.map(inheritable_thread_target(run_one), tasks))
+    totals = [0.0] * len(grid)
+    for (fold, point), score in zip(tasks, scores):
+        totals[point] += score
+    return [t / folds for t in totals]
+
+
+def tune_gbt(train: DataFrame, profile: Profile, parallelism: int = 8, folds: int = FOLDS):
     """5-fold search over the boosted-tree grid ranked by weighted F1, then a refit on all training rows.
 
     Folds come from a keyed hash of ``row_id``, so repeated rows share a fold
@@ -64,54 +90,48 @@ def tune_gbt(train: DataFrame, profile: Profile, parallelism: int = 4, folds: in
     grid = ParamGridBuilder().addGrid(est.maxDepth, GBT_GRID["maxDepth"]).addGrid(est.maxIter, GBT_GRID["maxIter"]).build()
     evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="f1")
     folded = train.withColumn("_fold", keyed_bucket(F.col("row_id"), seed=4321, buckets=folds).cast("int"))
-    cv = CrossValidator(
-        estimator=pipe,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="_fold",
-        parallelism=parallelism,
-        seed=models.SEED,
-    )
-    cv_model = cv.fit(folded)
-    avg = list(cv_model.avgMetrics)
+    avg = cross_validate(pipe, grid, folded, "_fold", folds, evaluator, parallelism)
     best = max(range(len(avg)), key=lambda i: (avg[i], -i))
+    best_model = pipe.fit(train, grid[best])
     rows = [
         (int(pm[est.maxDepth]), int(pm[est.maxIter]), float(avg[i]), i == best)
         for i, pm in enumerate(grid)
     ]
-    spark = train.sparkSession
-    table = spark.createDataFrame(rows, "maxDepth int, maxIter int, avg_weighted_f1 double, chosen boolean")
-    return cv_model.bestModel, table
+    table = train.sparkSession.createDataFrame(rows, "maxDepth int, maxIter int, avg_weighted_f1 double, chosen boolean")
+    return best_model, table
 
 
-def compare(df: DataFrame, profile: Profile, model_names: Sequence, root: str, tune: bool = False) -> DataFrame:
+def compare(
+    df: DataFrame, profile: Profile, model_names: Sequence, root: str, tune: bool = False, parallelism: int = 4
+) -> DataFrame:
     """Test metrics of each model family: rows ``(model, metric, value)``.
 
-    The profile is prepared and split once and persisted for all fits.  With
-    ``tune`` the cross-validated boosted trees are added as ``gbt_cv``.
+    The profile is prepared and split once and persisted for all fits.  The
+    fits are independent, so up to ``parallelism`` of them run as concurrent
+    Spark jobs (as ``CrossValidator`` does for its grid); each yields four
+    metric values, the only thing brought back to the driver.  With ``tune``
+    the cross-validated boosted trees are added as ``gbt_cv``.
     """
     prepared = prepare(df, profile).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = prepared.where("part = 'train'")
-        test = prepared.where("part = 'test'")
-        results = []
-        for name in model_names:
-            unit = fit_profile_model(train, profile, name)
-            models.save_model(unit, f"{root}/{profile.name}/{name}")
-            results.append(_test_metrics(unit, test, name).cache())
-            results[-1].count()
-        if tune:
+    train = prepared.where("part = 'train'")
+    test = prepared.where("part = 'test'")
+
+    def run_one(name: str) -> list:
+        if name == GBT_CV:
             unit, _ = tune_gbt(train, profile)
-            models.save_model(unit, f"{root}/{profile.name}/{GBT_CV}")
-            results.append(_test_metrics(unit, test, GBT_CV).cache())
-            results[-1].count()
-        out = results[0]
-        for r in results[1:]:
-            out = out.unionByName(r)
-        return out
+        else:
+            unit = fit_profile_model(train, profile, name)
+        models.save_model(unit, f"{root}/{profile.name}/{name}")
+        return [tuple(r) for r in _test_metrics(unit, test, name).collect()]
+
+    names = list(model_names) + ([GBT_CV] if tune else [])
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(inheritable_thread_target(run_one), names))
     finally:
         prepared.unpersist()
+    rows = [row for part in results for row in part]
+    return df.sparkSession.createDataFrame(rows, "model string, metric string, value double")
 
 
 def _run(spark: SparkSession, data_dir: str, profile_name: str, tune: bool = False) -> DataFrame:
