@@ -70,7 +70,7 @@ def cross_validate(pipe, grid: list, data: DataFrame, fold_col: str, folds: int,
 
     tasks = [(fold, point) for fold in range(folds) for point in range(len(grid))]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(inheritable_thread_target(run_one), tasks))
+        scores = list(pool.map(inheritable_thread_target(data.sparkSession)(run_one), tasks))
     totals = [0.0] * len(grid)
     for (fold, point), score in zip(tasks, scores):
         totals[point] += score
@@ -127,7 +127,7 @@ def compare(
     names = list(model_names) + ([GBT_CV] if tune else [])
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(inheritable_thread_target(run_one), names))
+            results = list(pool.map(inheritable_thread_target(df.sparkSession)(run_one), names))
     finally:
         prepared.unpersist()
     rows = [row for part in results for row in part]
