@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import complete, exact_flag, keyed_bucket, lenient_flag
-from aquasentry.profiles import FLAG_SUFFIX, PLANT_ANALOGS, PLANT_FEATURES, PLANT_FLAGS, WADI_READINGS, Profile
+from aquasentry.profiles import FLAG_SUFFIX, PLANT_FEATURES, PLANT_FLAGS, WADI_READINGS, Profile
 
 LENIENT, EXACT = "lenient", "exact"
 
@@ -66,16 +66,6 @@ def clean(df: DataFrame, cols: Sequence, policy: str) -> DataFrame:
     raise ValueError(f"unknown missing-value policy {policy!r}")
 
 
-def plant_features(df: DataFrame, mode: str = LENIENT) -> DataFrame:
-    """Plant rows with their eight encoded flags added (the 15 features are then all present)."""
-    return encode_flags(df, PLANT_FLAGS, mode)
-
-
-def plant_complete(df: DataFrame) -> Column:
-    """A plant row can be scored when its seven analog readings are non-null and not NaN."""
-    return complete(PLANT_ANALOGS)
-
-
 def assemble(df: DataFrame, cols: Sequence = PLANT_FEATURES, invalid: str = "error", out: str = "features") -> DataFrame:
     """Pack ordered columns into one vector column.
 

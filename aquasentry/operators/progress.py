@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquasentry.operators.latency import EMPTY_TRIGGER_MS, to_log_lines
+from aquasentry.operators.latency import to_log_lines
 
 PROGRESS_SCHEMA = "struct<batchId: bigint, numInputRows: bigint, durationMs: map<string, bigint>>"
-RECORD_COLUMNS = ["query_id", "run_id", "event_ts", "batch_id", "num_input_rows", "trigger_ms"]
 
 
 def progress_table(events: DataFrame) -> DataFrame:
@@ -111,17 +110,6 @@ def monitored_batches(records: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "EMPTY_TRIGGER_MS",
-    "RECORD_COLUMNS",
-    "dedup_progress",
-    "monitored_batches",
-    "progress_latency_report",
-    "progress_log_lines",
-    "progress_table",
-    "progress_throughput",
-    "write_log_files",
-]
 
 
 # Independent SQL (DuckDB dialect): progress events of ``query_progress`` as records.

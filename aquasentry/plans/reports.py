@@ -22,7 +22,7 @@ from aquasentry.plans.detector import MESSAGES, READINGS
 from aquasentry.profiles import PLANT_ANALOGS, PLANT_FEATURES, PLANT_FLAG_INDEXES, SWAT_READINGS, WADI_READINGS
 from aquasentry.session import run_dir
 from aquasentry.sources import csv_landing
-from aquasentry.sources.messages import TELEMETRY_TOPIC, decode, parse_messages, to_messages
+from aquasentry.sources.messages import TELEMETRY_TOPIC, decode, parse_messages
 from aquasentry.sources.sinks import publish_telemetry, read_topics, write_messages
 from aquasentry.sources.tables import read_table
 from aquasentry.operators.verdicts import INVALID_TOPIC

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import complete, non_negative
 from aquasentry.operators import models
-from aquasentry.operators.prepare import encode_flags, split_keyed
+from aquasentry.operators.prepare import split_keyed
 from aquasentry.plans.detector import READINGS, fit_plant, labelled_complete
-from aquasentry.profiles import PLANT_ANALOGS, PLANT_FEATURES, PLANT_FLAGS, PLANT_LABEL
+from aquasentry.profiles import PLANT_ANALOGS, PLANT_FLAGS, PLANT_LABEL
 from aquasentry.session import run_dir
 from aquasentry.sources.tables import read_table
 

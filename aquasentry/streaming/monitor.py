@@ -14,7 +14,6 @@ import json
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 RETENTION_CONF = "spark.sql.streaming.numRecentProgressUpdates"
 
@@ -51,7 +50,3 @@ def progress_events(spark: SparkSession, queries: list) -> DataFrame:
             rows.append((p["id"], p["runId"], p["timestamp"], p.json if hasattr(p, "json") else json.dumps(p)))
     df = spark.createDataFrame(rows, "query_id string, run_id string, ts string, progress string")
     return df.selectExpr("query_id", "run_id", "CAST(ts AS TIMESTAMP) AS event_ts", "progress")
-
-
-def last_query_events(query: StreamingQuery) -> list:
-    return list(query.recentProgress)
