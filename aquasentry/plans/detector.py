@@ -233,3 +233,37 @@ def run_scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_keyed(labelled_complete(_readings(spark, data_dir)), "row_id", 0.8)
     model = fit_plant(rows.where("part = 'train'"))
     return scenario_report(model, rows.where("part = 'test'"))
+
+
+def daily_quality(model, test: DataFrame, time_col: str = "sampled_at") -> DataFrame:
+    """Per day of ``time_col``: rows, accuracy, attacks, attack recall and false alarms of the detector.
+
+    A falling accuracy or recall over days says the plant has drifted from
+    the training data and the detector should be retrained.  One partial
+    aggregate keyed by day.
+    """
+    scored = models.score(model, test).where(F.col("prediction").isNotNull())
+    attack = F.col(PLANT_LABEL) == F.lit(1.0)
+    alarm = F.col("prediction") == F.lit(1.0)
+    agg = scored.groupBy(F.to_date(F.col(time_col)).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col(PLANT_LABEL) == F.col("prediction"), F.lit(1))).alias("correct"),
+        F.count(F.when(attack, F.lit(1))).alias("attacks"),
+        F.count(F.when(attack & alarm, F.lit(1))).alias("found"),
+        F.count(F.when(~attack & alarm, F.lit(1))).alias("false_alarms"),
+    )
+    return agg.select(
+        "day",
+        "rows",
+        (F.col("correct") / F.col("rows")).alias("accuracy"),
+        "attacks",
+        F.when(F.col("attacks") > 0, F.col("found") / F.col("attacks")).alias("attack_recall"),
+        "false_alarms",
+    )
+
+
+def run_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the keyed 80 % and report detection quality per sampling day on the other 20 %."""
+    rows = split_keyed(labelled_complete(_readings(spark, data_dir)), "row_id", 0.8)
+    model = fit_plant(rows.where("part = 'train'"))
+    return daily_quality(model, rows.where("part = 'test'"))

@@ -111,3 +111,13 @@ def test_scenario_report_covers_test_rows(spark, sf001, readings):
     test_rows = split_keyed(detector.labelled_complete(readings), "row_id", 0.8).where("part = 'test'").count()
     assert sum(r.rows for r in out) == test_rows
     assert all(r.found <= r.attacks for r in out)
+
+
+def test_daily_quality_covers_scored_test_rows(spark, sf001, readings):
+    from aquasentry.operators.prepare import split_keyed
+
+    out = detector.run_daily_quality(spark, sf001).collect()
+    test_rows = split_keyed(detector.labelled_complete(readings), "row_id", 0.8).where("part = 'test'").count()
+    assert sum(r.rows for r in out) == test_rows
+    assert all(0.0 <= r.accuracy <= 1.0 for r in out)
+    assert len({r.day for r in out}) == len(out)
