@@ -5,6 +5,7 @@ import pytest
 from aquasentry.profiles import PLANT_COLUMNS, PLANT_FLAGS
 from aquasentry.sources import csv_landing
 
+# Made-up landed lines; the tests below also corrupt them on purpose.
 PLANT_OK = "54.0,4.627,1.293,1205.3,8.94,7528.9,141,true,true,true,true,false,true,false,false,0.058,1.0"
 HEADER = "DL,DP,TL,TF,TP,EL,EF,EP,CL,CPF,CVF,CP,CV,TKL,TVF,TV,label"
 P16 = "304.7,17.2,378.9,1.88,55.6,450.4,3.09,96.3,610.9,1.27,1.86,139.8,159.0,726.6,0.46,219.4"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from aquasentry.profiles import PLANT_COLUMNS, PLANT_FLAGS
 from aquasentry.sources.messages import parsed_messages, to_messages
 
+# A made-up plant snapshot for the tests below.
 GOOD = {
     "Treat_ScenarioID": 7.0, "Treat_Level2": 2.3, "Treat_Level1": 1.1, "Treat_CurrentVolume": 1000.2,
     "Dam_Level": 11.4, "Dam_CurrentVolume": 9581.4, "Treat_PumpFlowLiterMin": 120.6, "Treat_Pump3": "false",
@@ -25,6 +26,7 @@ def test_parse_outcomes(spark):
     wrong_case = {("treat_level1" if k == "Treat_Level1" else k): v for k, v in GOOD.items()}
     boolean_flag = dict(GOOD, Treat_Pump3=True)
     no_label = {k: v for k, v in GOOD.items() if k != "label"}
+    # Made-up payloads, several deliberately broken.
     payloads = [
         json.dumps(GOOD), None, "", "not json", json.dumps(GOOD)[:40], json.dumps([GOOD]),
         json.dumps(quoted), json.dumps(wrong_case), json.dumps(boolean_flag), json.dumps(no_label),

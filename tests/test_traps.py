@@ -41,6 +41,7 @@ def test_flag_encoding_travels_with_the_model(spark, readings, unit):
 
 
 def test_unscorable_messages_are_not_called_normal(spark):
+    # Made-up scored messages, one of them unscorable.
     rows = [(0, 1, 7.0, None, 0.0, True), (0, 2, 7.0, 1.0, 1.0, True), (0, 3, None, None, None, False),
             (0, 4, 5.0, 0.0, 3.0, True)]
     df = spark.createDataFrame(rows, "partition int, offset bigint, Treat_ScenarioID double, label double, prediction double, ok boolean")
