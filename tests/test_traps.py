@@ -114,3 +114,37 @@ def test_naive_bayes_skips_negative_rows_under_zero_fill(spark):
     got = {r.row_id: r.prediction for r in models.score(unit, df).collect()}
     assert got[3] is None
     assert all(got[k] is not None for k in (1, 2, 4, 5))
+
+
+def test_missing_value_policies_are_explicit(spark):
+    from aquasentry.operators.prepare import clean
+
+    df = spark.createDataFrame([(1.0, 2.0), (None, 1.0), (float("nan"), 3.0)], "a double, b double")
+    assert clean(df, ["a", "b"], "drop").count() == 1
+    assert clean(df, ["a", "b"], "zero").where("a = 0.0").count() == 2
+    assert clean(df, ["a", "b"], "error").count() == 3
+    with pytest.raises(ValueError):
+        clean(df, ["a"], "guess")
+
+
+def test_presets_carry_their_settings():
+    lr = models.preset("logreg")
+    assert (lr.getMaxIter(), lr.getRegParam(), lr.getElasticNetParam()) == (10, 0.3, 0.8)
+    soft = models.preset("logreg_multinomial")
+    assert (soft.getFamily(), soft.getRegParam(), soft.getElasticNetParam()) == ("multinomial", 1e-5, 0.1)
+    gbt = models.preset("gbt")
+    assert (gbt.getMaxBins(), gbt.getMaxIter(), gbt.getMaxDepth(), gbt.getStepSize()) == (20, 10, 5, 0.1)
+    nb = models.preset("naive_bayes")
+    assert (nb.getSmoothing(), nb.getModelType()) == (8.0, "multinomial")
+    mlp = models.preset("mlp", n_features=15)
+    assert (list(mlp.getLayers()), mlp.getBlockSize(), mlp.getMaxIter()) == ([15, 32, 16, 2], 128, 50)
+    svc = models.preset("linear_svc")
+    assert (svc.getMaxIter(), svc.getRegParam()) == (10, 0.1)
+    assert models.preset("random_forest").getNumTrees() == 20
+    assert models.preset("decision_tree").getMaxDepth() == 5
+
+
+def test_training_metrics_say_they_are_on_training_rows(spark, sf001):
+    _, result = detector.trained_detector(spark, sf001, run_dir(spark, "test_traps"))
+    rows = result.collect()
+    assert {r.split for r in rows} == {"train"} and len(rows) == 4
