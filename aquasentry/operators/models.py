@@ -186,8 +186,9 @@ def classifier_of(model: PipelineModel):
     return model.stages[-2]
 
 
-def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
-    """Save a scoring unit; ``overwrite`` replaces an earlier model at ``path``."""
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Save a scoring unit.  With ``overwrite`` an earlier model at ``path`` is replaced;
+    without it, an existing ``path`` is an error."""
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()

@@ -60,12 +60,16 @@ def progress_log_lines(records: DataFrame) -> DataFrame:
 
 
 def write_log_files(lines: DataFrame, path: str) -> None:
-    """Write one text file per run (``query_id=.../run_id=.../part-*``), lines in batch order."""
+    """Write one text file per run (``query_id=.../run_id=.../part-*``), lines in batch order.
+
+    ``path`` must not exist yet.  A run's records (one per micro-batch) go to
+    one task so that the run is one file.
+    """
     (
         lines.repartition("query_id", "run_id")
         .sortWithinPartitions("query_id", "run_id", "batch_id")
         .select("query_id", "run_id", "line")
-        .write.mode("overwrite")
+        .write
         .partitionBy("query_id", "run_id")
         .text(path)
     )

@@ -138,7 +138,7 @@ def _run(spark: SparkSession, data_dir: str, profile_name: str, tune: bool = Fal
     profile = PROFILES[profile_name]
     work = run_dir(spark, f"compare_{profile_name}")
     result = compare(read_table(spark, data_dir, profile.table), profile, models.MODEL_NAMES, f"{work}/models", tune)
-    result.write.mode("overwrite").parquet(f"{work}/metrics")
+    result.write.parquet(f"{work}/metrics")
     return spark.read.parquet(f"{work}/metrics")
 
 

@@ -38,21 +38,22 @@ def fit_plant(train: DataFrame, model: str = DETECTOR, flag_mode: str = "lenient
     return models.fit_unit(train, est, PLANT_FEATURES, PLANT_FLAGS, flag_mode)
 
 
-def train_detector(readings: DataFrame, model_path: str, metrics_path: str | None = None):
+def train_detector(readings: DataFrame, model_path: str, metrics_path: str | None = None, overwrite: bool = False):
     """Train on all labelled complete rows, save the unit (overwriting) and report four metrics on those rows.
 
-    Returns ``(model, metrics)`` where metrics is ``(split, metric, value)``
+    ``overwrite`` replaces an earlier model at ``model_path``.  Returns
+    ``(model, metrics)`` where metrics is ``(split, metric, value)``
     with ``split = 'train'``: the detector is judged on the rows it learned
     from, which says how well it fits, not how well it generalises.
     """
     rows = labelled_complete(readings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_plant(rows)
-        models.save_model(model, model_path)
+        models.save_model(model, model_path, overwrite)
         scored = models.score(model, rows)
         result = metrics.evaluate(scored, PLANT_LABEL).select(F.lit("train").alias("split"), "metric", "value")
         if metrics_path is not None:
-            result.write.mode("overwrite").parquet(metrics_path)
+            result.write.parquet(metrics_path)
             result = readings.sparkSession.read.parquet(metrics_path)
         return model, result
     finally:
@@ -69,7 +70,7 @@ def rank_stage(flags=PLANT_FLAGS) -> StringIndexer:
     )
 
 
-def train_detector_holdout(readings: DataFrame, model_path: str) -> tuple:
+def train_detector_holdout(readings: DataFrame, model_path: str, overwrite: bool = False) -> tuple:
     """Rank-encode the flags, train on the keyed 80 % and evaluate on the other 20 %.
 
     The rank stage is fitted on training rows only and saved inside the unit.
@@ -81,7 +82,7 @@ def train_detector_holdout(readings: DataFrame, model_path: str) -> tuple:
         features = PLANT_ANALOGS_HEAD + [f + "_rank" for f in PLANT_FLAGS]
         est = models.preset(DETECTOR, label_col=PLANT_LABEL)
         model = models.fit_unit(rows.where("part = 'train'"), est, features, pre_stages=[rank_stage()])
-        models.save_model(model, model_path)
+        models.save_model(model, model_path, overwrite)
         scored = models.score(model, rows.where("part = 'test'")).cache()
         wide = metrics.weighted_metrics(scored, PLANT_LABEL)
         per = metrics.class_report(scored, PLANT_LABEL)
@@ -155,7 +156,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_detector(spark: SparkSession, data_dir: str, work: str):
     """Train the detector on a data folder's readings; returns ``(model, metrics)``."""
-    return train_detector(_readings(spark, data_dir), f"{work}/models/plant/{DETECTOR}", f"{work}/metrics")
+    return train_detector(_readings(spark, data_dir), f"{work}/models/plant/{DETECTOR}", f"{work}/metrics", overwrite=True)
 
 
 def run_train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,7 @@ def run_train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_train_detector_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "train_detector_holdout")
-    _, report = train_detector_holdout(_readings(spark, data_dir), f"{work}/models/plant/{DETECTOR}_ranked")
+    _, report = train_detector_holdout(_readings(spark, data_dir), f"{work}/models/plant/{DETECTOR}_ranked", overwrite=True)
     return report
 
 
@@ -201,7 +202,7 @@ def run_fit_scoring_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = split_keyed(_readings(spark, data_dir), "row_id", 0.8)
     model = fit_plant(labelled_complete(readings.where("part = 'train'")))
     path = f"{work}/models/plant/{DETECTOR}"
-    models.save_model(model, path)
+    models.save_model(model, path, overwrite=True)
     reloaded = models.load_model(path)
     test = readings.where("part = 'test'").drop("part")
     # Score with the in-memory unit, then with the reloaded one over the same rows.

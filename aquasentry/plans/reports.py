@@ -51,8 +51,8 @@ def run_ingest_plant_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type well-formed plant lines into a table and quarantine the rest; returns the typed table."""
     work = run_dir(spark, "ingest_plant_csv")
     good, bad = csv_landing.ingest_plant_lines(read_table(spark, data_dir, CSV_LINES))
-    good.write.mode("overwrite").parquet(f"{work}/plant")
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
+    good.write.parquet(f"{work}/plant")
+    bad.write.parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/plant")
 
 
@@ -60,8 +60,8 @@ def run_ingest_process16_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load process16 files whose header matches, list the rejected files; returns the typed table."""
     work = run_dir(spark, "ingest_process16_csv")
     typed, rejected = csv_landing.ingest_process16_lines(read_table(spark, data_dir, CSV_LINES))
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected_files")
-    typed.write.mode("overwrite").parquet(f"{work}/process16")
+    rejected.write.parquet(f"{work}/rejected_files")
+    typed.write.parquet(f"{work}/process16")
     return spark.read.parquet(f"{work}/process16")
 
 

@@ -7,6 +7,9 @@ the Elasticsearch connector on a cluster that has them, or a file format
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,21 +77,45 @@ def land_messages(df: DataFrame, path: str, topic: str, max_records_per_file: in
     )
 
 
-def write_index(df: DataFrame, index: str, fmt: str, root: str | None = None, **options) -> None:
+def _index_dir(root: str, index: str) -> str:
+    return f"{root.rstrip('/')}/{index}"
+
+
+def write_index(df: DataFrame, index: str, fmt: str, root: str | None = None, **options) -> str | None:
     """Replace the contents of search index ``index`` with ``df``'s rows.
 
     With the Elasticsearch connector the index is the resource and the write
-    mode is overwrite; with a file format the index is the folder
-    ``<root>/<index>``, replaced as a whole.  Never appends.
+    mode is overwrite.  With a file format each write lands in a new version
+    folder ``<root>/<index>/version=<v>``; readers see only the newest
+    complete version, so a write replaces what readers get without deleting
+    anything, and a write that fails half-way is never seen.  Never appends.
+    Returns the version written (None for the connector).
     """
     if not index:
         raise ValueError("an index name is required")
     if fmt == ES_FORMAT:
         df.write.format(fmt).options(**options).mode("overwrite").save(index)
-        return
+        return None
     if root is None:
         raise ValueError("a root folder is required for a file-backed index")
-    df.write.format(fmt).options(**options).mode("overwrite").save(f"{root.rstrip('/')}/{index}")
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).options(**options).save(f"{_index_dir(root, index)}/version={version}")
+    return version
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete ``version=`` sub-folder of ``folder`` (one with a success marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(name[len("version="):])
+    return max(versions) if versions else None
 
 
 def read_index(spark: SparkSession, index: str, fmt: str, root: str | None = None, schema=None, **options) -> DataFrame:
@@ -98,4 +125,8 @@ def read_index(spark: SparkSession, index: str, fmt: str, root: str | None = Non
         reader = reader.schema(schema)
     if fmt == ES_FORMAT:
         return reader.load(index)
-    return reader.load(f"{root.rstrip('/')}/{index}")
+    folder = _index_dir(root, index)
+    version = current_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"index {index!r} has no complete version under {folder}")
+    return reader.load(f"{folder}/version={version}")
