@@ -25,3 +25,14 @@ def test_topics_written_in_one_pass_and_pruned_on_read(spark):
     assert both.count() == 100
     anomalies = read_topics(spark, "parquet", root, ["anomaly"])
     assert anomalies.count() == 34
+
+
+def test_incomplete_index_version_is_never_read(spark):
+    root = run_dir(spark, "test_index_versions")
+    write_index(spark.range(5).withColumn("doc", F.lit("done")), "plant_docs", "parquet", root)
+    # A newer version folder without a success marker, as a write that died half-way leaves it.
+    spark.range(2).withColumn("doc", F.lit("partial")).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{root}/plant_docs/version=99999999999999999999-dead")
+    back = read_index(spark, "plant_docs", "parquet", root)
+    assert back.count() == 5 and {r.doc for r in back.collect()} == {"done"}
