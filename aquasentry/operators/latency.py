@@ -32,15 +32,19 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``batch_id`` and ``trigger_ms`` (both null when the line is not usable).
 
     A line is usable when, trimmed, it is exactly the latency format with a
-    non-negative batch id and an integer trigger time (possibly -1).
+    non-negative batch id and an integer trigger time (possibly -1).  Numbers
+    too large for 64 bits make the line unusable instead of failing the job.
     """
     t = trimmed(F.col("line"))
     ok = t.rlike(LINE_PATTERN)
+    batch = F.when(ok, F.regexp_extract(t, LINE_PATTERN, 1).try_cast("bigint"))
+    trigger = F.when(ok, F.regexp_extract(t, LINE_PATTERN, 2).try_cast("bigint"))
+    both = batch.isNotNull() & trigger.isNotNull()
     return lines.select(
         "file_name",
         "line_no",
-        F.when(ok, F.regexp_extract(t, LINE_PATTERN, 1).cast("bigint")).alias("batch_id"),
-        F.when(ok, F.regexp_extract(t, LINE_PATTERN, 2).cast("bigint")).alias("trigger_ms"),
+        F.when(both, batch).alias("batch_id"),
+        F.when(both, trigger).alias("trigger_ms"),
     )
 
 
@@ -92,7 +96,7 @@ def config_columns(file_name: Column) -> list:
     """trigger_s, gap_ms and messages parsed from ``_trigger<A>s_gap<B>ms_n<C>`` in a log's name."""
     def part(i: int) -> Column:
         s = F.regexp_extract(file_name, CONFIG_PATTERN, i)
-        return F.when(s != F.lit(""), s.cast("int"))
+        return F.when(s != F.lit(""), s.try_cast("int"))
 
     return [part(1).alias("trigger_s"), part(2).alias("gap_ms"), part(3).alias("messages")]
 
