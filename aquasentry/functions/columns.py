@@ -69,6 +69,10 @@ def verdict_text(scenario, label, prediction) -> Column:
     return F.concat_ws(",", double_text(scenario), double_text(label), double_text(prediction))
 
 
+# White space stripped by ``trimmed``: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(c) -> Column:
-    """Strip white space (a trailing carriage return included) from both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip white space (a trailing carriage return included) from both ends, without a regex."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))

@@ -36,16 +36,17 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     too large for 64 bits make the line unusable instead of failing the job.
     """
     t = trimmed(F.col("line"))
-    ok = t.rlike(LINE_PATTERN)
-    batch = F.when(ok, F.regexp_extract(t, LINE_PATTERN, 1).try_cast("bigint"))
-    trigger = F.when(ok, F.regexp_extract(t, LINE_PATTERN, 2).try_cast("bigint"))
-    both = batch.isNotNull() & trigger.isNotNull()
-    return lines.select(
+    # An empty first group means the line does not match (a match always has digits there).
+    raw = lines.select(
         "file_name",
         "line_no",
-        F.when(both, batch).alias("batch_id"),
-        F.when(both, trigger).alias("trigger_ms"),
+        F.regexp_extract(t, LINE_PATTERN, 1).alias("_b"),
+        F.regexp_extract(t, LINE_PATTERN, 2).alias("_m"),
     )
+    batch = F.when(F.col("_b") != F.lit(""), F.col("_b").try_cast("bigint"))
+    trigger = F.when(F.col("_b") != F.lit(""), F.col("_m").try_cast("bigint"))
+    both = batch.isNotNull() & trigger.isNotNull()
+    return raw.select("file_name", "line_no", F.when(both, batch).alias("batch_id"), F.when(both, trigger).alias("trigger_ms"))
 
 
 def scan_log_lines(lines: DataFrame) -> DataFrame:
