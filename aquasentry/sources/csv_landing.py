@@ -137,16 +137,35 @@ def ingest_process16_lines(lines: DataFrame) -> tuple:
     return typed, rejected
 
 
-def plant_line_check(cells: Column) -> Column:
-    """True for a well-formed plant line: 17 cells, numeric cells empty or decimal, label present."""
-    ok = F.size(cells) == F.lit(len(PLANT_COLUMNS))
-    for i, name in enumerate(PLANT_COLUMNS, start=1):
+def _plant_line_pattern() -> str:
+    """One regular expression for a well-formed plant line, built from the column roles.
+
+    17 comma-separated cells; reading cells are empty or a decimal number
+    (or NaN), flag cells are any text without a comma, and the label cell is
+    a non-empty number.  White space around cells is allowed.
+    """
+    number = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)"
+    cells = []
+    for i, name in enumerate(PLANT_COLUMNS):
         if name in PLANT_FLAGS:
-            continue
-        t = trimmed(_cell(cells, i))
-        ok = ok & ((F.length(t) == 0) | t.rlike(DECIMAL_PATTERN) | (t == F.lit(NAN_TEXT)))
-    label = trimmed(_cell(cells, len(PLANT_COLUMNS)))
-    return ok & (F.length(label) > 0)
+            cells.append("[^,]*")
+        elif i == len(PLANT_COLUMNS) - 1:
+            cells.append(rf"\s*{number}\s*")
+        else:
+            cells.append(rf"\s*(?:{number})?\s*")
+    return "^" + ",".join(cells) + "$"
+
+
+PLANT_LINE_PATTERN = _plant_line_pattern()
+
+
+def plant_line_check(line: Column) -> Column:
+    """True for a well-formed plant line: 17 cells, reading cells empty or decimal, label present.
+
+    A single match over the raw line, so the check stays cheap wherever the
+    optimizer places it (a filter on split cells would be re-split per cell).
+    """
+    return line.rlike(PLANT_LINE_PATTERN)
 
 
 def ingest_plant_lines(lines: DataFrame) -> tuple:
@@ -155,8 +174,8 @@ def ingest_plant_lines(lines: DataFrame) -> tuple:
     Both outputs come from one scan; every non-blank line lands in exactly one.
     """
     df = landed_lines(lines, PLANT_PREFIX).select(
-        "file_name", "line_no", "line", _cells(F.col("line")).alias("_cells")
-    ).withColumn("_ok", plant_line_check(F.col("_cells")))
+        "file_name", "line_no", "line", _cells(F.col("line")).alias("_cells"), plant_line_check(F.col("line")).alias("_ok")
+    )
     cols = [F.col("file_name"), F.col("line_no")]
     for i, name in enumerate(PLANT_COLUMNS, start=1):
         raw = _cell(F.col("_cells"), i)
