@@ -31,7 +31,7 @@ PROCESS16_HEADER = ",".join(PROCESS16_READINGS + ["label"])
 
 def _cells(line: Column) -> Column:
     """The line split at commas (a trailing carriage return removed first)."""
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit("\r")), ",", -1)
 
 
 def _cell(cells: Column, i: int) -> Column:
