@@ -268,3 +268,38 @@ def run_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_keyed(labelled_complete(_readings(spark, data_dir)), "row_id", 0.8)
     model = fit_plant(rows.where("part = 'train'"))
     return daily_quality(model, rows.where("part = 'test'"))
+
+
+SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def threshold_sweep(model, test: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
+    """Attack recall and false alarms of the detector at each alert threshold, in one pass.
+
+    Every threshold is a pair of conditional counts in a single aggregate (no
+    join with the threshold list), then the counts are turned into rows.
+    """
+    scored = models.score(model, test).where(F.col("prediction").isNotNull())
+    p = models.attack_probability()
+    attack = F.col(PLANT_LABEL) == F.lit(1.0)
+    aggs = [F.count(F.when(attack, F.lit(1))).alias("attacks"), F.count(F.when(~attack, F.lit(1))).alias("normals")]
+    for i, t in enumerate(thresholds):
+        aggs.append(F.count(F.when(attack & (p > F.lit(t)), F.lit(1))).alias(f"found_{i}"))
+        aggs.append(F.count(F.when(~attack & (p > F.lit(t)), F.lit(1))).alias(f"alarms_{i}"))
+    wide = scored.agg(*aggs)
+    rows = ", ".join(f"CAST({t} AS DOUBLE), found_{i}, alarms_{i}" for i, t in enumerate(thresholds))
+    long = wide.selectExpr("attacks", "normals", f"stack({len(thresholds)}, {rows}) AS (threshold, found, false_alarms)")
+    return long.select(
+        "threshold",
+        "found",
+        "false_alarms",
+        F.when(F.col("attacks") > 0, F.col("found") / F.col("attacks")).alias("attack_recall"),
+        F.when(F.col("normals") > 0, F.col("false_alarms") / F.col("normals")).alias("false_alarm_rate"),
+    )
+
+
+def run_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the keyed 80 % and sweep alert thresholds on the other 20 %."""
+    rows = split_keyed(labelled_complete(_readings(spark, data_dir)), "row_id", 0.8)
+    model = fit_plant(rows.where("part = 'train'"))
+    return threshold_sweep(model, rows.where("part = 'test'"))

@@ -121,3 +121,11 @@ def test_daily_quality_covers_scored_test_rows(spark, sf001, readings):
     assert sum(r.rows for r in out) == test_rows
     assert all(0.0 <= r.accuracy <= 1.0 for r in out)
     assert len({r.day for r in out}) == len(out)
+
+
+def test_threshold_sweep_is_monotone(spark, sf001):
+    rows = sorted(detector.run_threshold_sweep(spark, sf001).collect(), key=lambda r: r.threshold)
+    assert len(rows) == len(detector.SWEEP_THRESHOLDS)
+    for a, b in zip(rows, rows[1:]):
+        assert a.found >= b.found and a.false_alarms >= b.false_alarms
+    assert all(0.0 <= r.attack_recall <= 1.0 for r in rows)
