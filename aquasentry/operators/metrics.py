@@ -83,10 +83,12 @@ def metric_value(df: DataFrame, metric: str, label: str = "label", prediction: s
 
 
 def precision_by_label(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``class, precision`` for every class."""
     return class_report(df, label, prediction).select("class", "precision")
 
 
 def recall_by_label(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``class, recall`` for every class."""
     return class_report(df, label, prediction).select("class", "recall")
 
 

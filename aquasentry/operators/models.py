@@ -196,6 +196,7 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved scoring unit."""
     return PipelineModel.load(path)
 
 

@@ -17,6 +17,7 @@ LENIENT, EXACT = "lenient", "exact"
 
 
 def flag_encoder(mode: str):
+    """The column function of a flag encoding mode (``lenient`` or ``exact``)."""
     if mode == LENIENT:
         return lenient_flag
     if mode == EXACT:

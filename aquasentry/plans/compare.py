@@ -45,6 +45,7 @@ def _estimator(profile: Profile, model: str):
 
 
 def fit_profile_model(train: DataFrame, profile: Profile, model: str):
+    """Fit one model family's scoring unit on a profile's prepared training rows."""
     return models.fit_unit(train, _estimator(profile, model), list(profile.readings), missing=profile.missing)
 
 
@@ -143,18 +144,22 @@ def _run(spark: SparkSession, data_dir: str, profile_name: str, tune: bool = Fal
 
 
 def run_compare_process16(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven model families on the process16 table: test metrics per model."""
     return _run(spark, data_dir, "process16")
 
 
 def run_compare_swat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven model families on the SWaT-style table (51 distinct sensors): test metrics per model."""
     return _run(spark, data_dir, "swat")
 
 
 def run_compare_wadi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven model families plus the cross-validated boosted trees on the reduced WADI profile."""
     return _run(spark, data_dir, "wadi_reduced", tune=True)
 
 
 def run_compare_wadi_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven model families on all 127 WADI readings, label excluded."""
     return _run(spark, data_dir, "wadi_full")
 
 

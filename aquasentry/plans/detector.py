@@ -166,22 +166,26 @@ def run_train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_train_detector_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-encoded flags, keyed 80/20 split: hold-out accuracy, weighted F1 and per-class precision and recall."""
     work = run_dir(spark, "train_detector_holdout")
     _, report = train_detector_holdout(_readings(spark, data_dir), f"{work}/models/plant/{DETECTOR}_ranked", overwrite=True)
     return report
 
 
 def run_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins, class probabilities and prediction for every reading, from the trained detector."""
     model, _ = trained_detector(spark, data_dir, run_dir(spark, "batch_score"))
     return batch_scores(model, _readings(spark, data_dir))
 
 
 def run_score_with_alert_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Attack probability and the alert at threshold ``threshold`` for every complete reading."""
     model, _ = trained_detector(spark, data_dir, run_dir(spark, "alert_threshold"))
     return alert_scores(model, _readings(spark, data_dir), threshold)
 
 
 def run_score_and_index(spark: SparkSession, data_dir: str, index: str = "waterprocessing") -> DataFrame:
+    """Score every reading and replace the search index with the documents; returns the index contents."""
     work = run_dir(spark, "score_and_index")
     model, _ = trained_detector(spark, data_dir, work)
     readings = _readings(spark, data_dir)
@@ -190,6 +194,7 @@ def run_score_and_index(spark: SparkSession, data_dir: str, index: str = "waterp
 
 
 def run_backfill_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the retained message history as a batch and write verdicts by topic, as the live stream would have sent them."""
     work = run_dir(spark, "backfill_verdicts")
     model, _ = trained_detector(spark, data_dir, work)
     backfill_verdicts(model, read_table(spark, data_dir, MESSAGES), f"{work}/verdicts")

@@ -36,14 +36,17 @@ LATENCY_LINES = "latency_log_lines"
 
 
 def run_csv_scan_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed headerless plant CSV typed by position, one row per non-blank line."""
     return csv_landing.scan_plant_lines(read_table(spark, data_dir, CSV_LINES))
 
 
 def run_csv_scan_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed process16 CSV typed by position, header line skipped unchecked."""
     return csv_landing.scan_process16_lines(read_table(spark, data_dir, CSV_LINES))
 
 
 def run_csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed process16 file's header and whether it matches the profile."""
     return csv_landing.process16_headers(read_table(spark, data_dir, CSV_LINES))
 
 
@@ -69,11 +72,13 @@ def run_ingest_process16_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message bytes decoded as UTF-8 text."""
     m = read_table(spark, data_dir, MESSAGES)
     return m.select("partition", "offset", decode(F.col("value")).alias("text"))
 
 
 def run_flatten_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages parsed under the plant schema, fields as top-level columns."""
     m = read_table(spark, data_dir, MESSAGES).select("partition", "offset", decode(F.col("value")).alias("text"))
     parsed = parse_messages(m, "text")
     return parsed.drop("text", "corrupt", "is_object")
@@ -86,18 +91,22 @@ def run_parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_message_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per parse outcome: valid, empty, corrupt, missing_reading."""
     return audits.message_parse_audit(read_table(spark, data_dir, MESSAGES))
 
 
 def run_invalid_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of unscorable messages per partition and producer hour."""
     return audits.invalid_share(read_table(spark, data_dir, MESSAGES))
 
 
 def run_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages produced earlier than a message before them in their partition, with the delay."""
     return audits.late_messages(read_table(spark, data_dir, MESSAGES))
 
 
 def run_duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads delivered more than once."""
     return audits.duplicate_payloads(read_table(spark, data_dir, MESSAGES))
 
 
@@ -126,22 +135,27 @@ def run_sql_view(spark: SparkSession, data_dir: str, view: str = "plant_telemetr
 
 
 def run_flag_encode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-time flag encoding of every reading."""
     return encode_flags(read_table(spark, data_dir, READINGS), mode="lenient").select("row_id", *PLANT_FLAG_INDEXES)
 
 
 def run_flag_encode_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving-time (exact ``true``) flag encoding of every reading."""
     return encode_flags(read_table(spark, data_dir, READINGS), mode="exact").select("row_id", *PLANT_FLAG_INDEXES)
 
 
 def run_flag_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag spellings on which the two encodings disagree, with row counts."""
     return audits.flag_encoding_audit(read_table(spark, data_dir, READINGS))
 
 
 def run_string_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency ranks of each flag column's spellings."""
     return audits.flag_ranks(read_table(spark, data_dir, READINGS))
 
 
 def run_label_binarize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The process16 text label as a class index."""
     df = read_table(spark, data_dir, "process16_readings")
     return binarize_label(df, "label").select("row_id", "label", "label_index")
 
@@ -153,10 +167,12 @@ def run_fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SWaT rows with every reading present."""
     return drop_incomplete(read_table(spark, data_dir, "swat_readings"), SWAT_READINGS)
 
 
 def run_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw label value in each readings table."""
     return audits.class_balance(
         {
             "plant": (read_table(spark, data_dir, READINGS), "label"),
@@ -180,10 +196,12 @@ def run_assemble_keep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed 80/20 split of the readings."""
     return split_keyed(read_table(spark, data_dir, READINGS), "row_id", 0.8).select("row_id", "part")
 
 
 def run_random_split_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random 80/20 split of the readings."""
     return split_random(read_table(spark, data_dir, READINGS), 0.2, 1234).select("row_id", "part")
 
 
@@ -191,22 +209,27 @@ def run_random_split_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latency_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable latency log lines as batch id and trigger time."""
     return latency.scan_log_lines(read_table(spark, data_dir, LATENCY_LINES))
 
 
 def run_latency_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm trigger-time statistics per latency log file."""
     return latency.latency_log_report(read_table(spark, data_dir, LATENCY_LINES))
 
 
 def run_latency_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm trigger-time statistics per experiment configuration."""
     return latency.latency_by_config(read_table(spark, data_dir, LATENCY_LINES))
 
 
 def run_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm trigger-time statistics pooled over all logs."""
     return latency.latency_summary(read_table(spark, data_dir, LATENCY_LINES))
 
 
 def run_latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 of warm trigger times per log file."""
     return latency.latency_quantiles_approx(read_table(spark, data_dir, LATENCY_LINES))
 
 
@@ -215,10 +238,12 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_progress_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming progress events as records."""
     return _records(spark, data_dir)
 
 
 def run_progress_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One progress record per run and batch."""
     return progress.dedup_progress(_records(spark, data_dir))
 
 
@@ -231,8 +256,10 @@ def run_progress_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_progress_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per second of the streaming detector per run."""
     return progress.progress_throughput(progress.dedup_progress(_records(spark, data_dir)))
 
 
 def run_progress_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trigger-time statistics of the streaming detector per run."""
     return progress.progress_latency_report(progress.dedup_progress(_records(spark, data_dir)))

@@ -42,6 +42,7 @@ def naive_bayes_training_rows(readings: DataFrame) -> DataFrame:
 
 
 def fit_naive_bayes(readings: DataFrame):
+    """Fit the naive Bayes plant detector on its training rows (see ``naive_bayes_training_rows``)."""
     return fit_plant(naive_bayes_training_rows(readings), NAIVE_BAYES)
 
 
@@ -61,30 +62,37 @@ def _run_preset(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 
 def run_train_logreg_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming detector's softmax regression, fitted on the keyed train part, scored on the test part."""
     return _run_preset(spark, data_dir, "logreg_multinomial")
 
 
 def run_train_logreg_elasticnet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongly regularised logistic regression preset on the plant split."""
     return _run_preset(spark, data_dir, "logreg")
 
 
 def run_train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A depth-5 decision tree on the plant split."""
     return _run_preset(spark, data_dir, "decision_tree")
 
 
 def run_train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 20-tree random forest on the plant split."""
     return _run_preset(spark, data_dir, "random_forest")
 
 
 def run_train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees (20 bins, 10 iterations) on the plant split."""
     return _run_preset(spark, data_dir, "gbt")
 
 
 def run_train_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A linear support vector classifier on the plant split; it gives no probability."""
     return _run_preset(spark, data_dir, "linear_svc")
 
 
 def run_train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A feed-forward network (15, 32, 16, 2) on the plant split."""
     return _run_preset(spark, data_dir, "mlp")
 
 
@@ -95,6 +103,7 @@ def run_train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_naive_bayes_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes predictions for every keyed test-part reading (null where a feature is unusable)."""
     readings = read_table(spark, data_dir, READINGS)
     return naive_bayes_test_predictions(fit_naive_bayes(readings), readings)
 
