@@ -43,7 +43,7 @@ def train_detector(readings: DataFrame, model_path: str, metrics_path: str | Non
 
     ``overwrite`` replaces an earlier model at ``model_path``.  Returns
     ``(model, metrics)`` where metrics is ``(split, metric, value)``
-    with ``split = 'train'``: the detector is judged on the rows it learned
+    with ``split = 'train'``: the detector is evaluated on the rows it learned
     from, which says how well it fits, not how well it generalises.
     """
     rows = labelled_complete(readings).persist(StorageLevel.MEMORY_AND_DISK)
