@@ -114,3 +114,27 @@ def test_progress_log_files_one_per_run(spark, data_root):
     assert len(files) == len(runs)
     back = latency.scan_log_lines(spark.read.text(path).selectExpr("'x' AS file_name", "0L AS line_no", "value AS line"))
     assert back.count() == lines.count()
+
+
+def test_log_files_read_back_to_the_same_report(spark, data_root):
+    from aquasentry.session import run_dir
+    from aquasentry.sources.logs import read_latency_logs
+
+    lines = spark.read.parquet(f"{data_root}/sf0.01/latency_log_lines.parquet")
+    path = run_dir(spark, "test_log_files")
+    lines.repartition("file_name").sortWithinPartitions("line_no").select("file_name", "line").write.partitionBy(
+        "file_name"
+    ).text(path)
+    cols = ["file_name", "runs", "n", "mean_ms", "median_ms", "p95_ms", "min_ms", "max_ms"]
+    want = sorted(tuple(r) for r in latency.latency_log_report(lines).select(*cols).collect())
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split_bytes in ("134217728", "256"):
+            # Small splits cut every file into many tasks; line order must survive that.
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+            back = read_latency_logs(spark, path, name_col="file_name")
+            assert back.count() == lines.count()
+            got = sorted(tuple(r) for r in latency.latency_log_report(back).select(*cols).collect())
+            assert got == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
