@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,3 +133,19 @@ FILL_ZERO_SQL = "SELECT row_id, " + ", ".join(
 
 # Independent SQL (DuckDB dialect): process16 label index.
 LABEL_BINARIZE_SQL = "SELECT row_id, label, CASE WHEN label = 'Normal' THEN 0.0 ELSE 1.0 END AS label_index FROM process16_readings"
+
+
+def index_strings(df: DataFrame, cols: Sequence = PLANT_FLAGS, handle_invalid: str = "keep") -> tuple:
+    """Replace each string column, under its own name and in place, by its frequency rank.
+
+    The commonest value gets 0.0, ties go alphabetically, and (with
+    ``keep``) null or unseen values get the next rank.  Returns
+    ``(frame, fitted indexer)``; the indexer's fit is one aggregation per
+    column whose result is bounded by the number of distinct values.
+    """
+    tmp = {c: f"_{c}_rank" for c in cols}
+    indexer = StringIndexer(
+        inputCols=list(cols), outputCols=[tmp[c] for c in cols], stringOrderType="frequencyDesc", handleInvalid=handle_invalid
+    ).fit(df)
+    ranked = indexer.transform(df)
+    return ranked.select(*[F.col(tmp[c]).alias(c) if c in tmp else F.col(c) for c in df.columns]), indexer

@@ -24,7 +24,7 @@ from aquasentry.session import run_dir
 from aquasentry.sources import csv_landing
 from aquasentry.sources.messages import TELEMETRY_TOPIC, decode, parse_messages
 from aquasentry.sources.sinks import publish_telemetry, read_topics, write_messages
-from aquasentry.sources.tables import read_table
+from aquasentry.sources.tables import query, read_table
 from aquasentry.operators.verdicts import INVALID_TOPIC
 
 CSV_LINES = "csv_lines"
@@ -130,8 +130,7 @@ def run_publish_telemetry_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sql_view(spark: SparkSession, data_dir: str, view: str = "plant_telemetry") -> DataFrame:
     """Register the readings as a temporary view and select every row and column with SQL."""
-    read_table(spark, data_dir, READINGS).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM `{view}`")
+    return query(read_table(spark, data_dir, READINGS), view, f"SELECT * FROM `{view}`")
 
 
 def run_flag_encode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

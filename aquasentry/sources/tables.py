@@ -13,3 +13,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table lazily; projections and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def query(df: DataFrame, view: str, statement: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``view`` and run a SQL statement over it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(statement)

@@ -148,3 +148,13 @@ def test_training_metrics_say_they_are_on_training_rows(spark, sf001):
     _, result = detector.trained_detector(spark, sf001, run_dir(spark, "test_traps"))
     rows = result.collect()
     assert {r.split for r in rows} == {"train"} and len(rows) == 4
+
+
+def test_strings_are_ranked_in_place(spark):
+    from aquasentry.operators.prepare import index_strings
+
+    # Made-up flag values: z is commonest; a and b tie and go alphabetically.
+    df = spark.createDataFrame([(1, "z"), (2, "z"), (3, "b"), (4, "a"), (5, None)], "id int, f string")
+    out, _ = index_strings(df, ["f"])
+    assert out.columns == ["id", "f"]
+    assert {r.id: r.f for r in out.collect()} == {1: 0.0, 2: 0.0, 3: 2.0, 4: 1.0, 5: 3.0}
