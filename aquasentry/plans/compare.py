@@ -49,6 +49,22 @@ def fit_profile_model(train: DataFrame, profile: Profile, model: str):
     return models.fit_unit(train, _estimator(profile, model), list(profile.readings), missing=profile.missing)
 
 
+def train(df: DataFrame, profile, model: str, train_part_only: bool = True, **params):
+    """Fit one model family on a profile's table and return its scoring unit.
+
+    ``profile`` is a ``Profile`` or a profile name; ``params`` override the
+    preset (``train(df, "swat", "gbt", maxDepth=7)``).  By default only the
+    keyed train part is used, so the test part stays unseen.
+    """
+    profile = PROFILES[profile] if isinstance(profile, str) else profile
+    prepared = prepare(df, profile)
+    rows = prepared.where("part = 'train'") if train_part_only else prepared
+    est = _estimator(profile, model)
+    for name, value in params.items():
+        est.set(est.getParam(name), value)
+    return models.fit_unit(rows, est, list(profile.readings), missing=profile.missing)
+
+
 def _test_metrics(unit, test: DataFrame, model: str) -> DataFrame:
     scored = models.score(unit, test).where(F.col("prediction").isNotNull())
     return metrics.evaluate(scored, LABEL).select(F.lit(model).alias("model"), "metric", "value")

@@ -35,3 +35,10 @@ def test_boosted_tree_search(spark, sf001):
     gbt = models.classifier_of(unit)
     assert (gbt.getMaxDepth(), gbt.getMaxIter()) == (chosen.maxDepth, chosen.maxIter)
     prepared.unpersist()
+
+
+def test_train_with_overridden_preset(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/swat_readings.parquet")
+    unit = compare.train(df, "swat", "decision_tree", maxDepth=3)
+    assert models.classifier_of(unit).getMaxDepth() == 3
+    assert models.classifier_of(unit).numFeatures == 51
