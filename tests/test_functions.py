@@ -38,3 +38,13 @@ def test_keyed_bucket_does_not_depend_on_partitioning(spark, sf001):
     b = df.repartition(7).select("row_id", keyed_bucket("row_id").alias("b"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert df.select(F.col("row_id")).count() == a.count()
+
+
+def test_invalid_utf8_becomes_replacement_characters(spark):
+    from aquasentry.sources.messages import decode
+
+    # Made-up byte strings with broken UTF-8 sequences.
+    samples = [b"ok", b"a\xffb", b"\xe2\x82", b"\xc3\xa9t\xc3", b""]
+    df = spark.createDataFrame([(s,) for s in samples], "value binary")
+    got = [r.t for r in df.select(decode(F.col("value")).alias("t")).collect()]
+    assert got == [s.decode("utf-8", errors="replace") for s in samples]

@@ -19,10 +19,12 @@ def _missing(v):
     return v is None or (isinstance(v, float) and math.isnan(v))
 
 
-def test_decode_payload_equals_python(spark, sf001):
-    msgs = spark.read.parquet(f"{sf001}/plant_messages.parquet").collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_payload_equals_python(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    msgs = spark.read.parquet(f"{path}/plant_messages.parquet").collect()
     want = {(m.partition, m.offset): (None if m.value is None else bytes(m.value).decode("utf-8", errors="replace")) for m in msgs}
-    got = {(r.partition, r.offset): r.text for r in reports.run_decode_payload(spark, sf001).collect()}
+    got = {(r.partition, r.offset): r.text for r in reports.run_decode_payload(spark, path).collect()}
     assert got == want
 
 
