@@ -3,14 +3,17 @@
 Progress events are kept by the query itself: the retention of
 ``recentProgress`` is raised before the query starts, so every trigger's
 event (batch id, input rows, ``durationMs.triggerExecution``) is available
-afterwards without a listener callback into Python.  The events become the
-same ``(query_id, run_id, event_ts, progress)`` records a listener would
-store, and the progress operators turn them into per-batch tables.
+without a listener callback into Python.  ``ProgressRecorder`` appends them
+to a table while the query runs; ``progress_events`` turns a finished query's
+events into rows.  Both give the ``(query_id, run_id, event_ts, progress)``
+records a listener would store, which the progress operators turn into
+per-batch tables.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +53,58 @@ def progress_events(spark: SparkSession, queries: list) -> DataFrame:
             rows.append((p["id"], p["runId"], p["timestamp"], p.json if hasattr(p, "json") else json.dumps(p)))
     df = spark.createDataFrame(rows, "query_id string, run_id string, ts string, progress string")
     return df.selectExpr("query_id", "run_id", "CAST(ts AS TIMESTAMP) AS event_ts", "progress")
+
+
+class ProgressRecorder:
+    """Append a running query's progress events to a table as it runs.
+
+    Every ``every_s`` seconds (and once more at ``stop``) the events that are
+    newer than the last one written are appended to ``path`` as
+    ``query_id, run_id, event_ts, progress`` rows, the layout the progress
+    operators read.  Only the newest written timestamp per run is remembered,
+    so memory stays flat however long the query runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, every_s: float = 30.0):
+        self.spark = spark
+        self.path = path
+        self.every_s = every_s
+        self._last: dict = {}
+        self._stop = threading.Event()
+        self._thread = None
+        self._query = None
+
+    def watch(self, query) -> "ProgressRecorder":
+        self._query = query
+        self._thread = threading.Thread(target=self._loop, name="progress-recorder", daemon=True)
+        self._thread.start()
+        return self
+
+    def _loop(self) -> None:
+        while not self._stop.wait(self.every_s):
+            self.flush()
+
+    def flush(self) -> int:
+        """Write events not written yet; returns how many."""
+        rows = []
+        for p in self._query.recentProgress:
+            key = p["runId"]
+            if key in self._last and p["timestamp"] <= self._last[key]:
+                continue
+            rows.append((p["id"], p["runId"], p["timestamp"], p.json))
+        if not rows:
+            return 0
+        for _, run, ts, _ in rows:
+            self._last[run] = max(self._last.get(run, ts), ts)
+        df = self.spark.createDataFrame(rows, "query_id string, run_id string, ts string, progress string")
+        df.selectExpr("query_id", "run_id", "CAST(ts AS TIMESTAMP) AS event_ts", "progress").coalesce(1).write.mode(
+            "append"
+        ).parquet(self.path)
+        return len(rows)
+
+    def stop(self) -> None:
+        """Stop polling and write what is left."""
+        self._stop.set()
+        if self._thread is not None:
+            self._thread.join()
+        self.flush()

@@ -64,3 +64,23 @@ def test_monitored_detector_accounts_for_every_message(spark, sf001):
     assert sum(r.num_input_rows for r in rows) == read_table(spark, sf001, "plant_messages").count()
     assert all(r.num_input_rows > 0 and (r.trigger_ms == -1 or r.trigger_ms > 0) for r in rows)
     assert len({(r.run_id, r.batch_id) for r in rows}) == len(rows)
+
+
+def test_progress_recorder_writes_each_event_once(spark, sf001):
+    from aquasentry.operators.progress import progress_table
+    from aquasentry.streaming.monitor import ProgressRecorder
+
+    work = run_dir(spark, "test_recorder")
+    publish_history(spark, sf001, f"{work}/topic", per_file=500)
+    stream = detect.verdicts(rule, subscribe_folder(spark, f"{work}/topic", max_files=1))
+    query = detect.start(stream, "parquet", f"{work}/ck", f"{work}/out", trigger="100 milliseconds")
+    recorder = ProgressRecorder(spark, f"{work}/events", every_s=0.3).watch(query)
+    try:
+        detect.drain(query)
+    finally:
+        recorder.stop()
+    events = progress_table(spark.read.parquet(f"{work}/events"))
+    with_input = events.where("num_input_rows > 0")
+    assert with_input.count() == with_input.select("batch_id").distinct().count() >= 8
+    total = with_input.agg({"num_input_rows": "sum"}).collect()[0][0]
+    assert total == read_table(spark, sf001, "plant_messages").count()
