@@ -157,31 +157,32 @@ SELECT c.class, CAST(p.feature AS INTEGER) AS feature,
 FROM counts c JOIN per_feature p ON p.class = c.class JOIN sumc sc ON sc.class = c.class CROSS JOIN tot t
 """
 
-def _naive_bayes_predictions_sql(where: str) -> str:
+def naive_bayes_scoring_sql(source: str, keys: str) -> str:
+    """Independent SQL (DuckDB dialect) scoring the rows of ``source`` with the naive Bayes
+    parameters of ``NAIVE_BAYES_PARAMETERS_SQL``; returns ``keys`` and ``prediction``."""
     return f"""
 WITH params AS ({NAIVE_BAYES_PARAMETERS_SQL}),
 scored_rows AS (
-  SELECT row_id, label, [{", ".join(PLANT_ANALOGS + [_lenient_sql(f) for f in PLANT_FLAGS])}] AS x,
+  SELECT {keys}, [{", ".join(PLANT_ANALOGS + [_lenient_sql(f) for f in PLANT_FLAGS])}] AS x,
          ({" AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ('nan', '-nan') AND {c} >= 0" for c in PLANT_ANALOGS)}) AS ok
-  FROM plant_readings WHERE {where}
+  FROM ({source}) AS src
 ),
 plist AS (SELECT class, any_value(pi) AS pi, list(theta ORDER BY feature) AS th FROM params GROUP BY class),
 p0 AS (SELECT pi, th FROM plist WHERE class = 0.0),
 p1 AS (SELECT pi, th FROM plist WHERE class = 1.0)
-SELECT row_id, label,
+SELECT {keys},
        CASE WHEN coalesce(ok, FALSE) THEN
          CASE WHEN p1.pi + list_inner_product(x, p1.th) > p0.pi + list_inner_product(x, p0.th) THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END
        END AS prediction
-FROM (SELECT row_id, label, ok, CASE WHEN coalesce(ok, FALSE) THEN x ELSE list_transform(x, lambda v: 0.0::DOUBLE) END AS x
-      FROM scored_rows) AS r, p0, p1
+FROM (SELECT {keys}, ok, list_transform(x, lambda v: coalesce(v, 0.0::DOUBLE)) AS x FROM scored_rows) AS r, p0, p1
 """
 
 
 # Independent SQL (DuckDB dialect): naive Bayes predictions on every keyed test-part row of ``plant_readings``.
-NAIVE_BAYES_TEST_PREDICTIONS_SQL = _naive_bayes_predictions_sql(f"NOT ({_KEYED_TRAIN_SQL})")
+NAIVE_BAYES_TEST_PREDICTIONS_SQL = naive_bayes_scoring_sql(
+    f"SELECT * FROM plant_readings WHERE NOT ({_KEYED_TRAIN_SQL})", "row_id, label"
+)
 
 # Independent SQL (DuckDB dialect): naive Bayes predictions on every row of ``plant_readings``.
-NAIVE_BAYES_ALL_PREDICTIONS_SQL = (
-    "SELECT row_id, prediction FROM (" + _naive_bayes_predictions_sql("TRUE") + ")"
-)
+NAIVE_BAYES_ALL_PREDICTIONS_SQL = naive_bayes_scoring_sql("SELECT * FROM plant_readings", "row_id")
 

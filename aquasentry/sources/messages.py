@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aquasentry.profiles import PLANT_ANALOGS, PLANT_COLUMNS, plant_schema
+from aquasentry.profiles import PLANT_ANALOGS, PLANT_COLUMNS, PLANT_FLAGS, plant_schema
 
 TELEMETRY_TOPIC = "plant.telemetry.v1"
 
@@ -138,3 +138,65 @@ def to_messages(df: DataFrame, carry: tuple = ("row_id",)) -> DataFrame:
             c = F.when(~F.isnan(c), c)
         fields.append(c.alias(f.name))
     return df.select(*[F.col(k) for k in carry], F.to_json(F.struct(*fields)).alias("value"))
+
+
+def _json_number_sql(c: str) -> str:
+    path = f"'$.\"{c}\"'"
+    return (
+        f"CASE WHEN json_type(t, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        f"THEN CAST(json_extract(t, {path}) AS DOUBLE) END"
+    )
+
+
+def _json_text_sql(c: str) -> str:
+    path = f"'$.\"{c}\"'"
+    return (
+        f"CASE json_type(t, {path}) WHEN 'VARCHAR' THEN json_extract_string(t, {path}) "
+        f"WHEN 'BOOLEAN' THEN CAST(json_extract(t, {path}) AS VARCHAR) END"
+    )
+
+
+# Independent SQL (DuckDB dialect): every message of ``plant_messages`` decoded, parsed under the
+# plant schema and given its outcome; columns partition, offset, text, the 17 fields, outcome.
+PARSED_MESSAGES_SQL = (
+    """
+WITH m AS (SELECT "partition", "offset", decode(value) AS t FROM plant_messages),
+o AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND length(t) > 0 AND json_valid(t) THEN json_type(t) = 'OBJECT' ELSE FALSE END AS is_obj
+  FROM m
+),
+f AS (
+  SELECT "partition", "offset", t AS text, is_obj, """
+    + ", ".join(
+        f"CASE WHEN is_obj THEN {_json_text_sql(c) if c in PLANT_FLAGS else _json_number_sql(c)} END AS {c}"
+        for c in PLANT_COLUMNS
+    )
+    + """
+  FROM o
+)
+SELECT *, CASE WHEN text IS NULL OR length(text) = 0 THEN 'empty'
+               WHEN NOT is_obj THEN 'corrupt'
+               WHEN """
+    + " OR ".join(f"{c} IS NULL" for c in PLANT_ANALOGS)
+    + """ THEN 'missing_reading'
+               ELSE 'valid' END AS outcome
+FROM f
+"""
+)
+
+# Independent SQL (DuckDB dialect): message counts per parse outcome, zero counts included.
+MESSAGE_PARSE_AUDIT_SQL = f"""
+SELECT o.outcome, count(p.outcome) AS messages
+FROM (VALUES ('valid'), ('empty'), ('corrupt'), ('missing_reading')) AS o(outcome)
+LEFT JOIN ({PARSED_MESSAGES_SQL}) AS p ON p.outcome = o.outcome
+GROUP BY o.outcome
+"""
+
+# Independent SQL (DuckDB dialect): unscorable messages with their reason and text.
+QUARANTINE_SQL = f"""SELECT "partition", "offset", outcome AS reason, text FROM ({PARSED_MESSAGES_SQL}) WHERE outcome <> 'valid'"""
+
+# Independent SQL (DuckDB dialect): the 17 parsed fields of every message.
+FLATTEN_RECORD_SQL = f"""SELECT "partition", "offset", {", ".join(PLANT_COLUMNS)} FROM ({PARSED_MESSAGES_SQL})"""
+
+# Independent SQL (DuckDB dialect): message payloads as text.
+DECODE_PAYLOAD_SQL = """SELECT "partition", "offset", decode(value) AS text FROM plant_messages"""
