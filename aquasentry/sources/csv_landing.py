@@ -193,3 +193,57 @@ SELECT file_name,
        count(CASE WHEN line_no <> 1 AND length(trim(line, chr(32) || chr(9) || chr(10) || chr(13))) > 0 THEN 1 END) AS data_lines
 FROM csv_lines WHERE starts_with(file_name, '{PROCESS16_PREFIX}') GROUP BY file_name
 """
+
+
+_WS_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_DECIMAL_SQL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _cell_sql(i: int) -> str:
+    return f"trim(cells[{i}], {_WS_SQL})"
+
+
+def _number_sql(i: int) -> str:
+    c = _cell_sql(i)
+    return f"CASE WHEN regexp_full_match({c}, '{_DECIMAL_SQL}') THEN CAST({c} AS DOUBLE) WHEN {c} = 'NaN' THEN 'NaN'::DOUBLE END"
+
+
+def _flag_sql(i: int) -> str:
+    c = _cell_sql(i)
+    return f"CASE WHEN length({c}) > 0 THEN {c} END"
+
+
+def _lines_sql(prefix: str) -> str:
+    return (
+        f"SELECT file_name, line_no, line, string_split(rtrim(line, chr(13)), ',') AS cells FROM csv_lines "
+        f"WHERE starts_with(file_name, '{prefix}') AND length(trim(line, {_WS_SQL})) > 0"
+    )
+
+
+_PLANT_CELLS_SQL = ", ".join(
+    f"{_flag_sql(i) if name in PLANT_FLAGS else _number_sql(i)} AS {name}" for i, name in enumerate(PLANT_COLUMNS, start=1)
+)
+
+# Independent SQL (DuckDB dialect): landed plant lines typed by position.
+PLANT_SCAN_SQL = f"SELECT file_name, line_no, {_PLANT_CELLS_SQL} FROM ({_lines_sql(PLANT_PREFIX)})"
+
+# Independent SQL (DuckDB dialect): well-formed landed plant lines typed by position.
+PLANT_INGEST_SQL = (
+    f"SELECT file_name, line_no, {_PLANT_CELLS_SQL} FROM ({_lines_sql(PLANT_PREFIX)}) "
+    f"WHERE regexp_full_match(line, '{PLANT_LINE_PATTERN[1:-1]}')"
+)
+
+_LABEL_CELL_SQL = "cells[17]"
+_PROCESS16_CELLS_SQL = ", ".join(f"{_number_sql(i)} AS {name}" for i, name in enumerate(PROCESS16_READINGS, start=1)) + (
+    f", CASE WHEN length(regexp_replace({_LABEL_CELL_SQL}, '^\"(.*)\"$', '\\1')) > 0 "
+    f"THEN regexp_replace({_LABEL_CELL_SQL}, '^\"(.*)\"$', '\\1') END AS label"
+)
+
+# Independent SQL (DuckDB dialect): landed process16 lines typed by position, header line skipped.
+PROCESS16_SCAN_SQL = f"SELECT file_name, line_no, {_PROCESS16_CELLS_SQL} FROM ({_lines_sql(PROCESS16_PREFIX)}) WHERE line_no > 1"
+
+# Independent SQL (DuckDB dialect): typed lines of the process16 files whose header matches.
+PROCESS16_INGEST_SQL = (
+    f"SELECT s.* FROM ({PROCESS16_SCAN_SQL}) AS s JOIN ({PROCESS16_HEADERS_SQL}) AS h "
+    f"ON s.file_name = h.file_name WHERE h.matches"
+)
