@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import complete, exact_flag, keyed_bucket, lenient_flag
-from aquasentry.profiles import FLAG_SUFFIX, PLANT_FEATURES, PLANT_FLAGS, WADI_READINGS, Profile
+from aquasentry.profiles import FLAG_SUFFIX, PLANT_FEATURES, PLANT_FLAGS, SWAT_READINGS, WADI_READINGS, Profile
 
 LENIENT, EXACT = "lenient", "exact"
 
@@ -149,3 +149,11 @@ def index_strings(df: DataFrame, cols: Sequence = PLANT_FLAGS, handle_invalid: s
     ).fit(df)
     ranked = indexer.transform(df)
     return ranked.select(*[F.col(tmp[c]).alias(c) if c in tmp else F.col(c) for c in df.columns]), indexer
+
+# Independent SQL (DuckDB dialect): SWaT rows whose 51 readings are all present and not NaN.
+DROP_INCOMPLETE_SQL = (
+    "SELECT row_id, CAST(sampled_at AS TIMESTAMP) AS sampled_at, "
+    + ", ".join(SWAT_READINGS)
+    + ", label FROM swat_readings WHERE "
+    + " AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ('nan', '-nan')" for c in SWAT_READINGS)
+)

@@ -118,7 +118,7 @@ def monitored_batches(records: DataFrame) -> DataFrame:
 
 # Independent SQL (DuckDB dialect): progress events of ``query_progress`` as records.
 PROGRESS_TABLE_SQL = """
-SELECT query_id, run_id, event_ts,
+SELECT query_id, run_id, CAST(event_ts AS TIMESTAMP) AS event_ts,
        CAST(json_extract(progress, '$.batchId') AS BIGINT) AS batch_id,
        CAST(json_extract(progress, '$.numInputRows') AS BIGINT) AS num_input_rows,
        coalesce(CAST(json_extract(progress, '$.durationMs.triggerExecution') AS BIGINT), -1) AS trigger_ms
