@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aquasentry.functions.columns import exact_flag, lenient_flag
 from aquasentry.operators.sequence import MAX, value_before
 from aquasentry.profiles import PLANT_FLAGS
-from aquasentry.sources.messages import OUTCOMES, parsed_messages
+from aquasentry.sources.messages import OUTCOMES, PARSED_MESSAGES_SQL, parsed_messages
 
 
 def _long(df: DataFrame, cols: Sequence, name: str = "column_name", value: str = "value") -> DataFrame:
@@ -159,3 +159,33 @@ def late_messages(messages: DataFrame, block: int = 100_000) -> DataFrame:
     late = with_max.where(F.col("timestamp") < F.col("latest_before"))
     delay = (F.unix_micros(F.col("latest_before")) - F.unix_micros(F.col("timestamp"))) / F.lit(1000.0)
     return late.select("topic", "partition", "offset", "timestamp", "latest_before", delay.alias("delay_ms"))
+
+
+# Independent SQL (DuckDB dialect): messages and unscorable messages per partition and producer hour.
+INVALID_SHARE_SQL = f"""
+SELECT m."partition", date_trunc('hour', CAST(m."timestamp" AS TIMESTAMP)) AS hour, count(*) AS messages,
+       count(CASE WHEN p.outcome <> 'valid' THEN 1 END) AS invalid,
+       count(CASE WHEN p.outcome <> 'valid' THEN 1 END) / count(*) AS invalid_share
+FROM plant_messages m JOIN ({PARSED_MESSAGES_SQL}) p ON p."partition" = m."partition" AND p."offset" = m."offset"
+GROUP BY 1, 2
+"""
+
+# Independent SQL (DuckDB dialect): payloads delivered more than once.
+DUPLICATE_PAYLOADS_SQL = """
+SELECT topic, sha256(value) AS payload_sha256, octet_length(value) AS bytes, count(*) AS copies,
+       count(DISTINCT "partition") AS partitions,
+       min(CAST("timestamp" AS TIMESTAMP)) AS first_seen, max(CAST("timestamp" AS TIMESTAMP)) AS last_seen
+FROM plant_messages WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) > 1
+"""
+
+# Independent SQL (DuckDB dialect): messages produced before the latest earlier message of their partition.
+LATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", ts AS "timestamp", latest_before,
+       (epoch_us(latest_before) - epoch_us(ts)) / 1000.0 AS delay_ms
+FROM (
+  SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS ts,
+         max(CAST("timestamp" AS TIMESTAMP)) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM plant_messages
+) WHERE ts < latest_before
+"""

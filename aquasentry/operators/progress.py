@@ -153,3 +153,9 @@ SELECT query_id, run_id,
        min(CASE WHEN k THEN trigger_ms END) AS min_ms, max(CASE WHEN k THEN trigger_ms END) AS max_ms
 FROM (SELECT *, num_input_rows > 0 AND trigger_ms <> -1 AS k FROM ({PROGRESS_DEDUP_SQL})) GROUP BY query_id, run_id
 """
+
+# Independent SQL (DuckDB dialect): de-duplicated progress records as latency log lines.
+PROGRESS_LOG_LINES_SQL = f"""
+SELECT query_id, run_id, batch_id, 'Batch ID: ' || batch_id || ', Trigger Execution: ' || trigger_ms || ' ms' AS line
+FROM ({PROGRESS_DEDUP_SQL})
+"""
