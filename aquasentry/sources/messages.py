@@ -200,3 +200,16 @@ FLATTEN_RECORD_SQL = f"""SELECT "partition", "offset", {", ".join(PLANT_COLUMNS)
 
 # Independent SQL (DuckDB dialect): message payloads as text.
 DECODE_PAYLOAD_SQL = """SELECT "partition", "offset", decode(value) AS text FROM plant_messages"""
+
+_DOUBLE_FIELDS = [c for c in PLANT_COLUMNS if c not in PLANT_FLAGS]
+
+# Independent SQL (DuckDB dialect): the 17 parsed fields of every message and its corrupt flag
+# (not one JSON object, or a reading of the wrong JSON type).
+PARSE_JSON_SQL = f"""
+SELECT "partition", "offset", {", ".join(PLANT_COLUMNS)},
+       CASE WHEN text IS NULL OR length(text) = 0 THEN FALSE
+            WHEN NOT is_obj THEN TRUE
+            ELSE ({" OR ".join(f"coalesce(json_type(CASE WHEN is_obj THEN text ELSE '{{}}' END, '$.\"{c}\"') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT', 'NULL'), FALSE)" for c in _DOUBLE_FIELDS)})
+       END AS corrupt
+FROM ({PARSED_MESSAGES_SQL})
+"""
