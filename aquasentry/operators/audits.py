@@ -189,3 +189,42 @@ FROM (
   FROM plant_messages
 ) WHERE ts < latest_before
 """
+
+
+def sensor_profile(df: DataFrame, readings: list, label: Column, time_col: str = "sampled_at") -> DataFrame:
+    """Per day and reading, on normal rows: rows, missing readings, mean and standard deviation.
+
+    A sensor that drifts, sticks or dies shows up here before the detector's
+    quality moves.  All readings are aggregated in one pass grouped by day
+    (a few aggregates per reading), and only the small per-day result is
+    turned into one row per reading.
+    """
+    normal = df.where(label == F.lit(0.0)).withColumn("_day", F.to_date(F.col(time_col)))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(readings):
+        x = F.when(~F.isnan(F.col(c)), F.col(c))
+        aggs += [
+            F.count(x).alias(f"_n{i}"),
+            F.avg(x).alias(f"_m{i}"),
+            F.stddev_samp(x).alias(f"_s{i}"),
+        ]
+    per_day = normal.groupBy("_day").agg(*aggs)
+    stacked = ", ".join(f"'{c}', _n{i}, _m{i}, _s{i}" for i, c in enumerate(readings))
+    long = per_day.selectExpr("_day AS day", "_rows AS rows", f"stack({len(readings)}, {stacked}) AS (reading, present, mean, stddev)")
+    return long.select("day", "reading", "rows", (F.col("rows") - F.col("present")).alias("missing"), "mean", "stddev")
+
+
+def sensor_profile_sql(table: str, readings: list, label: str) -> str:
+    """Independent SQL (DuckDB dialect) of ``sensor_profile`` over ``table``."""
+    return f"""
+WITH n AS (
+  SELECT CAST(CAST(sampled_at AS TIMESTAMP) AS DATE) AS day, {", ".join(readings)}
+  FROM {table} WHERE CAST({label} AS DOUBLE) = 0.0
+),
+u AS (SELECT * FROM n UNPIVOT INCLUDE NULLS (v FOR reading IN ({", ".join(readings)})))
+SELECT day, reading, count(*) AS rows,
+       count(*) - count(CASE WHEN CAST(v AS VARCHAR) NOT IN ('nan', '-nan') THEN v END) AS missing,
+       avg(CASE WHEN CAST(v AS VARCHAR) NOT IN ('nan', '-nan') THEN v END) AS mean,
+       stddev_samp(CASE WHEN CAST(v AS VARCHAR) NOT IN ('nan', '-nan') THEN v END) AS stddev
+FROM u GROUP BY day, reading
+"""

@@ -170,6 +170,16 @@ def run_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(read_table(spark, data_dir, "swat_readings"), SWAT_READINGS)
 
 
+def run_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily health of every SWaT reading on normal rows: missing readings, mean and spread."""
+    df = read_table(spark, data_dir, "swat_readings")
+    return audits.sensor_profile(df, SWAT_READINGS, F.col("label").cast("double"))
+
+
+# Independent SQL (DuckDB dialect) of the SWaT sensor profile.
+SENSOR_PROFILE_SQL = audits.sensor_profile_sql("swat_readings", SWAT_READINGS, "label")
+
+
 def run_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per raw label value in each readings table."""
     return audits.class_balance(
