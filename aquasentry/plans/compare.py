@@ -100,7 +100,7 @@ def cross_validate(pipe, grid: list, data: DataFrame, fold_col: str, folds: int,
         return evaluator.evaluate(model.transform(valid))
 
     tasks = [(fold, point) for fold in range(folds) for point in range(len(grid))]
-    workers = 2 * fit_parallelism(data, None) if parallelism is None else max(1, parallelism)
+    workers = (8 if fit_parallelism(data, None) > 1 else 1) if parallelism is None else max(1, parallelism)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         scores = list(pool.map(inheritable_thread_target(data.sparkSession)(run_one), tasks))
     totals = [0.0] * len(grid)
