@@ -308,3 +308,23 @@ def run_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_keyed(labelled_complete(_readings(spark, data_dir)), "row_id", 0.8)
     model = fit_plant(rows.where("part = 'train'"))
     return threshold_sweep(model, rows.where("part = 'test'"))
+
+
+def verdict_rates(model, messages: DataFrame) -> DataFrame:
+    """Verdicts per producer hour and topic: the table behind an attack dashboard.
+
+    The routing is the same as for the live stream; the counts are one
+    partial aggregate keyed by (hour, topic).
+    """
+    parsed = parsed_messages(messages, keep=("partition", "offset", "timestamp"))
+    scored = models.score(model, parsed)
+    routed = route(scored, F.col("outcome") == F.lit(VALID), keep=("timestamp",))
+    return routed.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour"), "topic").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+def run_verdict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the detector and count the retained messages' verdicts per producer hour and topic."""
+    model, _ = trained_detector(spark, data_dir, run_dir(spark, "verdict_rates"))
+    return verdict_rates(model, read_table(spark, data_dir, MESSAGES))

@@ -131,3 +131,11 @@ def test_threshold_sweep_is_monotone(spark, sf001):
     for a, b in zip(rows, rows[1:]):
         assert a.found >= b.found and a.false_alarms >= b.false_alarms
     assert all(0.0 <= r.attack_recall <= 1.0 for r in rows)
+
+
+def test_verdict_rates_add_up_to_backfill(spark, sf001):
+    rates = detector.run_verdict_rates(spark, sf001)
+    backfill = detector.run_backfill_verdicts(spark, sf001)
+    got = {r.topic: r.n for r in rates.groupBy("topic").agg(F.sum("messages").alias("n")).collect()}
+    want = {r.topic: r["count"] for r in backfill.groupBy("topic").count().collect()}
+    assert got == want
