@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LAST, MAX = "last", "max"
+LAST, MAX, SUM = "last", "max", "sum"
 
 
 def value_before(
@@ -29,7 +29,8 @@ def value_before(
     out: str = "before",
 ) -> DataFrame:
     """Add ``out``: over the rows of the same group that come earlier in ``order``,
-    the last non-null ``value`` (``how="last"``) or the largest one (``how="max"``).
+    the last non-null ``value`` (``how="last"``), the largest one (``how="max"``)
+    or the sum (``how="sum"``, 0 when there is none).
 
     ``order`` must be an integral column (a line number or an offset); ties
     in ``order`` are not allowed within a group.
@@ -41,6 +42,8 @@ def value_before(
         summary = F.max_by(v, F.when(v.isNotNull(), F.col(order)))
     elif how == MAX:
         summary = F.max(v)
+    elif how == SUM:
+        summary = F.sum(v)
     else:
         raise ValueError(f"unknown look-back {how!r}")
     per_block = blocked.groupBy(*group, "_block").agg(summary.alias("_summary"))
@@ -48,15 +51,20 @@ def value_before(
     carry_value: Column
     if how == LAST:
         carry_value = F.last("_summary", ignorenulls=True).over(earlier_blocks)
-    else:
+    elif how == MAX:
         carry_value = F.max("_summary").over(earlier_blocks)
+    else:
+        carry_value = F.sum("_summary").over(earlier_blocks)
     carry = per_block.select(*group, "_block", carry_value.alias("_carry"))
     joined = blocked.join(carry, [*group, "_block"], "left")
     earlier_rows = Window.partitionBy(*group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     if how == LAST:
         within = F.last(v, ignorenulls=True).over(earlier_rows)
         result = F.coalesce(within, F.col("_carry"))
-    else:
+    elif how == MAX:
         within = F.max(v).over(earlier_rows)
         result = F.greatest(within, F.col("_carry"))
+    else:
+        within = F.sum(v).over(earlier_rows)
+        result = F.coalesce(within, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     return joined.withColumn(out, result).drop("_block", "_carry")

@@ -1,7 +1,7 @@
 import random
 
 from aquasentry.operators.audits import late_messages
-from aquasentry.operators.sequence import LAST, MAX, value_before
+from aquasentry.operators.sequence import LAST, MAX, SUM, value_before
 
 
 def _brute(rows, how):
@@ -12,8 +12,10 @@ def _brute(rows, how):
         vals = [x for x in prev if x is not None]
         if how == LAST:
             out[(g, o)] = vals[-1] if vals else None
-        else:
+        elif how == MAX:
             out[(g, o)] = max(vals) if vals else None
+        else:
+            out[(g, o)] = sum(vals)
         seen.setdefault(g, []).append(v)
     return out
 
@@ -25,7 +27,7 @@ def test_blocked_look_back_equals_brute_force(spark):
         for o in rnd.sample(range(10_000), n):
             rows.append((g, o, None if rnd.random() < 0.2 else rnd.randint(-50, 50)))
     df = spark.createDataFrame(rows, "g string, o bigint, v bigint")
-    for how in (LAST, MAX):
+    for how in (LAST, MAX, SUM):
         want = _brute(rows, how)
         for block in (13, 1000, 10**9):
             got = {(r.g, r.o): r.before for r in value_before(df, ["g"], "o", "v", how, block).collect()}
