@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from aquasentry.functions.columns import complete
 from aquasentry.operators import metrics, models
 from aquasentry.operators.prepare import split_keyed
-from aquasentry.operators.verdicts import route, to_documents
-from aquasentry.profiles import PLANT_ANALOGS, PLANT_ANALOGS_HEAD, PLANT_FEATURES, PLANT_FLAGS, PLANT_LABEL
+from aquasentry.operators.sequence import LAST, value_before
+from aquasentry.operators.verdicts import ANOMALY_TOPIC, route, to_documents
+from aquasentry.profiles import PLANT_ANALOGS, PLANT_ANALOGS_HEAD, PLANT_FEATURES, PLANT_FLAGS, PLANT_ID, PLANT_LABEL
 from aquasentry.session import run_dir
 from aquasentry.sources.messages import VALID, parsed_messages
 from aquasentry.sources.sinks import read_index, write_index, write_messages
@@ -328,3 +329,43 @@ def run_verdict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the detector and count the retained messages' verdicts per producer hour and topic."""
     model, _ = trained_detector(spark, data_dir, run_dir(spark, "verdict_rates"))
     return verdict_rates(model, read_table(spark, data_dir, MESSAGES))
+
+
+EPISODE_GAP_MINUTES = 10
+_HOUR_MICROS = 3_600_000_000
+
+
+def scenario_episodes(model, messages: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
+    """Contiguous attack episodes per scenario: anomaly verdicts of one scenario whose producer
+    times are at most ``gap_minutes`` apart, with first and last time and message count.
+
+    Alerting once per episode instead of once per message.  An episode is
+    keyed by the time of its first message; both look-backs (previous
+    anomaly, latest episode start) are blocked by hour so a hot scenario is
+    spread over many tasks.  Anomalies without a scenario id are not
+    attributed to any episode.
+    """
+    parsed = parsed_messages(messages, keep=("partition", "offset", "timestamp"))
+    scored = models.score(model, parsed)
+    routed = route(scored, F.col("outcome") == F.lit(VALID), keep=("timestamp", PLANT_ID))
+    anomalies = routed.where((F.col("topic") == F.lit(ANOMALY_TOPIC)) & F.col(PLANT_ID).isNotNull()).select(
+        PLANT_ID, "timestamp", F.unix_micros(F.col("timestamp")).alias("_t")
+    )
+    gap = gap_minutes * 60_000_000
+    prev = value_before(anomalies, [PLANT_ID], "_t", "_t", LAST, _HOUR_MICROS, out="_prev")
+    starts = prev.withColumn(
+        "_start_t", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)), F.col("_t"))
+    )
+    keyed = value_before(starts, [PLANT_ID], "_t", "_start_t", LAST, _HOUR_MICROS, out="_open")
+    episodes = keyed.withColumn("_episode", F.coalesce(F.col("_start_t"), F.col("_open")))
+    return episodes.groupBy(PLANT_ID, "_episode").agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("messages"),
+    ).drop("_episode")
+
+
+def run_scenario_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the detector and group the retained messages' anomaly verdicts into episodes per scenario."""
+    model, _ = trained_detector(spark, data_dir, run_dir(spark, "scenario_episodes"))
+    return scenario_episodes(model, read_table(spark, data_dir, MESSAGES))

@@ -139,3 +139,33 @@ def test_verdict_rates_add_up_to_backfill(spark, sf001):
     got = {r.topic: r.n for r in rates.groupBy("topic").agg(F.sum("messages").alias("n")).collect()}
     want = {r.topic: r["count"] for r in backfill.groupBy("topic").count().collect()}
     assert got == want
+
+
+def test_scenario_episodes_equal_python(spark, sf001):
+    from aquasentry.plans.detector import EPISODE_GAP_MINUTES, scenario_episodes, trained_detector
+    from aquasentry.session import run_dir
+    from aquasentry.sources.messages import parsed_messages
+    from aquasentry.operators import models
+
+    model, _ = trained_detector(spark, sf001, run_dir(spark, "test_episodes"))
+    msgs = spark.read.parquet(f"{sf001}/plant_messages.parquet")
+    got = sorted((r.Treat_ScenarioID, r.first_seen, r.last_seen, r.messages) for r in scenario_episodes(model, msgs).collect())
+    scored = models.score(model, parsed_messages(msgs, keep=("partition", "offset", "timestamp")))
+    rows = scored.where("outcome = 'valid' AND prediction IS NOT NULL AND prediction <> 0.0 AND Treat_ScenarioID IS NOT NULL")
+    by = {}
+    for r in rows.select("Treat_ScenarioID", "timestamp").collect():
+        by.setdefault(r.Treat_ScenarioID, []).append(r.timestamp)
+    want = []
+    gap = EPISODE_GAP_MINUTES * 60
+    for sid, times in by.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > gap:
+                want.append((sid, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.append((sid, start, prev, n))
+    assert got == sorted(want)
