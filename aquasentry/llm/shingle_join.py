@@ -6,8 +6,8 @@ indexed: the rarest tokens first, by counts over all documents, and some more
 than the least number, which tells real pairs from documents that only share a
 passage.  Buckets of tokens first link their members to one leader, anew in a few rounds; that joins
 groups of near copies without listing their pairs.  What is still apart is
-compared by single tokens where they are rare and by pairs of tokens where many
-groups share them.  Every candidate pair is verified on the whole sets.
+compared by single tokens where they are rare, and by combinations of several
+where many groups share them.  Every candidate pair is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ COUNTER_BITS = 17
 SHARED = 16
 #: Rounds of comparing the sets of each bucket with one leader, and how many bits of their sketches may differ there.
 LEADER_ROUNDS, NEAR_BITS = 2, 16
-#: A token in the prefixes of more separate groups than this is indexed in pairs.
+#: A token in the prefixes of more separate groups than this is indexed in combinations.
 RARE_GROUPS = 16
 
 
@@ -113,6 +113,36 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(a, "a").join(b, "b").where(both * 100 >= every * percent).select("a", "b")
 
 
+def combinations(sets: DataFrame, percent: int) -> DataFrame:
+    """Index whole sets (``key``, ``n``, ``component``, ``codes``) by combinations of a few tokens each.
+
+    Tokens are dealt to parts by hash, one part more than alike sets of that
+    size can differ in tokens, so two alike sets have a part in common to the
+    last token.  Sizes fall into steps as wide as alike sets can differ; a set
+    is indexed for its own step and the next, which it shares with any near it.
+    """
+    step = 100 / percent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, tokens, parts = [], [], []
+            for i, codes in enumerate(batch.column("codes")):
+                codes = codes.values.to_numpy().view(np.uint64)
+                own = int(np.floor(np.log(len(codes)) / np.log(step) + 1e-9))
+                for size in (own, own + 1):
+                    count = int(2 * step ** (size + 1) * (100 - percent) / (100 + percent)) + 2
+                    sums = np.zeros(count, dtype=np.uint64)
+                    np.add.at(sums, (mix(codes ^ np.uint64(3)) % np.uint64(count)).astype(np.int64), mix(codes ^ np.uint64(4)))
+                    at.append(np.full(count, i))
+                    tokens.append(mix(sums + np.uint64(size)))
+                    parts.append(np.arange(1, count + 1))
+            rows = pa.array(np.concatenate(at))
+            columns = [batch.column(c).take(rows) for c in ("key", "n", "component")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(parts).astype(np.int32))], ["key", "n", "component", "token", "part"])
+
+    return sets.select("key", "n", "component", "codes").mapInArrow(run, "key long, n int, component long, token long, part int")
+
+
 def _placed(hits: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Add each set's ``component`` so far; its own key where nothing links it."""
     if groups is None:
@@ -188,19 +218,18 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     placed = _placed(hits, groups)
     spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.approx_count_distinct("component").alias("groups")).where("low < high")
     placed = written(placed.join(spread.select("token", "groups"), "token"), "shingle_join")
-    rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).cast("long").alias("other"))
-    frequent = placed.where(F.col("groups") > RARE_GROUPS).select("key", "n", "component", "token")
-    second = frequent.select("key", F.col("token").alias("other"))
-    combined = frequent.join(second, "key").where(F.col("token") < F.col("other")).select("key", "n", "component", "token", "other")
+    rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"))
+    crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").count().where("count > 1").drop("count")
+    combined = combinations(crowded.join(sets.select("key", "codes"), "key"), percent)
     index = rare.union(combined)
-    a, b = (index.select("token", "other", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component"))) for side in ("a", "b"))
-    met = a.join(b, ["token", "other"]).where((F.col("component_a") < F.col("component_b")) & _near_in_size(percent))
+    a, b = (index.select("token", "part", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component"))) for side in ("a", "b"))
+    met = a.join(b, ["token", "part"]).where((F.col("component_a") < F.col("component_b")) & _near_in_size(percent))
     least = F.least(_must_share(F.col("n_a"), percent), _must_share(F.col("n_b"), percent))
     apart = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
-        F.count(F.when(F.col("other") == 0, 1)).alias("single"), F.count(F.when(F.col("other") != 0, 1)).alias("double"), F.min("n_a").alias("n_a"), F.min("n_b").alias("n_b")
+        F.count(F.when(F.col("part") == 0, 1)).alias("single"), F.count(F.when(F.col("part") != 0, 1)).alias("combined"), F.min("n_a").alias("n_a"), F.min("n_b").alias("n_b")
     )
     # Alike sets share enough tokens that all but one are rare, or two are frequent.
-    apart = apart.where((F.col("double") > 0) | (F.col("single") >= least - 1))
+    apart = apart.where((F.col("combined") > 0) | (F.col("single") >= least - 1))
     more = written(verified(apart, sets, percent), "shingle_join")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
