@@ -74,9 +74,10 @@ def message_parse_audit(messages: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be scored: ``partition, offset, reason, text``."""
-    return parsed_messages(messages).where(F.col("outcome") != F.lit("valid")).select(
-        "partition", "offset", F.col("outcome").alias("reason"), "text"
-    )
+    parsed = parsed_messages(messages).select("partition", "offset", F.col("outcome").alias("reason"), "text")
+    # A filter on the outcome would be moved below the parse and repeat it; it stays above an explode.
+    invalid = parsed.select("partition", "offset", "text", F.explode(F.array("reason")).alias("reason"))
+    return invalid.where(F.col("reason") != F.lit("valid")).select("partition", "offset", "reason", "text")
 
 
 def _lenient_sql(c: str) -> str:
@@ -131,9 +132,9 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 
     Map-side partial counts keep the shuffle to one row per distinct payload
     and task, so a payload repeated very many times (a stuck producer) does
-    not gather its copies in one place.
+    not gather its copies in one place.  Empty payloads are no copies of each other.
     """
-    groups = messages.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(
+    groups = messages.where(F.length("value") > 0).groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_seen"),
@@ -175,7 +176,7 @@ DUPLICATE_PAYLOADS_SQL = """
 SELECT topic, sha256(value) AS payload_sha256, octet_length(value) AS bytes, count(*) AS copies,
        count(DISTINCT "partition") AS partitions,
        min(CAST("timestamp" AS TIMESTAMP)) AS first_seen, max(CAST("timestamp" AS TIMESTAMP)) AS last_seen
-FROM plant_messages WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) > 1
+FROM plant_messages WHERE octet_length(value) > 0 GROUP BY topic, value HAVING count(*) > 1
 """
 
 # Independent SQL (DuckDB dialect): messages produced before the latest earlier message of their partition.

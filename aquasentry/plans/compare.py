@@ -66,25 +66,16 @@ def train(df: DataFrame, profile, model: str, train_part_only: bool = True, **pa
 
 
 def _test_metrics(unit, test: DataFrame, model: str) -> DataFrame:
-    scored = models.score(unit, test).where(F.col("prediction").isNotNull())
+    # A row that the model cannot score counts as a miss, so that all models are judged on the same rows.
+    scored = models.score(unit, test).withColumn("prediction", F.coalesce("prediction", 1.0 - F.col(LABEL)))
     return metrics.evaluate(scored, LABEL).select(F.lit(model).alias("model"), "metric", "value")
 
 
-# Concurrent fits pay off when each fit is too small to fill the cluster; beyond
-# this estimated input size fits run one after another, so that concurrent fits
-# never hold several model-internal copies of a large training set at once.
-CONCURRENT_FIT_LIMIT_BYTES = 2 * 1024**3
+#: Model fits that run as concurrent Spark jobs, whatever the input's size.
+PARALLEL_FITS = 4
 
 
-def fit_parallelism(df: DataFrame, wanted: int | None, limit_bytes: int = CONCURRENT_FIT_LIMIT_BYTES) -> int:
-    """``wanted`` if given, else 4 for inputs the optimizer estimates below ``limit_bytes`` and 1 above."""
-    if wanted is not None:
-        return max(1, int(wanted))
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return 4 if int(str(size)) < limit_bytes else 1
-
-
-def cross_validate(pipe, grid: list, data: DataFrame, fold_col: str, folds: int, evaluator, parallelism: int | None = None) -> list:
+def cross_validate(pipe, grid: list, data: DataFrame, fold_col: str, folds: int, evaluator, parallelism: int = PARALLEL_FITS) -> list:
     """Mean validation metric of each grid point over ``folds`` folds given by ``fold_col``.
 
     The folds x grid fits are independent, so all of them are submitted as
@@ -100,8 +91,7 @@ def cross_validate(pipe, grid: list, data: DataFrame, fold_col: str, folds: int,
         return evaluator.evaluate(model.transform(valid))
 
     tasks = [(fold, point) for fold in range(folds) for point in range(len(grid))]
-    workers = (8 if fit_parallelism(data, None) > 1 else 1) if parallelism is None else max(1, parallelism)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = list(pool.map(inheritable_thread_target(data.sparkSession)(run_one), tasks))
     totals = [0.0] * len(grid)
     for (fold, point), score in zip(tasks, scores):
@@ -109,7 +99,7 @@ def cross_validate(pipe, grid: list, data: DataFrame, fold_col: str, folds: int,
     return [t / folds for t in totals]
 
 
-def tune_gbt(train: DataFrame, profile: Profile, parallelism: int | None = None, folds: int = FOLDS):
+def tune_gbt(train: DataFrame, profile: Profile, parallelism: int = PARALLEL_FITS, folds: int = FOLDS):
     """5-fold search over the boosted-tree grid ranked by weighted F1, then a refit on all training rows.
 
     Folds come from a keyed hash of ``row_id``, so repeated rows share a fold
@@ -134,14 +124,13 @@ def tune_gbt(train: DataFrame, profile: Profile, parallelism: int | None = None,
 
 
 def compare(
-    df: DataFrame, profile: Profile, model_names: Sequence, root: str, tune: bool = False, parallelism: int | None = None
+    df: DataFrame, profile: Profile, model_names: Sequence, root: str, tune: bool = False, parallelism: int = PARALLEL_FITS
 ) -> DataFrame:
     """Test metrics of each model family: rows ``(model, metric, value)``.
 
     The profile is prepared and split once and persisted for all fits.  The
     fits are independent, so up to ``parallelism`` of them run as concurrent
-    Spark jobs (as ``CrossValidator`` does for its grid; by default chosen
-    from the input's estimated size, see ``fit_parallelism``); each yields
+    Spark jobs (as ``CrossValidator`` does for its grid); each yields
     four metric values, the only thing brought back to the driver.  With ``tune``
     the cross-validated boosted trees are added as ``gbt_cv``.
     """
@@ -159,7 +148,7 @@ def compare(
 
     names = list(model_names) + ([GBT_CV] if tune else [])
     try:
-        with ThreadPoolExecutor(max_workers=fit_parallelism(df, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results = list(pool.map(inheritable_thread_target(df.sparkSession)(run_one), names))
     finally:
         prepared.unpersist()

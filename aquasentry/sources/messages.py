@@ -59,18 +59,14 @@ def decode(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _parse_schema() -> T.StructType:
-    fields = list(plant_schema().fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-    return T.StructType(fields)
-
-
-def _object_probe_schema() -> T.StructType:
-    # Only string fields: a JSON object never mismatches this, so the corrupt
-    # column is set exactly when the text is not a JSON object.
-    return T.StructType([T.StructField("_probe", T.StringType()), T.StructField(CORRUPT_COLUMN, T.StringType())])
-
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+# The text is parsed as the field of an object, so that anything beside one object in it breaks the whole.
+_PARSE_SCHEMA = T.StructType([T.StructField("r", plant_schema()), T.StructField(CORRUPT_COLUMN, T.StringType())])
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
 
 
 def parse_messages(df: DataFrame, text_col: str = "text", keep: tuple = ("partition", "offset")) -> DataFrame:
@@ -81,21 +77,15 @@ def parse_messages(df: DataFrame, text_col: str = "text", keep: tuple = ("partit
     string field gives the text ``true``/``false``.  Adds ``corrupt`` (the text
     is not one JSON object, or a field had the wrong JSON type) and
     ``is_object`` (the text is one JSON object).  A null or empty text gives
-    all fields null, ``corrupt`` false.  The typed parse runs once per message;
-    the second, cheaper probe only runs for the few corrupt ones.
+    all fields null, ``corrupt`` false.  Each text is parsed once.
     """
     text = F.col(text_col)
-    parsed = F.from_json(text, _parse_schema(), _JSON_OPTIONS)
+    parsed = F.from_json(F.when(F.length(text) > 0, F.concat(F.lit('{"r":'), text, F.lit("}"))), _PARSE_SCHEMA, _JSON_OPTIONS)
     staged = df.select(*[F.col(k) for k in keep], text.alias("_text"), parsed.alias("_rec"))
-    corrupt = F.col(f"_rec.{CORRUPT_COLUMN}").isNotNull()
-    probe = F.from_json(F.col("_text"), _object_probe_schema(), _JSON_OPTIONS)
-    is_object = (
-        F.when(F.col("_rec").isNull(), F.lit(False))
-        .when(~corrupt, F.lit(True))
-        .otherwise(probe.getField(CORRUPT_COLUMN).isNull())
-    )
+    corrupt = F.col(f"_rec.{CORRUPT_COLUMN}").isNotNull() | (F.col("_rec").isNotNull() & F.col("_rec.r").isNull())
+    is_object = F.col("_rec.r").isNotNull()
     cols = [F.col(k) for k in keep] + [F.col("_text").alias(text_col)]
-    cols += [F.col(f"_rec.{c}").alias(c) for c in PLANT_COLUMNS]
+    cols += [F.col(f"_rec.r.{c}").alias(c) for c in PLANT_COLUMNS]
     cols += [F.coalesce(corrupt, F.lit(False)).alias("corrupt"), is_object.alias("is_object")]
     return staged.select(*cols)
 

@@ -42,10 +42,3 @@ def test_train_with_overridden_preset(spark, sf001):
     unit = compare.train(df, "swat", "decision_tree", maxDepth=3)
     assert models.classifier_of(unit).getMaxDepth() == 3
     assert models.classifier_of(unit).numFeatures == 51
-
-
-def test_fit_concurrency_follows_input_size(spark, sf001):
-    df = spark.read.parquet(f"{sf001}/swat_readings.parquet")
-    assert compare.fit_parallelism(df, None) == 4
-    assert compare.fit_parallelism(df, None, limit_bytes=1) == 1
-    assert compare.fit_parallelism(df, 2) == 2

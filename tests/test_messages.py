@@ -91,3 +91,18 @@ def test_parsing_equals_python_json(spark, data_root, folder):
         if vals:
             for c in PLANT_COLUMNS:
                 assert getattr(row, c) == vals[c], (key, c)
+
+
+def test_only_one_strict_json_object_is_valid(spark):
+    from aquasentry.profiles import PLANT_ANALOGS
+
+    # Made-up payloads: one sound record, and ways to break it.
+    whole = "{" + ", ".join(f'"{c}": 1.5' for c in PLANT_ANALOGS) + "}"
+    first = f'"{PLANT_ANALOGS[0]}": 1.5'
+    cases = {
+        whole: "valid", whole.replace(first, first[:-3] + "NaN"): "corrupt", whole.replace(first, first[:-3] + '"NaN"'): "missing_reading",
+        whole.replace('"', "'"): "corrupt", whole + " tail": "corrupt", whole + whole: "corrupt", f"[{whole}]": "corrupt", whole[:-1]: "corrupt", "": "empty",
+    }
+    rows = spark.createDataFrame([(i, i, bytearray(t.encode())) for i, t in enumerate(cases)], "partition int, offset long, value binary")
+    found = [r.outcome for r in parsed_messages(rows).orderBy("offset").collect()]
+    assert found == list(cases.values())
