@@ -62,7 +62,8 @@ def gram_presence(texts: pa.Array) -> np.ndarray:
 
 def _unit_rows(found: np.ndarray) -> np.ndarray:
     rows = found.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
 def fit_weights(found: np.ndarray, languages: list[str]) -> LanguageModel:
