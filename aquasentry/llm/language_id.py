@@ -66,17 +66,25 @@ def _unit_rows(found: np.ndarray) -> np.ndarray:
     return rows
 
 
-def fit_weights(found: np.ndarray, languages: list[str]) -> LanguageModel:
-    """Ridge regression of each language against the rest over the kernel with the landmark texts."""
+def fit_weights(packed: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Ridge regression of each language against the rest over the kernel with the landmark texts.
+
+    ``packed`` has a row of n-gram indicators, as bits, for each text.  They
+    are unpacked a few rows at a time; only the landmarks stay unpacked.
+    """
     names = sorted(set(languages))
     labels = np.array(languages)
-    rows = _unit_rows(found)
-    landmarks = rows[np.concatenate([np.flatnonzero(labels == x)[:LANDMARKS_PER_LANGUAGE] for x in names])]
-    inner, kernel = (landmarks @ landmarks.T).astype(np.float64), (rows @ landmarks.T).astype(np.float64)
+
+    def rows(at: np.ndarray | slice) -> np.ndarray:
+        return _unit_rows(np.unpackbits(packed[at], axis=1))
+
+    landmarks = rows(np.concatenate([np.flatnonzero(labels == x)[:LANDMARKS_PER_LANGUAGE] for x in names]))
+    inner = (landmarks @ landmarks.T).astype(np.float64)
+    kernel = np.concatenate([rows(slice(i, i + 64)) @ landmarks.T for i in range(0, len(packed), 64)]).astype(np.float64)
     signs = np.where(labels[:, None] == np.array(names), 1.0, -1.0)
     balance = 1 / np.array([(labels == x).sum() for x in labels])[:, None]
     normal = kernel.T @ (kernel * balance) + RIDGE * inner + 1e-6 * np.eye(len(inner))
-    return LanguageModel(names, (landmarks.T @ np.linalg.solve(normal, kernel.T @ (signs * balance))).astype(np.float32))
+    return LanguageModel(names, landmarks.T @ np.linalg.solve(normal, kernel.T @ (signs * balance)).astype(np.float32))
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -99,7 +107,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     rows.sort(key=lambda r: (r.lang, bytes(r.grams)))
     if not rows:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
-    return fit_weights(np.unpackbits(np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), -1), axis=1), [r.lang for r in rows])
+    return fit_weights(np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), -1), [r.lang for r in rows])
 
 
 def has_letter(text: Column) -> Column:
