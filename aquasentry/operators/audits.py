@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aquasentry.functions.columns import exact_flag, lenient_flag
 from aquasentry.operators.sequence import MAX, value_before
 from aquasentry.profiles import PLANT_FLAGS
+from aquasentry.session import run_dir
 from aquasentry.sources.messages import OUTCOMES, PARSED_MESSAGES_SQL, parsed_messages
 
 
@@ -49,8 +50,9 @@ def flag_encoding_audit(df: DataFrame, flags: Sequence = PLANT_FLAGS) -> DataFra
 def flag_ranks(df: DataFrame, flags: Sequence = PLANT_FLAGS) -> DataFrame:
     """Per flag column, distinct non-null values ranked by row count (commonest 0.0, ties by value).
 
-    The ranking window runs over the aggregated (column, value) counts, one
-    row per distinct spelling, never over the raw rows.
+    Spellings can be many, so a column is not ranked in one task: the counts
+    are sorted across tasks and written as blocks, each block is ranked by
+    itself, and the sizes of the blocks before it are added.
     """
     counts = (
         _long(df.select(*flags), flags)
@@ -58,8 +60,16 @@ def flag_ranks(df: DataFrame, flags: Sequence = PLANT_FLAGS) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.withColumn("rank", (F.row_number().over(w) - 1).cast("double"))
+    path = f"{run_dir(df.sparkSession, 'flag_ranks')}/counts"
+    order = F.col("rows").desc(), F.col("value").asc()
+    counts.repartitionByRange("column_name", *order).withColumn("_block", F.spark_partition_id()).write.parquet(path)
+    blocks = df.sparkSession.read.parquet(path)
+    before = Window.partitionBy("column_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocks.groupBy("column_name", "_block").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("column_name", "_block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("column_name", "_block").orderBy(*order))
+    ranked = blocks.withColumn("_inside", inside).join(offsets, ["column_name", "_block"])
+    return ranked.select("column_name", "value", "rows", (F.col("_before") + F.col("_inside") - 1).cast("double").alias("rank"))
 
 
 def message_parse_audit(messages: DataFrame) -> DataFrame:
@@ -130,20 +140,20 @@ def invalid_share(messages: DataFrame) -> DataFrame:
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once on a topic: copies, partitions they arrived on, first and last arrival.
 
-    Map-side partial counts keep the shuffle to one row per distinct payload
-    and task, so a payload repeated very many times (a stuck producer) does
-    not gather its copies in one place.  Empty payloads are no copies of each other.
+    Payloads are compared by their SHA-256, so no payload is shuffled.
+    Map-side partial counts send one row per distinct payload and task: a
+    payload repeated very many times (a stuck producer) does not gather its
+    copies in one place.  Empty payloads are no copies of each other.
     """
-    groups = messages.where(F.length("value") > 0).groupBy("topic", "value").agg(
+    payload = F.sha2("value", 256).alias("payload_sha256"), F.length("value").alias("bytes")
+    hashed = messages.where(F.length("value") > 0).select("topic", "partition", "timestamp", *payload)
+    groups = hashed.groupBy("topic", "payload_sha256", "bytes").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
-    return groups.where(F.col("copies") > 1).select(
-        "topic", F.sha2(F.col("value"), 256).alias("payload_sha256"), F.length("value").alias("bytes"),
-        "copies", "partitions", "first_seen", "last_seen",
-    )
+    return groups.where(F.col("copies") > 1)
 
 
 def late_messages(messages: DataFrame, block: int = 100_000) -> DataFrame:

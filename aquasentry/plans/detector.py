@@ -9,23 +9,24 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import complete
 from aquasentry.operators import metrics, models
 from aquasentry.operators.prepare import split_keyed
-from aquasentry.operators.sequence import LAST, value_before
-from aquasentry.operators.verdicts import ANOMALY_TOPIC, route, to_documents
+from aquasentry.operators.verdicts import ANOMALY_TOPIC, to_documents
 from aquasentry.profiles import PLANT_ANALOGS, PLANT_ANALOGS_HEAD, PLANT_FEATURES, PLANT_FLAGS, PLANT_ID, PLANT_LABEL
 from aquasentry.session import run_dir
-from aquasentry.sources.messages import VALID, parsed_messages
 from aquasentry.sources.sinks import read_index, write_index, write_messages
 from aquasentry.sources.tables import read_table
+from aquasentry.streaming.detect import verdicts
 
 DETECTOR = "logreg_multinomial"
 READINGS = "plant_readings"
 MESSAGES = "plant_messages"
+#: Attack probability that alerts, well below an even chance: a missed attack costs more than a false alarm.
+ALERT_THRESHOLD = 0.1
 
 
 def labelled_complete(df: DataFrame) -> DataFrame:
@@ -128,22 +129,9 @@ def score_and_index(model, readings: DataFrame, index: str, fmt: str, root: str
     write_index(docs, index, fmt, root, **options)
 
 
-def message_verdicts(model, messages: DataFrame) -> DataFrame:
-    """Routed verdicts for raw messages (batch or stream): ``partition, offset, topic, value``.
-
-    Messages that are empty, not one JSON object or miss an analog reading go
-    to the ``invalid`` topic; the rest are scored by the unit and routed to
-    the normal or anomaly topic.  The plan is narrow: decode, parse, score and
-    format run in one stage per partition with no shuffle.
-    """
-    parsed = parsed_messages(messages)
-    scored = models.score(model, parsed)
-    return route(scored, F.col("outcome") == F.lit(VALID))
-
-
-def backfill_verdicts(model, messages: DataFrame, path: str, fmt: str = "parquet") -> None:
+def backfill_verdicts(model, messages: DataFrame, path: str, fmt: str = "parquet", threshold: float | None = None) -> None:
     """Score the whole retained message history as a batch and write verdicts partitioned by topic."""
-    write_messages(message_verdicts(model, messages), fmt, path)
+    write_messages(verdicts(model, messages, threshold), fmt, path)
 
 
 # ---------------------------------------------------------------------------
@@ -179,7 +167,7 @@ def run_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_scores(model, _readings(spark, data_dir))
 
 
-def run_score_with_alert_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+def run_score_with_alert_threshold(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Attack probability and the alert at threshold ``threshold`` for every complete reading."""
     model, _ = trained_detector(spark, data_dir, run_dir(spark, "alert_threshold"))
     return alert_scores(model, _readings(spark, data_dir), threshold)
@@ -194,14 +182,19 @@ def run_score_and_index(spark: SparkSession, data_dir: str, index: str = "waterp
     return read_index(spark, index, "parquet", f"{work}/index")
 
 
-def run_backfill_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_backfill_verdicts(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
     """Score the retained message history as a batch and write verdicts by topic, as the live stream would have sent them."""
     work = run_dir(spark, "backfill_verdicts")
     model, _ = trained_detector(spark, data_dir, work)
-    backfill_verdicts(model, read_table(spark, data_dir, MESSAGES), f"{work}/verdicts")
+    backfill_verdicts(model, read_table(spark, data_dir, MESSAGES), f"{work}/verdicts", threshold=threshold)
     return spark.read.parquet(f"{work}/verdicts").select("partition", "offset", "topic", "value")
 
 
+def run_backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfilled verdicts that call every message with an attack probability above 0.1 an anomaly."""
+    return run_backfill_verdicts(spark, data_dir, threshold=ALERT_THRESHOLD)
+
+
 def run_fit_scoring_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the keyed train part, save, reload and score the test part with both units."""
     work = run_dir(spark, "fit_scoring_unit")
@@ -317,9 +310,7 @@ def verdict_rates(model, messages: DataFrame) -> DataFrame:
     The routing is the same as for the live stream; the counts are one
     partial aggregate keyed by (hour, topic).
     """
-    parsed = parsed_messages(messages, keep=("partition", "offset", "timestamp"))
-    scored = models.score(model, parsed)
-    routed = route(scored, F.col("outcome") == F.lit(VALID), keep=("timestamp",))
+    routed = verdicts(model, messages, keep=("timestamp",))
     return routed.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour"), "topic").agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -332,36 +323,32 @@ def run_verdict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EPISODE_GAP_MINUTES = 10
-_HOUR_MICROS = 3_600_000_000
 
 
 def scenario_episodes(model, messages: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
     """Contiguous attack episodes per scenario: anomaly verdicts of one scenario whose producer
     times are at most ``gap_minutes`` apart, with first and last time and message count.
 
-    Alerting once per episode instead of once per message.  An episode is
-    keyed by the time of its first message; both look-backs (previous
-    anomaly, latest episode start) are blocked by hour so a hot scenario is
-    spread over many tasks.  Anomalies without a scenario id are not
-    attributed to any episode.
+    Alerting once per episode instead of once per message.  One scan counts
+    anomalies per scenario and time bucket as wide as the gap; all in one
+    bucket belong together, so only neighbouring buckets are compared, in a
+    table that grows with time and not with messages.  Anomalies without a
+    scenario id or time are in no episode.
     """
-    parsed = parsed_messages(messages, keep=("partition", "offset", "timestamp"))
-    scored = models.score(model, parsed)
-    routed = route(scored, F.col("outcome") == F.lit(VALID), keep=("timestamp", PLANT_ID))
-    anomalies = routed.where((F.col("topic") == F.lit(ANOMALY_TOPIC)) & F.col(PLANT_ID).isNotNull()).select(
-        PLANT_ID, "timestamp", F.unix_micros(F.col("timestamp")).alias("_t")
-    )
-    gap = gap_minutes * 60_000_000
-    prev = value_before(anomalies, [PLANT_ID], "_t", "_t", LAST, _HOUR_MICROS, out="_prev")
-    starts = prev.withColumn(
-        "_start_t", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)), F.col("_t"))
+    gap = F.lit(gap_minutes * 60_000_000)
+    time, anomaly = F.col("timestamp"), F.col("topic") == F.lit(ANOMALY_TOPIC)
+    # Counted by condition: a filter on the topic would be moved below the parse and repeat it.
+    buckets = (
+        verdicts(model, messages, keep=("timestamp", PLANT_ID))
+        .groupBy(PLANT_ID, F.floor(F.unix_micros(time) / gap).alias("_bucket"))
+        .agg(F.min(F.when(anomaly, time)).alias("first_seen"), F.max(F.when(anomaly, time)).alias("last_seen"), F.count(F.when(anomaly, 1)).alias("messages"))
+        .where((F.col("messages") > 0) & F.col(PLANT_ID).isNotNull() & F.col("_bucket").isNotNull())
     )
-    keyed = value_before(starts, [PLANT_ID], "_t", "_start_t", LAST, _HOUR_MICROS, out="_open")
-    episodes = keyed.withColumn("_episode", F.coalesce(F.col("_start_t"), F.col("_open")))
-    return episodes.groupBy(PLANT_ID, "_episode").agg(
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-        F.count(F.lit(1)).alias("messages"),
+    in_time = Window.partitionBy(PLANT_ID).orderBy("_bucket")
+    pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_time))
+    starts = buckets.withColumn("_starts", F.when(pause <= gap, 0).otherwise(1))
+    return starts.withColumn("_episode", F.sum("_starts").over(in_time)).groupBy(PLANT_ID, "_episode").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("messages").alias("messages")
     ).drop("_episode")
 
 

@@ -62,7 +62,9 @@ def run_ingest_plant_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_process16_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load process16 files whose header matches, list the rejected files; returns the typed table."""
     work = run_dir(spark, "ingest_process16_csv")
-    typed, rejected = csv_landing.ingest_process16_lines(read_table(spark, data_dir, CSV_LINES))
+    lines = read_table(spark, data_dir, CSV_LINES)
+    csv_landing.process16_headers(lines).write.parquet(f"{work}/headers")
+    typed, rejected = csv_landing.ingest_process16_lines(lines, spark.read.parquet(f"{work}/headers"))
     rejected.write.parquet(f"{work}/rejected_files")
     typed.write.parquet(f"{work}/process16")
     return spark.read.parquet(f"{work}/process16")

@@ -120,14 +120,14 @@ def process16_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_process16_lines(lines: DataFrame) -> tuple:
+def ingest_process16_lines(lines: DataFrame, headers: DataFrame) -> tuple:
     """Split landed process16 files into (typed rows of accepted files, rejected files).
 
     A file is accepted only when its header, trimmed, equals the profile's
-    header exactly.  The header table is one row per file, so joining it back
-    is a broadcast of a table bounded by the number of files, not of the data.
+    header exactly.  ``headers`` is what ``process16_headers`` found, best
+    written and read again: then its real size is known, and the lines are
+    not shuffled by file to meet a small table.
     """
-    headers = process16_headers(lines)
     accepted = headers.where("matches").select("file_name")
     rejected = headers.where(~F.col("matches")).select("file_name", "header")
     body = landed_lines(lines, PROCESS16_PREFIX).where(F.col("line_no") > 1)
@@ -171,7 +171,7 @@ def plant_line_check(line: Column) -> Column:
 def ingest_plant_lines(lines: DataFrame) -> tuple:
     """Split landed plant lines into (typed rows, quarantined raw lines).
 
-    Both outputs come from one scan; every non-blank line lands in exactly one.
+    Every non-blank line lands in exactly one; each output scans the lines once.
     """
     df = landed_lines(lines, PLANT_PREFIX).select(
         "file_name", "line_no", "line", _cells(F.col("line")).alias("_cells"), plant_line_check(F.col("line")).alias("_ok")

@@ -54,27 +54,27 @@ def read_topics(spark: SparkSession, fmt: str, path: str, topics: list | None =
     return df
 
 
-def land_messages(df: DataFrame, path: str, topic: str, max_records_per_file: int = 1000) -> None:
+def land_messages(df: DataFrame, path: str, topic: str, max_records_per_file: int | None = None) -> None:
     """Publish raw messages into a folder-backed topic in the message source layout.
 
-    The folder then behaves like a topic for a file stream source: files hold
-    at most ``max_records_per_file`` messages and a stream reads them in
-    order of arrival.
+    Messages keep their own topic; ``topic`` is for frames without that
+    column.  The folder has a sub-folder per topic and topic partition and
+    serves a file stream source as a broker would.  ``max_records_per_file``
+    is only for consumers that must read few messages at a time; without it
+    files have their normal size.
     """
     cols = []
     for f in MESSAGE_SCHEMA.fields:
-        if f.name == "topic":
-            cols.append(F.lit(topic).alias("topic"))
-        elif f.name in df.columns:
+        if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name == "topic":
+            cols.append(F.lit(topic).alias("topic"))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    (
-        df.select(*cols)
-        .write.mode("append")
-        .option("maxRecordsPerFile", int(max_records_per_file))
-        .parquet(path)
-    )
+    writer = df.select(*cols).write.mode("append").partitionBy("topic", "partition")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer.parquet(path)
 
 
 def _index_dir(root: str, index: str) -> str:

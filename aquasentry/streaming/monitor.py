@@ -4,30 +4,30 @@ Progress events are kept by the query itself: the retention of
 ``recentProgress`` is raised before the query starts, so every trigger's
 event (batch id, input rows, ``durationMs.triggerExecution``) is available
 without a listener callback into Python.  ``ProgressRecorder`` appends them
-to a table while the query runs; ``progress_events`` turns a finished query's
-events into rows.  Both give the ``(query_id, run_id, event_ts, progress)``
-records a listener would store, which the progress operators turn into
-per-batch tables.
+to a table while the query runs, as the ``(query_id, run_id, event_ts,
+progress)`` records a listener would store, which the progress operators turn
+into per-batch tables.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 RETENTION_CONF = "spark.sql.streaming.numRecentProgressUpdates"
+#: Events a query keeps until they are recorded: those of some minutes, at several triggers a second.
+RETAINED_EVENTS = 1000
 
 
-def prepare_recording(spark: SparkSession, keep: int = 100_000) -> None:
+def prepare_recording(spark: SparkSession, keep: int = RETAINED_EVENTS) -> None:
     """Keep up to ``keep`` progress events per query started from now on."""
     spark.conf.set(RETENTION_CONF, str(int(keep)))
 
 
 @contextmanager
-def recording(spark: SparkSession, keep: int = 100_000):
+def recording(spark: SparkSession, keep: int = RETAINED_EVENTS):
     """Raise progress retention for queries started inside the block, then restore the setting.
 
     A running query works on its own copy of the session settings, so
@@ -45,31 +45,24 @@ def recording(spark: SparkSession, keep: int = 100_000):
             spark.conf.set(RETENTION_CONF, previous)
 
 
-def progress_events(spark: SparkSession, queries: list) -> DataFrame:
-    """The progress events of finished queries as ``query_id, run_id, event_ts, progress`` rows."""
-    rows = []
-    for q in queries:
-        for p in q.recentProgress:
-            rows.append((p["id"], p["runId"], p["timestamp"], p.json if hasattr(p, "json") else json.dumps(p)))
-    df = spark.createDataFrame(rows, "query_id string, run_id string, ts string, progress string")
-    return df.selectExpr("query_id", "run_id", "CAST(ts AS TIMESTAMP) AS event_ts", "progress")
-
-
 class ProgressRecorder:
     """Append a running query's progress events to a table as it runs.
 
     Every ``every_s`` seconds (and once more at ``stop``) the events that are
     newer than the last one written are appended to ``path`` as
     ``query_id, run_id, event_ts, progress`` rows, the layout the progress
-    operators read.  Only the newest written timestamp per run is remembered,
-    so memory stays flat however long the query runs.
+    operators read.  Only the newest event written is remembered, so memory
+    stays flat however long the query runs.  Batch ids follow one another; when
+    some are missing, the query dropped events before they were written, and
+    ``flush`` and ``stop`` raise instead of leaving a gap in the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, every_s: float = 30.0):
         self.spark = spark
         self.path = path
         self.every_s = every_s
-        self._last: dict = {}
+        self._last = None
+        self._failure = None
         self._stop = threading.Event()
         self._thread = None
         self._query = None
@@ -82,24 +75,27 @@ class ProgressRecorder:
 
     def _loop(self) -> None:
         while not self._stop.wait(self.every_s):
-            self.flush()
+            try:
+                self.flush()
+            except Exception as failure:
+                self._failure = failure
+                return
 
     def flush(self) -> int:
         """Write events not written yet; returns how many."""
-        rows = []
+        rows, last = [], self._last
         for p in self._query.recentProgress:
-            key = p["runId"]
-            if key in self._last and p["timestamp"] <= self._last[key]:
+            if last is not None and p["timestamp"] <= last[0]:
                 continue
+            if last is not None and p["batchId"] > last[1] + 1:
+                raise RuntimeError(f"progress of batches {last[1] + 1} to {p['batchId'] - 1} was dropped before it was recorded")
+            last = p["timestamp"], p["batchId"]
             rows.append((p["id"], p["runId"], p["timestamp"], p.json))
-        if not rows:
-            return 0
-        for _, run, ts, _ in rows:
-            self._last[run] = max(self._last.get(run, ts), ts)
-        df = self.spark.createDataFrame(rows, "query_id string, run_id string, ts string, progress string")
-        df.selectExpr("query_id", "run_id", "CAST(ts AS TIMESTAMP) AS event_ts", "progress").coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+        if rows:
+            df = self.spark.createDataFrame(rows, "query_id string, run_id string, ts string, progress string")
+            events = df.selectExpr("query_id", "run_id", "CAST(ts AS TIMESTAMP) AS event_ts", "progress")
+            events.coalesce(1).write.mode("append").parquet(self.path)
+        self._last = last
         return len(rows)
 
     def stop(self) -> None:
@@ -107,4 +103,6 @@ class ProgressRecorder:
         self._stop.set()
         if self._thread is not None:
             self._thread.join()
+        if self._failure is not None:
+            raise self._failure
         self.flush()

@@ -42,3 +42,12 @@ def test_train_with_overridden_preset(spark, sf001):
     unit = compare.train(df, "swat", "decision_tree", maxDepth=3)
     assert models.classifier_of(unit).getMaxDepth() == 3
     assert models.classifier_of(unit).numFeatures == 51
+
+
+@pytest.mark.parametrize("job", [compare.run_compare_swat, compare.run_compare_wadi, compare.run_compare_wadi_full])
+def test_comparisons_report_shares_for_every_model(spark, data_root, job):
+    rows = job(spark, f"{data_root}/sf0.001").collect()
+    by = {(r.model, r.metric): r.value for r in rows}
+    assert len(by) == len(rows) == 4 * len({m for m, _ in by})
+    assert all(0.0 <= v <= 1.0 for v in by.values())
+    assert all(v == pytest.approx(by[(m, "accuracy")]) for (m, metric), v in by.items() if metric == "weighted_recall")

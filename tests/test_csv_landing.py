@@ -61,7 +61,7 @@ def test_process16_header_check(spark):
     audit = {r.file_name: r for r in csv_landing.process16_headers(df).collect()}
     assert audit["landing/process16/a.csv"].matches and audit["landing/process16/a.csv"].data_lines == 2
     assert not audit["landing/process16/b.csv"].matches
-    typed, rejected = csv_landing.ingest_process16_lines(df)
+    typed, rejected = csv_landing.ingest_process16_lines(df, csv_landing.process16_headers(df))
     labels = {r.line_no: r.label for r in typed.collect()}
     assert labels == {2: "Normal", 3: " Attack"}
     assert [r.file_name for r in rejected.collect()] == ["landing/process16/b.csv"]

@@ -5,6 +5,7 @@ import pytest
 from aquasentry.plans import detector, reports
 from aquasentry.session import run_dir
 from aquasentry.sources.tables import read_table
+from aquasentry.streaming.detect import verdicts
 
 
 def _plan(df) -> str:
@@ -18,7 +19,7 @@ def model(spark, sf001):
 
 
 def test_message_scoring_is_one_narrow_stage(spark, sf001, model):
-    plan = _plan(detector.message_verdicts(model, read_table(spark, sf001, "plant_messages")))
+    plan = _plan(verdicts(model, read_table(spark, sf001, "plant_messages")))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
     assert "ReadSchema: struct<partition:int,offset:bigint,value:binary>" in plan
@@ -49,3 +50,26 @@ def test_metrics_need_one_data_shuffle(spark, sf001):
     wide = metrics.weighted_metrics(scored)
     text = wide._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Relation") == 1
+
+
+def test_messages_are_parsed_once(spark, sf001, model):
+    from aquasentry.operators.audits import quarantine
+
+    messages = read_table(spark, sf001, "plant_messages")
+    for df in (quarantine(messages), detector.scenario_episodes(model, messages), detector.verdict_rates(model, messages)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1 and plan.count("Relation") == 1
+
+
+def test_payloads_are_not_shuffled(spark, sf001):
+    plan = reports.run_duplicate_payloads(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("value#" not in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_header_check_does_not_shuffle_the_lines(spark, sf001):
+    from aquasentry.sources import csv_landing
+
+    lines, path = read_table(spark, sf001, "csv_lines"), run_dir(spark, "test_plans") + "/headers"
+    csv_landing.process16_headers(lines).write.parquet(path)
+    plan = _plan(csv_landing.ingest_process16_lines(lines, spark.read.parquet(path))[0])
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

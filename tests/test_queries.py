@@ -70,7 +70,7 @@ def test_unkeyed_split_share(spark, sf001, readings):
 
 def test_duplicate_payloads_equal_python(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/plant_messages.parquet").collect()
-    counts = Counter(bytes(m.value) for m in msgs if m.value is not None)
+    counts = Counter(bytes(m.value) for m in msgs if m.value)  # an empty payload is no redelivery
     want = sorted(c for c in counts.values() if c > 1)
     got = sorted(r.copies for r in reports.run_duplicate_payloads(spark, sf001).collect())
     assert got == want
@@ -169,3 +169,38 @@ def test_scenario_episodes_equal_python(spark, sf001):
             n += 1
         want.append((sid, start, prev, n))
     assert got == sorted(want)
+
+
+def test_a_lower_threshold_finds_more_anomalies(spark, sf001):
+    from aquasentry.operators.verdicts import ANOMALY_TOPIC
+
+    alerts, verdicts = detector.run_backfill_alerts(spark, sf001), detector.run_backfill_verdicts(spark, sf001)
+    found, usual = (x.where(F.col("topic") == ANOMALY_TOPIC).select("partition", "offset") for x in (alerts, verdicts))
+    assert alerts.count() == verdicts.count()
+    assert usual.exceptAll(found).isEmpty() and found.count() > usual.count()
+
+
+def test_published_readings_read_back(spark, sf001, readings):
+    from aquasentry.profiles import plant_schema
+
+    back = reports.run_publish_telemetry_json(spark, sf001).select("row_id", F.from_json("value", plant_schema()).alias("r")).select("row_id", "r.*")
+    want = readings.select(*[F.nullif(F.col(c), F.lit(float("nan"))).alias(c) if t == "double" else F.col(c) for c, t in readings.select(back.columns).dtypes])
+    assert back.count() == want.count() and back.exceptAll(want).isEmpty()
+
+
+def test_prediction_view_packs_features(spark):
+    from aquasentry.operators.verdicts import prediction_view
+
+    df = spark.createDataFrame([(1, 2.0, None, 1, 0.0)], "row_id long, a double, b double, label int, prediction double")
+    row = prediction_view(df, features=["a", "b"]).collect()[0]
+    assert (row.row_id, row.features[0], row.label, row.prediction) == (1, 2.0, 1.0, 0.0) and math.isnan(row.features[1])
+
+
+def test_spelling_ranks_span_blocks(spark):
+    from aquasentry.operators.audits import flag_ranks
+
+    # Made-up spellings, many with equal counts.
+    rows = [(f"v{i % 300:03d}", "on" if i % 3 else None) for i in range(1000)]
+    got = {(r.column_name, r.value): (r.rows, r.rank) for r in flag_ranks(spark.createDataFrame(rows, "a string, b string"), ["a", "b"]).collect()}
+    counts = sorted(Counter(a for a, _ in rows).items(), key=lambda x: (-x[1], x[0]))
+    assert got == {("a", v): (n, float(i)) for i, (v, n) in enumerate(counts)} | {("b", "on"): (666, 0.0)}

@@ -62,6 +62,7 @@ def test_monitored_detector_accounts_for_every_message(spark, sf001):
     table = run_detect_stream_monitored(spark, sf001)
     rows = table.collect()
     assert sum(r.num_input_rows for r in rows) == read_table(spark, sf001, "plant_messages").count()
+    assert len(rows) > 1
     assert all(r.num_input_rows > 0 and (r.trigger_ms == -1 or r.trigger_ms > 0) for r in rows)
     assert len({(r.run_id, r.batch_id) for r in rows}) == len(rows)
 
@@ -84,3 +85,34 @@ def test_progress_recorder_writes_each_event_once(spark, sf001):
     assert with_input.count() == with_input.select("batch_id").distinct().count() >= 8
     total = with_input.agg({"num_input_rows": "sum"}).collect()[0][0]
     assert total == read_table(spark, sf001, "plant_messages").count()
+
+
+def test_recorder_reports_dropped_events(spark):
+    from types import SimpleNamespace
+
+    import pytest
+
+    from aquasentry.streaming.monitor import ProgressRecorder
+
+    class Event(dict):
+        json = "{}"
+
+    def events(*batches):
+        return [Event(id="q", runId="r", timestamp=f"2024-01-01T00:00:{b:02d}.000Z", batchId=b) for b in batches]
+
+    recorder = ProgressRecorder(spark, run_dir(spark, "test_recorder") + "/events")
+    recorder._query = SimpleNamespace(recentProgress=events(0, 1))
+    assert recorder.flush() == 2
+    recorder._query.recentProgress = events(1, 2)
+    assert recorder.flush() == 1
+    recorder._query.recentProgress = events(5, 6)
+    with pytest.raises(RuntimeError, match="batches 3 to 4"):
+        recorder.flush()
+
+
+def test_subscription_lands_every_message_unchanged(spark, sf001):
+    from aquasentry.plans.streams import run_stream_source
+
+    got = run_stream_source(spark, sf001)
+    want = read_table(spark, sf001, "plant_messages").select(got.columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
