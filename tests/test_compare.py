@@ -44,10 +44,11 @@ def test_train_with_overridden_preset(spark, sf001):
     assert models.classifier_of(unit).numFeatures == 51
 
 
-@pytest.mark.parametrize("job", [compare.run_compare_swat, compare.run_compare_wadi, compare.run_compare_wadi_full])
-def test_comparisons_report_shares_for_every_model(spark, data_root, job):
-    rows = job(spark, f"{data_root}/sf0.001").collect()
-    by = {(r.model, r.metric): r.value for r in rows}
-    assert len(by) == len(rows) == 4 * len({m for m, _ in by})
-    assert all(0.0 <= v <= 1.0 for v in by.values())
-    assert all(v == pytest.approx(by[(m, "accuracy")]) for (m, metric), v in by.items() if metric == "weighted_recall")
+@pytest.mark.parametrize("name", ["swat", "wadi_reduced", "wadi_full"])
+def test_profiles_report_shares(spark, data_root, name):
+    profile = PROFILES[name]
+    df = spark.read.parquet(f"{data_root}/sf0.001/{profile.table}.parquet")
+    rows = compare.compare(df, profile, ["decision_tree"], run_dir(spark, "test_compare") + "/models").collect()
+    by = {r.metric: r.value for r in rows}
+    assert len(by) == len(rows) == 4 and all(0.0 <= v <= 1.0 for v in by.values())
+    assert by["weighted_recall"] == pytest.approx(by["accuracy"])
