@@ -32,6 +32,8 @@ SHARED = 16
 LEADER_ROUNDS, NEAR_BITS = 2, 16
 #: A token in the prefixes of more separate groups than this is indexed in combinations.
 RARE_GROUPS = 16
+#: Most tokens, at 8 bytes each, of the sets that are sent to every task to verify pairs.
+BROADCAST_TOKENS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +108,20 @@ def _near_in_size(percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of keys (``a``, ``b``) whose whole sets are alike."""
+    """The pairs of keys (``a``, ``b``) whose whole sets are alike.
+
+    Few sets can be in very many pairs; then the sets go to every task, and are not shuffled once per pair.
+    """
+    pairs = written(pairs.select("a", "b"), "shingle_join")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = sets.select("key", "codes").join(paired, "key", "left_semi")
+    few = (sets.agg(F.sum(F.size("codes"))).first()[0] or 0) <= BROADCAST_TOKENS
     a, b = (sets.select(F.col("key").alias(c), F.col("codes").alias(f"codes_{c}")) for c in ("a", "b"))
+    if few:
+        a, b = F.broadcast(a), F.broadcast(b)
     both = F.size(F.array_intersect("codes_a", "codes_b"))
     every = F.size("codes_a") + F.size("codes_b") - both
-    return pairs.select("a", "b").join(a, "a").join(b, "b").where(both * 100 >= every * percent).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(both * 100 >= every * percent).select("a", "b")
 
 
 def combinations(sets: DataFrame, percent: int) -> DataFrame:
