@@ -32,14 +32,21 @@ _BLANKS = str.maketrans("\t\n\v\f\r", "     ")
 
 
 class PieceCounter:
-    """Counts the pieces of words under a vocabulary of word-initial and continuation pieces."""
+    """Counts the pieces of words under a vocabulary of word-initial and continuation pieces.
+
+    An empty word-initial piece is a start of its own: a word for which no
+    longer one fits takes it as one token and goes on with continuation pieces.
+    """
 
     def __init__(self, initial: Iterable[str], continuing: Iterable[str]):
+        initial = set(initial)
         # Node 0 starts words, node 1 starts continuations.
         self.next: list[dict[str, int]] = [{}, {}]
         self.fail: list[int] = [-1, -1]
         self.taken: list[int] = [0, 0]
         ends = {self._add(0, p) for p in initial if p} | {self._add(1, p) for p in continuing if p}
+        if "" in initial:
+            self.fail[0], self.taken[0] = 1, 1
         queue = deque([0, 1])
         while queue:
             node = queue.popleft()
@@ -98,11 +105,14 @@ class PieceCounter:
 
 
 def read_pieces(path: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """Word-initial and continuation pieces of a SentencePiece vocabulary file, by their leading space mark."""
+    """Word-initial and continuation pieces of a SentencePiece vocabulary file, by their leading space mark.
+
+    The bare mark is the empty word-initial piece.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_byte)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not any(f(i) for f in special)]
-    initial = tuple(p[1:] for p in pieces if p[0] == "▁" and p.strip("▁") and p[1] != "▁")
+    initial = tuple(p[1:] for p in pieces if p[0] == "▁" and p[1:2] != "▁")
     return initial, tuple(p for p in pieces if p[0] != "▁")
 
 

@@ -78,6 +78,19 @@ def test_piece_counts_equal_greedy_matching(docs, texts):
         assert (row.n_words, row.n_unknown, row.n_tokens) == (len(counts), unknown, sum(c or 0 for c in counts) + unknown)
 
 
+def test_words_may_start_with_the_bare_space_mark():
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    pieces = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i)}
+    counter = word_piece_counts.PieceCounter(*word_piece_counts.read_pieces(MODEL))
+    for word in ("7", "2024", "3.14", "électricité", "ñandú", "Übung", "机器学习需要大量的数据", "東京都", "hello", "(word)"):
+        left, n = "▁" + word, 0
+        while left:
+            size = next(k for k in range(len(left), 0, -1) if left[:k] in pieces)
+            left, n = left[size:], n + 1
+        assert counter.count(word) == n, word
+    assert counter.count("2024") == 5 and counter.count("7\x00") == word_piece_counts.UNKNOWN
+
+
 def test_mix_takes_each_source_up_to_its_target(spark, docs, texts):
     sized = docs.select("doc_id", source_mix.source_key(F.col("source")).alias("source_key"), source_mix.word_count(F.col("text")).alias("size"))
     targets = source_mix.targets(source_mix.cyclic_weights(source_mix.source_sizes(sized), (5, 2, 1)), 1.5, 2.0)
