@@ -86,7 +86,8 @@ def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> D
             sums = np.zeros(len(codes) + 1, dtype=np.uint64)
             np.cumsum(mix(codes ^ np.uint64(1)), out=sums[1:])
             keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + n.astype(np.uint64))
-            size = np.where(differing > 0, np.minimum(n, differing + SHARED), 0)
+            # The nearest other set has one token more.
+            size = np.where(n * 100 >= (n + 1) * percent, np.minimum(n, differing + SHARED), 0)
             text_of = np.repeat(np.arange(len(n)), n)
             order = np.lexsort((codes, frequency[_counter(codes)], text_of))
             first = order[np.arange(len(codes)) - np.repeat(bounds[:-1], n) < np.repeat(size, n)]
@@ -230,7 +231,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.approx_count_distinct("component").alias("groups")).where("low < high")
     placed = written(placed.join(spread.select("token", "groups"), "token"), "shingle_join")
     rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"))
-    crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").count().where("count > 1").drop("count")
+    crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").count()
+    crowded = crowded.where(F.col("count") >= F.least(F.lit(2), _must_share(F.col("n"), percent))).drop("count")
     combined = combinations(crowded.join(sets.select("key", "codes"), "key"), percent)
     index = rare.union(combined)
     a, b = (index.select("token", "part", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component"))) for side in ("a", "b"))
@@ -239,7 +241,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     apart = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
         F.count(F.when(F.col("part") == 0, 1)).alias("single"), F.count(F.when(F.col("part") != 0, 1)).alias("combined"), F.min("n_a").alias("n_a"), F.min("n_b").alias("n_b")
     )
-    # Alike sets share enough tokens that all but one are rare, or two are frequent.
+    # Alike sets share enough tokens that all but one are rare, or two are frequent, or the only one is.
     apart = apart.where((F.col("combined") > 0) | (F.col("single") >= least - 1))
     more = written(verified(apart, sets, percent), "shingle_join")
     if not more.isEmpty():

@@ -42,6 +42,10 @@ def texts():
         words = base.split()
         words[rng.randrange(len(words))] = "changed"
         found += [" ".join(words), f"{prose(rng.randint(0, 40))} {passage}\n\n{prose(rng.randint(0, 40))} "]
+    # Small sets and their next larger ones, by width 4 at 85 % and width 5 at 80 %.
+    for n in (8, 9):
+        base = prose(n)
+        found += [base, f"{base} more", f"before {base}"]
     return dict(enumerate(found))
 
 
@@ -128,6 +132,13 @@ def test_groups_equal_those_of_all_pairs(docs, texts, width, percent):
     assert found == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_a_word_in_many_groups_links_texts_that_share_no_other(spark):
+    rows = [(0, "x")] + [(i, f"x y{i}") for i in range(1, 60)] + [(60, "z"), (61, "y1 z w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.link_documents(docs, width=1, percent=50).collect()}
+    assert found == {i: 0 for i in range(60)} | {60: 60, 61: 61}
+
+
 def test_repeated_windows_are_removed(docs, texts):
     seen, expected = set(), {}
     for k, t in sorted(texts.items()):
