@@ -66,7 +66,7 @@ def _unit_rows(found: np.ndarray) -> np.ndarray:
     return rows
 
 
-def fit_weights(packed: np.ndarray, languages: list[str]) -> LanguageModel:
+def fit_weights(packed: np.ndarray, languages: list[str], ridge: float = RIDGE) -> LanguageModel:
     """Ridge regression of each language against the rest over the kernel with the landmark texts.
 
     ``packed`` has a row of n-gram indicators, as bits, for each text.  They
@@ -83,14 +83,15 @@ def fit_weights(packed: np.ndarray, languages: list[str]) -> LanguageModel:
     kernel = np.concatenate([rows(slice(i, i + 64)) @ landmarks.T for i in range(0, len(packed), 64)]).astype(np.float64)
     signs = np.where(labels[:, None] == np.array(names), 1.0, -1.0)
     balance = 1 / np.array([(labels == x).sum() for x in labels])[:, None]
-    normal = kernel.T @ (kernel * balance) + RIDGE * inner + 1e-6 * np.eye(len(inner))
+    normal = kernel.T @ (kernel * balance) + ridge * inner + 1e-6 * np.eye(len(inner))
     return LanguageModel(names, landmarks.T @ np.linalg.solve(normal, kernel.T @ (signs * balance)).astype(np.float32))
 
 
-def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, ridge: float = RIDGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` rows per language, chosen by a hash of ``doc_id``.
 
-    Rows without text or label teach nothing.  Only the n-gram indicators of
+    Rows without text or label teach nothing.  With a larger ``ridge``, a few
+    texts unlike the others of their label teach less.  Only the n-gram indicators of
     the chosen rows (8 KB each) come to the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -107,7 +108,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     rows.sort(key=lambda r: (r.lang, bytes(r.grams)))
     if not rows:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
-    return fit_weights(np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), -1), [r.lang for r in rows])
+    return fit_weights(np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), -1), [r.lang for r in rows], ridge)
 
 
 def has_letter(text: Column) -> Column:

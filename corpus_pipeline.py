@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquasentry.llm.language_id import UNDETERMINED, fit, identify
+from aquasentry.llm.language_id import UNDETERMINED, fit, has_letter, identify
 from aquasentry.llm.repeated_passages import remove_repeats
 from aquasentry.llm.sentencepiece_bpe import decode, encode
 from aquasentry.llm.shingle_join import link_documents
@@ -20,11 +20,33 @@ from aquasentry.llm.source_mix import mix
 from aquasentry.llm.storage import broadcast_if_few, written
 from aquasentry.sources.tables import read_table
 
+#: A text that scores less is more unlike each language than like it; a text of fewer letters is too short to tell.
+LEAST_SCORE, LEAST_LETTERS = 0.5, 100
+#: Strong enough that a few labelled texts of noise do not make noise a language.
+RIDGE = 0.1
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out texts that are in no language; give those without a label the predicted one."""
-    found = identify(docs, fit(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Leave out texts that are in no language; give those without a label the predicted one.
+
+    Each half of the texts is judged by what the labels of the other half
+    teach, so no text vouches for itself; noise that is often labelled as a
+    language counts as one.  A label that only one half has is believed.
+    Without any labels, all texts with letters stay.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    halves = [docs.where(half == i) for i in (0, 1)]
+    models = [fit(x, ridge=RIDGE) for x in halves]
+    kept = []
+    for part, own, other in zip(halves, models, reversed(models)):
+        model = other if other.languages else own
+        stays = has_letter(F.col("text"))
+        if model.languages:
+            unlearned = F.coalesce(~F.col("lang").isin(model.languages), F.lit(False))
+            stays &= (F.col("score") >= LEAST_SCORE) | unlearned | (F.regexp_count("text", F.lit(r"\p{L}")) < LEAST_LETTERS)
+        kept.append(identify(part, model).where(stays))
+    predicted = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
+    return kept[0].union(kept[1]).withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
