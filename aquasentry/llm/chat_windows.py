@@ -46,6 +46,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     ``history`` tokens of whole turns are repeated from the window before.
     Null roles and texts are empty ones; a null ``turn`` comes first; equal
     ``turn`` values are ordered by role and text, and repeated rows stay.
+    Turns with a null ``conv_id`` are one conversation, whose id is null.
 
     Returns ``conv_id``, ``start`` (tokens before the window, which orders
     them), ``n_repeated`` (turns at its beginning that are repeated),
@@ -53,7 +54,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     in ``formatted`` to learn from.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role, text)
+    # Inside a struct, null ids are equal to each other in joins too.
+    rows = turns.select(F.struct("conv_id").alias("conv_id"), "turn", role, text)
     rows = rows.withColumn("tokens", token_count(F.col("text")) + TURN_OVERHEAD)
     rows = rows.withColumn("_block", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-(1 << 62))))
     order = [F.asc_nulls_first("turn"), F.col("role"), F.col("text")]
@@ -84,7 +86,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     )
     grouped = pieces.unionByName(leading).groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(F.struct("start", "piece", "repeated", "learn", "size"))).alias("parts"))
     return grouped.select(
-        "conv_id",
+        "conv_id.conv_id",
         F.col("window").alias("start"),
         F.size(F.filter("parts", lambda p: p["repeated"])).alias("n_repeated"),
         F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("formatted"),

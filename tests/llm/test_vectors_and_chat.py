@@ -48,6 +48,16 @@ def test_windows_keep_the_budget_and_read_back(spark):
     assert chat_windows(rows.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_id_stay(spark):
+    # Made-up turns.
+    turns = [(None, i, "system" if i == 0 else "user", f"word {i} " * 5) for i in range(30)] + [(1, 0, "user", "hi")]
+    windows = chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=100, history=20)
+    read = windows.where("conv_id is null").orderBy("start").select("n_repeated", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert [tuple(t) for w in read for t in w.turns[w.n_repeated :]] == [(r, t) for c, _, r, t in turns if c is None]
+    assert len(read) > 3 and all(w.turns[0].role == "system" for w in read)
+    assert {r.conv_id: r.n_turns for r in conversation_digests(windows).collect()} == {None: 30, 1: 1}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(5, 5), (7, 3), (3, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
