@@ -1,6 +1,7 @@
 """Nearest vectors against brute force, and chat windows read back."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aquasentry.llm.chat_windows import chat_windows, conversation_digests, read_loss, read_turns
@@ -8,21 +9,22 @@ from aquasentry.llm.components import connected_components
 from aquasentry.llm.nearest_vectors import nearest
 
 
-def test_most_neighbours_are_found(spark):
+@pytest.mark.parametrize("count", [6000, 12000])
+def test_most_neighbours_are_found(spark, count):
     rng = np.random.default_rng(3)
-    vectors = rng.standard_normal((6000, 24)) * rng.uniform(0.5, 2, (6000, 1)) + rng.standard_normal((30, 24))[rng.integers(0, 30, 6000)] * 2
+    vectors = rng.standard_normal((count, 24)) * rng.uniform(0.5, 2, (count, 1)) + rng.standard_normal((30, 24))[rng.integers(0, 30, count)] * 2
     vectors[100:140] = vectors[100]  # ties go to the smaller id
     odd = [(-1, None), (-2, [0.0] * 24), (-3, [float("nan")] * 24), (-4, [None] * 24)]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<double>")
     found = {}
     for r in nearest(rows, F.col("vec_id") % 50 == 0, k=10).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
-    assert sorted(found) == list(range(0, 6000, 50))
+    assert sorted(found) == list(range(0, count, 50))
     hits = 0
     for q, got in found.items():
         scores = vectors @ vectors[q]
         scores[q] = -np.inf
-        hits += len({v for v, _ in got} & set(np.lexsort((np.arange(6000), -np.round(scores, 9)))[:10].tolist()))
+        hits += len({v for v, _ in got} & set(np.lexsort((np.arange(count), -np.round(scores, 9)))[:10].tolist()))
         assert len(got) == 10 and np.allclose([s for _, s in got], scores[[v for v, _ in got]])
     assert hits >= 0.9 * 10 * len(found)
     assert nearest(rows.where("vec_id < 0"), F.lit(True)).count() == 0
