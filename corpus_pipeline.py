@@ -20,8 +20,8 @@ from aquasentry.llm.source_mix import mix
 from aquasentry.llm.storage import broadcast_if_few, written
 from aquasentry.sources.tables import read_table
 
-#: A text that scores less is more unlike each language than like it; a text of fewer letters is too short to tell.
-LEAST_SCORE, LEAST_LETTERS = 0.5, 100
+#: Random letters score less, and nearly all held-out texts more, also those in two languages; fewer letters are too few to tell.
+LEAST_SCORE, LEAST_LETTERS = 0.45, 100
 #: Strong enough that a few labelled texts of noise do not make noise a language.
 RIDGE = 0.1
 
