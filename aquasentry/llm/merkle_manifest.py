@@ -121,7 +121,9 @@ def manifest(leaves: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     names further columns to keep; they must not be named like those above.
     """
     tree = F.coalesce(F.concat(F.lit("s"), "source"), F.lit(""))
-    nodes = ranked(leaves.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"), *carry), ["doc_id", "digest"])
+    # Written first: sorting by range reads its input twice, and the digests come from whole texts.
+    digests = written(leaves.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"), *carry), "merkle_manifest")
+    nodes = ranked(digests, ["doc_id", "digest"])
     found = _climb(nodes.withColumn("leaf", F.col("digest")), _largest(nodes), ["doc_id", "leaf", *carry], _join_trees)
     source = F.when(F.col("tree") != "", F.substring("tree", 2, 1 << 30))
     return found.select(source.alias("source"), "doc_id", "leaf", F.col("top.subroot").alias("subroot"), F.col("top.root").alias("root"), "path", *carry)
