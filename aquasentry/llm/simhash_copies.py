@@ -105,7 +105,8 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     kinds = prints.groupBy((F.bit_count("fingerprint") % 2).alias("odd")).count().collect()
     values = sum(r["count"] * (len(ODD_FLIPS) if r.odd else len(FLIPS)) for r in kinds)
     tasks = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), values // TASK_VALUES)
-    reached = prints.select("fingerprint").mapInArrow(_reached, "value long, way short")
+    # The few bytes per fingerprint lie in few files, but make work for many tasks.
+    reached = prints.select("fingerprint").repartition(tasks).mapInArrow(_reached, "value long, way short")
     met = reached.repartition(tasks, "value").sortWithinPartitions("value", "way").mapInArrow(_met, "a long, b long")
     return met.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)
 
