@@ -59,8 +59,10 @@ def decode(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-# The text is parsed as the field of an object, so that anything beside one object in it breaks the whole.
-_PARSE_SCHEMA = T.StructType([T.StructField("r", plant_schema()), T.StructField(CORRUPT_COLUMN, T.StringType())])
+# The text is parsed as the first of two array elements.  The second holds a hash of the text, so
+# whatever the text closes or opens by itself, the array has both only if the text is one value.
+_ENTRY = T.StructType([*plant_schema().fields, T.StructField("_hash", T.LongType())])
+_PARSE_SCHEMA = T.StructType([T.StructField("r", T.ArrayType(_ENTRY)), T.StructField(CORRUPT_COLUMN, T.StringType())])
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
@@ -80,13 +82,19 @@ def parse_messages(df: DataFrame, text_col: str = "text", keep: tuple = ("partit
     all fields null, ``corrupt`` false.  Each text is parsed once.
     """
     text = F.col(text_col)
-    parsed = F.from_json(F.when(F.length(text) > 0, F.concat(F.lit('{"r":'), text, F.lit("}"))), _PARSE_SCHEMA, _JSON_OPTIONS)
+    whole = F.concat(F.lit('{"r":['), text, F.lit(',{"_hash":'), F.xxhash64(text), F.lit("}]}"))
+    parsed = F.from_json(F.when(F.length(text) > 0, whole), _PARSE_SCHEMA, _JSON_OPTIONS)
     staged = df.select(*[F.col(k) for k in keep], text.alias("_text"), parsed.alias("_rec"))
-    corrupt = F.col(f"_rec.{CORRUPT_COLUMN}").isNotNull() | (F.col("_rec").isNotNull() & F.col("_rec.r").isNull())
-    is_object = F.col("_rec.r").isNotNull()
+    one_value = (F.size("_rec.r") == 2) & (F.get("_rec.r", F.lit(1))["_hash"] == F.xxhash64("_text"))
+    staged = staged.select(
+        *keep, "_text", F.when(one_value, F.get("_rec.r", F.lit(0))).alias("_row"),
+        F.col("_rec").isNotNull().alias("_parsed"), F.col(f"_rec.{CORRUPT_COLUMN}").isNotNull().alias("_bad_field"),
+    )
+    is_object = F.col("_row").isNotNull()
+    corrupt = F.col("_parsed") & (F.col("_bad_field") | ~is_object)
     cols = [F.col(k) for k in keep] + [F.col("_text").alias(text_col)]
-    cols += [F.col(f"_rec.r.{c}").alias(c) for c in PLANT_COLUMNS]
-    cols += [F.coalesce(corrupt, F.lit(False)).alias("corrupt"), is_object.alias("is_object")]
+    cols += [F.col(f"_row.{c}").alias(c) for c in PLANT_COLUMNS]
+    cols += [corrupt.alias("corrupt"), is_object.alias("is_object")]
     return staged.select(*cols)
 
 

@@ -102,6 +102,9 @@ def test_only_one_strict_json_object_is_valid(spark):
     cases = {
         whole: "valid", whole.replace(first, first[:-3] + "NaN"): "corrupt", whole.replace(first, first[:-3] + '"NaN"'): "missing_reading",
         whole.replace('"', "'"): "corrupt", whole + " tail": "corrupt", whole + whole: "corrupt", f"[{whole}]": "corrupt", whole[:-1]: "corrupt", "": "empty",
+        whole + "}": "corrupt", whole + "} trailing": "corrupt", whole + ',"x":{"b":2}': "corrupt", whole + ',"r":{}': "corrupt",
+        whole + "]} trailing": "corrupt", f"{whole},{whole}": "corrupt", whole + ',{"_hash":1}]}': "corrupt", "null": "corrupt", "1": "corrupt",
+        "{}": "missing_reading", f" {whole}\n": "valid", whole[:-1] + ', "_hash": 5, "r": [1]}': "valid",
     }
     rows = spark.createDataFrame([(i, i, bytearray(t.encode())) for i, t in enumerate(cases)], "partition int, offset long, value binary")
     found = [r.outcome for r in parsed_messages(rows).orderBy("offset").collect()]
