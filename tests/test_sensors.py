@@ -3,12 +3,15 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aquasentry.operators import isolation
 from aquasentry.operators.ranks import order_statistics, with_totals_before
 from aquasentry.plans import sensors
 from aquasentry.profiles import SWAT_READINGS
+from aquasentry.session import run_dir
 from aquasentry.sources.tables import read_table
 
 
@@ -81,3 +84,50 @@ def test_detection_delay(spark, data_root):
     assert sum(r.attack_entries for r in found) == later.select("row_id").distinct().count()
     unaware = sensors.detection_delay(rows.where((F.col("sampled_at") >= F.lit(sensors.TRAINED_UNTIL)) | (F.col("label") == 0))).collect()
     assert len(unaware) == len(found) and all(r.alarm_entries == 0 for r in unaware)
+
+
+def best_lag(a, b, most):
+    """Lag, correlation and pairs of two columns by numpy."""
+    found = []
+    for lag in range(-most, most + 1):
+        x, y = (a[: len(a) - lag], b[lag:]) if lag >= 0 else (a[-lag:], b[:lag])
+        both = np.isfinite(x) & np.isfinite(y)
+        x, y = x[both], y[both]
+        if len(x) and np.ptp(x) and np.ptp(y):
+            found.append((lag, np.corrcoef(x, y)[0, 1], len(x)))
+    greatest = max((abs(r) for _, r, _ in found), default=0)
+    return min((f for f in found if abs(f[1]) >= greatest - 1e-9), key=lambda f: (abs(f[0]), -f[0]), default=(None, None, None))
+
+
+def test_lead_lag_equals_numpy(spark, data_root):
+    # Log entries missing in between, repeated rows, a constant sensor and one that follows another.
+    rng = np.random.default_rng(7)
+    lead = np.cumsum(rng.normal(size=400))
+    columns = {"a": lead, "b": np.roll(-lead, 4) + 0.01 * rng.normal(size=400), "c": np.full(400, 0.1), "d": (lead > 0).astype(float), "e": np.full(400, np.nan)}
+    columns["a"] = np.where(rng.random(400) < 0.05, np.nan, columns["a"])
+    rows = [(i * i, *(None if i % 50 == 7 else float(v[i]) for v in columns.values())) for i in range(400)]
+    table = spark.createDataFrame(rows + rows[:30], "row_id long, " + ", ".join(f"{c} double" for c in columns))
+    clean = {c: np.array([np.nan if r[1 + i] is None else r[1 + i] for r in rows]) for i, c in enumerate(columns)}
+    for block in (37, 10_000):
+        got = {(r.sensor_a, r.sensor_b): r for r in sensors.lead_lag(table, list(columns), most=6, block=block).collect()}
+        assert len(got) == 10 and got["a", "b"].lag == 4
+        for (a, b), r in got.items():
+            lag, correlation, pairs = best_lag(clean[a], clean[b], 6)
+            assert (r.lag, r.pairs) == (lag, pairs)
+            assert r.correlation == (None if correlation is None else pytest.approx(correlation, abs=1e-9))
+    assert {r.lag for r in sensors.lead_lag(table.limit(0), list(columns)).collect()} == {None}
+
+
+def test_forest_finds_attacks_without_labels(spark, data_root, sf001):
+    rows = read_table(spark, sf001, "swat_readings")
+    scored = sensors.run_unlabelled_detector(spark, sf001)
+    assert scored.count() == rows.count() and scored.where("score is null or isnan(score)").isEmpty()
+    labelled = rows.select("label", *SWAT_READINGS)
+    path = f"{run_dir(spark, 'test_forest')}/forest"
+    isolation.save_forest(isolation.fit_forest(rows.drop("label"), "row_id", SWAT_READINGS), path)
+    score = isolation.unusualness(isolation.load_forest(spark, path), SWAT_READINGS)
+    again = rows.select("row_id", "sampled_at", score.alias("score"))
+    assert again.exceptAll(scored).isEmpty()
+    assert sensors.attack_separation(labelled.withColumn("score", score), ["score"]).first().roc_area > 0.8
+    empty = isolation.fit_forest(rows.limit(0), "row_id", SWAT_READINGS)
+    assert rows.select(isolation.unusualness(empty, SWAT_READINGS).alias("s")).distinct().collect() == [(0.5,)]
