@@ -52,3 +52,23 @@ def test_profiles_report_shares(spark, data_root, name):
     by = {r.metric: r.value for r in rows}
     assert len(by) == len(rows) == 4 and all(0.0 <= v <= 1.0 for v in by.values())
     assert by["weighted_recall"] == pytest.approx(by["accuracy"])
+
+
+@pytest.mark.parametrize(
+    "job, profile, families",
+    [
+        (compare.run_compare_swat, "swat", models.MODEL_NAMES),
+        (compare.run_compare_wadi, "wadi_reduced", [*models.MODEL_NAMES, compare.GBT_CV]),
+        (compare.run_compare_wadi_full, "wadi_full", models.MODEL_NAMES),
+    ],
+)
+def test_comparison_jobs_report_four_metrics_for_every_model(spark, data_root, job, profile, families):
+    by = {(r.model, r.metric): r.value for r in job(spark, f"{data_root}/sf0.001").collect()}
+    metrics = ("accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
+    assert set(by) == {(family, metric) for family in families for metric in metrics}
+    assert all(0.0 <= value <= 1.0 for value in by.values())
+    rows = compare.prepare(spark.read.parquet(f"{data_root}/sf0.001/{PROFILES[profile].table}.parquet"), PROFILES[profile]).where("part = 'test'").count()
+    for family in families:
+        accuracy = by[family, "accuracy"]
+        assert by[family, "weighted_recall"] == pytest.approx(accuracy)
+        assert accuracy * rows == pytest.approx(round(accuracy * rows))  # a share of the test rows

@@ -87,3 +87,15 @@ def test_alert_threshold_raises_alerts(spark, sf001, readings):
     assert low.where("(probability > 0.1) <> (prediction = 1.0)").count() == 0
     argmax = models.score(model, readings).where("prediction = 1.0").count()
     assert low.where("prediction = 1.0").count() >= argmax
+
+
+@pytest.mark.parametrize("job, floor", [(training.run_train_random_forest, 0.85), (training.run_train_gbt, 0.85), (training.run_train_mlp, 0.0)])
+def test_jobs_score_every_test_row(spark, sf001, duck, job, floor):
+    got = job(spark, sf001)
+    present = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in PLANT_ANALOGS)
+    bucket = "('0x' || substr(md5(row_id || ':1234'), 1, 8))::BIGINT % 10000"
+    want = duck.sql(f"SELECT row_id, label FROM plant_readings WHERE label IS NOT NULL AND {present} AND {bucket} >= 8000").fetchall()
+    rows = got.collect()
+    assert sorted((r.row_id, r.label) for r in rows) == sorted(want)
+    assert all(r.prediction == float(r.probability > 0.5) for r in rows if r.probability != 0.5)
+    assert sum(r.prediction == r.label for r in rows) >= floor * len(rows)

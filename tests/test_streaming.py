@@ -116,3 +116,25 @@ def test_subscription_lands_every_message_unchanged(spark, sf001):
     got = run_stream_source(spark, sf001)
     want = read_table(spark, sf001, "plant_messages").select(got.columns)
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_alert_threshold_is_the_same_on_stream_and_table(spark, data_root):
+    from aquasentry.plans.detector import trained_detector
+    from aquasentry.plans.streams import alert_verdicts
+
+    data, work = f"{data_root}/sf0.001", run_dir(spark, "test_alerts")
+    model, _ = trained_detector(spark, data, work)
+    messages = read_table(spark, data, "plant_messages")
+    publish_history(spark, data, f"{work}/topic")
+    stream = alert_verdicts(model, subscribe_folder(spark, f"{work}/topic", max_files=2), 0.1)
+    detect.drain(detect.start(stream, "parquet", f"{work}/checkpoint", f"{work}/verdicts", available_now=True))
+    got = {(r.partition, r.offset): r for r in spark.read.parquet(f"{work}/verdicts").collect()}
+    table = {(r.partition, r.offset): r for r in alert_verdicts(model, messages, 0.1).collect()}
+    usual = {(r.partition, r.offset): r for r in detect.verdicts(model, messages).collect()}
+    assert got.keys() == table.keys() == usual.keys()
+    for key, r in got.items():
+        assert (r.probability, r.topic, r.value) == (table[key].probability, table[key].topic, table[key].value)
+        assert r.topic == ("invalid" if r.probability is None else "anormalRealtime2" if r.probability > 0.1 else "normalRealtime2")
+        assert r.value.rsplit(",", 1)[1] == {"invalid": "", "anormalRealtime2": "1.0", "normalRealtime2": "0.0"}[r.topic]
+        assert (r.topic == "invalid") == (usual[key].topic == "invalid")
+        assert usual[key].topic != "anormalRealtime2" or r.topic == "anormalRealtime2"
