@@ -9,10 +9,11 @@ partial aggregations keyed by (query, run, batch) or (query, run).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquasentry.operators.latency import to_log_lines
+from aquasentry.operators.ranks import with_totals_before
 
 PROGRESS_SCHEMA = "struct<batchId: bigint, numInputRows: bigint, durationMs: map<string, bigint>>"
 
@@ -116,6 +117,29 @@ def monitored_batches(records: DataFrame) -> DataFrame:
 
 
 
+def downtime(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Stretches in which none of a query's runs was up, and how many messages came in them.
+
+    A run is up from its first to its last event (``query_id``, ``run_id``,
+    ``event_ts``).  ``waiting_messages`` counts the ``messages`` whose
+    ``timestamp`` lies between ``down_from`` and ``down_to``, both left out.
+    """
+    runs = events.groupBy("query_id", "run_id").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    in_time = Window.partitionBy("query_id").orderBy("first", "last")
+    up_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = runs.select("query_id", up_until.alias("down_from"), F.col("first").alias("down_to")).where("down_to > down_from")
+    # Messages and ends of gaps on one line of time: what lies before an end is a rank, not a join.
+    ends = gaps.select(F.explode(F.array(F.unix_micros("down_from") + 1, F.unix_micros("down_to"))).alias("at")).distinct()
+    times = messages.groupBy(F.unix_micros("timestamp").alias("at")).agg(F.count("*").alias("messages")).unionByName(ends.withColumn("messages", F.lit(0).cast("long")))
+    line = times.groupBy("at").agg(F.sum("messages").alias("messages"), F.count_if(F.col("messages") == 0).alias("ends"))
+    ranked = with_totals_before(line.withColumn("line", F.lit(0)), "line", "at", ["messages"]).where("ends > 0").select("at", "messages_before")
+    before = [ranked.select(F.col("at").alias(f"_{end}"), F.col("messages_before").alias(f"_before_{end}")) for end in ("from", "to")]
+    found = gaps.withColumn("_from", F.unix_micros("down_from") + 1).withColumn("_to", F.unix_micros("down_to")).join(before[0], "_from").join(before[1], "_to")
+    return found.select(
+        "query_id", "down_from", "down_to", ((F.col("_to") - F.col("_from") + 1) / 1e6).alias("down_seconds"), (F.col("_before_to") - F.col("_before_from")).alias("waiting_messages")
+    )
+
+
 # Independent SQL (DuckDB dialect): progress events of ``query_progress`` as records.
 PROGRESS_TABLE_SQL = """
 SELECT query_id, run_id, CAST(event_ts AS TIMESTAMP) AS event_ts,

@@ -1,4 +1,5 @@
-"""Keeping the plant detector in service up to date: when to retrain it, and whether the new one is better."""
+"""Keeping the plant detector in service good: what its alerts rest on, which labels mislead it, when to
+retrain it, and whether the new one is better."""
 
 from __future__ import annotations
 
@@ -9,11 +10,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquasentry.functions.columns import lenient_flag
+from aquasentry.functions.columns import keyed_bucket, lenient_flag
 from aquasentry.operators import metrics, models
 from aquasentry.operators.ranks import order_statistics, value_counts
-from aquasentry.plans.detector import DETECTOR, MESSAGES, READINGS, fit_plant, labelled_complete
-from aquasentry.profiles import PLANT_ANALOGS, PLANT_COLUMNS, PLANT_FLAGS, PLANT_LABEL
+from aquasentry.operators.prepare import encode_flags
+from aquasentry.plans.detector import DETECTOR, MESSAGES, READINGS, fit_plant, labelled_complete, trained_detector
+from aquasentry.profiles import PLANT_ANALOGS, PLANT_COLUMNS, PLANT_FEATURES, PLANT_FLAGS, PLANT_LABEL
 from aquasentry.session import run_dir
 from aquasentry.sources.messages import VALID, parsed_messages
 from aquasentry.sources.sinks import read_index, write_index
@@ -170,3 +172,75 @@ def retrain_and_promote(readings: DataFrame, messages: DataFrame, root: str) ->
 def run_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the plant detector with labelled live messages; the better of the two is in service afterwards."""
     return retrain_and_promote(read_table(spark, data_dir, READINGS), read_table(spark, data_dir, MESSAGES), f"{run_dir(spark, 'service')}")
+
+
+# ---------------------------------------------------------------------------
+# What alerts rest on, and labels that mislead
+# ---------------------------------------------------------------------------
+
+
+def explain_alerts(model: PipelineModel, readings: DataFrame, messages: DataFrame) -> DataFrame:
+    """For each message that ``model`` calls an attack, how much each feature raised the verdict.
+
+    ``log_odds`` is the logarithm of attack over normal probability and
+    ``base`` that of a record with the mean features of the training
+    ``readings``.  ``contributions`` has one number per feature: what it adds
+    by being other than its mean.  They sum up to ``log_odds`` - ``base``,
+    since the detector is a logistic regression.  ``main_reading`` names the
+    plant column with the largest one, the first of equals.
+    """
+    weights = models.classifier_of(model).coefficientMatrix.toArray()
+    slope = (weights[1] - weights[0]).tolist()
+    trained = encode_flags(labelled_complete(readings)).agg(*(F.avg(f).alias(f) for f in PLANT_FEATURES)).first()
+    names = [*PLANT_ANALOGS, *PLANT_FLAGS]
+    parts = F.array(*((F.col(f) - F.lit(trained[f])) * F.lit(w) for f, w in zip(PLANT_FEATURES, slope)))
+    scored = models.score(model, parsed_messages(messages))
+    margins = models.vector_array("rawPrediction")
+    alerts = scored.where((F.col("outcome") == VALID) & (F.col("prediction") == 1)).select(
+        "partition", "offset", (F.get(margins, F.lit(1)) - F.get(margins, F.lit(0))).alias("log_odds"), parts.alias("contributions")
+    )
+    total = F.aggregate("contributions", F.lit(0.0), lambda a, b: a + b)
+    main = F.get(F.array(*map(F.lit, names)), (F.array_position("contributions", F.array_max("contributions")) - 1).cast("int"))
+    return alerts.select("partition", "offset", "log_odds", (F.col("log_odds") - total).alias("base"), "contributions", main.alias("main_reading"))
+
+
+def run_explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which readings raised each attack verdict on the retained messages, and how much."""
+    readings = read_table(spark, data_dir, READINGS)
+    work = run_dir(spark, "explain_alerts")
+    trained_detector(spark, data_dir, work)
+    model = models.load_model(f"{work}/models/plant/{DETECTOR}")
+    return explain_alerts(model, readings, read_table(spark, data_dir, MESSAGES))
+
+
+#: A label that the other folds' model gives less than this probability is suspect.
+SUSPECT_BELOW = 0.1
+
+
+def suspect_labels(readings: DataFrame, folds: int = 5, below: float = SUSPECT_BELOW) -> DataFrame:
+    """Training rows with the probability that a detector gives to their label which never saw them.
+
+    Rows are dealt to ``folds`` by a hash of ``row_id``, so repeated rows share
+    one, and each fold is judged by a detector trained on the others.  Where
+    the others hold no rows the probability is null, and nothing is suspect.
+    """
+    rows = labelled_complete(readings).withColumn("fold", keyed_bucket("row_id", buckets=folds).cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{run_dir(readings.sparkSession, 'suspect_labels')}/judged"
+    try:
+        for fold in range(folds):
+            others, own = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+            probability = F.lit(None).cast("double")
+            if not others.isEmpty():
+                own = models.score(fit_plant(others), own)
+                attack = F.coalesce(models.attack_probability(), F.lit(0.0))
+                probability = F.when(F.col(PLANT_LABEL) == 1, attack).otherwise(1 - attack)
+            judged = own.select("row_id", PLANT_LABEL, "fold", probability.alias("label_probability"))
+            judged.withColumn("suspect", F.coalesce(F.col("label_probability") < below, F.lit(False))).write.mode("append").parquet(path)
+    finally:
+        rows.unpersist()
+    return readings.sparkSession.read.parquet(path)
+
+
+def run_suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the plant detector whose label is probably wrong."""
+    return suspect_labels(read_table(spark, data_dir, READINGS))

@@ -271,6 +271,11 @@ def run_progress_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.progress_throughput(progress.dedup_progress(_records(spark, data_dir)))
 
 
+def run_detector_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the streaming detector was down between runs, and the messages that waited for their verdict."""
+    return progress.downtime(read_table(spark, data_dir, PROGRESS), read_table(spark, data_dir, MESSAGES))
+
+
 def run_progress_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigger-time statistics of the streaming detector per run."""
     return progress.progress_latency_report(progress.dedup_progress(_records(spark, data_dir)))

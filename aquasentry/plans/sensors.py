@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquasentry.functions.columns import complete
@@ -101,6 +101,58 @@ def run_unlabelled_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "sampled_at", isolation.unusualness(isolation.load_forest(spark, path), SWAT_READINGS).alias("score"))
 
 
+#: Log entries, the judged one included, whose mean a detector with history sees, and entries sorted by one task.
+HISTORY, HISTORY_BLOCK = 20, 100_000
+
+
+def with_history(rows: DataFrame, readings: Sequence[str], history: int = HISTORY, block: int = HISTORY_BLOCK) -> DataFrame:
+    """One row per log entry: ``row_id``, ``time``, ``label``, the ``readings`` and ``<reading>_mean`` over it and the entries just before.
+
+    All rows of one ``row_id`` are one entry, with their earliest time, greatest
+    label and each reading's greatest finite value.  A mean leaves out missing
+    readings; the first entries have fewer before them.
+    """
+    values = [F.max(F.when(F.abs(F.col(c)) < float("inf"), F.col(c))).alias(c) for c in readings]
+    entries = rows.groupBy("row_id").agg(F.min("sampled_at").alias("time"), F.max(SWAT.label).alias("label"), *values)
+    one = entries.withColumns({"_log": F.lit(0), "_entries": F.lit(1).cast("long")})
+    numbered = with_totals_before(one, "_log", "row_id", ["_entries"]).withColumnRenamed("_entries_before", "_number")
+    # Each block also gets the last entries of the one before it.
+    at = F.floor(F.col("_number") / block)
+    also = F.when(F.col("_number") % block > block - history, at + 1)
+    dealt = numbered.withColumn("_block", F.explode(F.array_compact(F.array(at, also))))
+    recent = Window.partitionBy("_block").orderBy("_number").rowsBetween(1 - history, 0)
+    means = dealt.select("*", *(F.avg(c).over(recent).alias(f"{c}_mean") for c in readings))
+    return means.where(F.col("_block") == at).select("row_id", "time", "label", *readings, *(f"{c}_mean" for c in readings))
+
+
+def history_detector(rows: DataFrame, model_path: str, until: dt.datetime = TRAINED_UNTIL) -> DataFrame:
+    """Judge each entry since ``until`` by boosted trees that know the recent means, and by ones that do not.
+
+    Both learn from the entries before; the one with history is saved at
+    ``model_path``.  Entries without label or with a missing reading only count
+    in means.  Without attacks to learn from, every prediction is 0.
+    """
+    spark = rows.sparkSession
+    path = f"{run_dir(spark, 'history_detector')}/entries"
+    with_history(rows, SWAT_READINGS).write.parquet(path)
+    entries = spark.read.parquet(path).where(F.col("label").isNotNull() & complete(SWAT_READINGS))
+    past, judged = entries.where(F.col("time") < F.lit(until)), entries.where(F.col("time") >= F.lit(until))
+    if past.where("label = 1").isEmpty():
+        none = F.lit(0.0)
+        return judged.select("row_id", F.col("label").cast("int").alias("label"), none.alias("prediction"), none.alias("snapshot_prediction"))
+    snapshot, history = (
+        models.fit_unit(past, models.preset("gbt"), features) for features in (SWAT_READINGS, [*SWAT_READINGS, *(f"{c}_mean" for c in SWAT_READINGS)])
+    )
+    models.save_model(history, model_path)
+    first = models.score(snapshot, judged).select(*judged.columns, F.col("prediction").alias("snapshot_prediction"))
+    return models.score(models.load_model(model_path), first).select("row_id", F.col("label").cast("int").alias("label"), "prediction", "snapshot_prediction")
+
+
+def run_train_history_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a SWaT detector that knows the last 20 log entries, and one that does not, and judge the days since 2026-02-12."""
+    return history_detector(read_table(spark, data_dir, SWAT.table), f"{run_dir(spark, 'history_detector')}/models/swat/gbt_history")
+
+
 #: Furthest lag compared, and log entries that one task multiplies at once.
 MOST_LAG, LAG_BLOCK = 30, 50_000
 #: Correlations closer than this are equal.

@@ -95,3 +95,41 @@ def test_without_labelled_messages_the_current_model_stays(spark, sf001):
     result = {r.model: r for r in lifecycle.retrain_and_promote(readings, messages, run_dir(spark, "test_service")).collect()}
     assert result["current"].in_service and not result["candidate"].in_service
     assert {tuple(r)[1:6] for r in result.values()} == {(0, 0, 0.0, 0.0, 0.0)}
+
+
+def test_explanations_add_up(spark, data_root):
+    from aquasentry.plans.detector import trained_detector
+    from aquasentry.streaming.detect import verdicts
+
+    data = f"{data_root}/sf0.001"
+    readings, messages = read_table(spark, data, "plant_readings"), read_table(spark, data, "plant_messages")
+    model, _ = trained_detector(spark, data, run_dir(spark, "test_explain"))
+    got = {(r.partition, r.offset): r for r in lifecycle.explain_alerts(model, readings, messages).collect()}
+    alerts = [r for r in verdicts(model, messages).collect() if r.topic == "anormalRealtime2"]
+    assert got.keys() == {(r.partition, r.offset) for r in alerts}
+    # The probability of a record with mean features, from the model itself.
+    trained = lifecycle.labelled_complete(readings).toPandas()
+    bases = {round(r.base, 6) for r in got.values()}
+    assert len(bases) == 1
+    weights = models.classifier_of(model).coefficientMatrix.toArray()
+    means = [trained[c].mean() for c in PLANT_ANALOGS] + [np.mean([isinstance(v, str) and v.strip().lower() in TRUE for v in trained[c]]) for c in PLANT_FLAGS]
+    intercept = models.classifier_of(model).interceptVector.toArray()
+    assert bases.pop() == pytest.approx((weights[1] - weights[0]) @ means + intercept[1] - intercept[0], abs=1e-5)
+    names = PLANT_ANALOGS + PLANT_FLAGS
+    for r in got.values():
+        assert r.log_odds > 0 and r.log_odds == pytest.approx(r.base + sum(r.contributions))
+        assert r.main_reading == names[r.contributions.index(max(r.contributions))]
+
+
+def test_a_wrong_label_is_suspect(spark, sf001):
+    readings = read_table(spark, sf001, "plant_readings")
+    rows = lifecycle.labelled_complete(readings)
+    got = lifecycle.suspect_labels(readings).collect()
+    assert len(got) == rows.count() and 0 < sum(r.suspect for r in got) < 0.05 * len(got)
+    assert all(r.suspect == (r.label_probability < 0.1) for r in got)
+    sure = max(got, key=lambda r: r.label_probability)
+    flipped = readings.withColumn("label", F.when(F.col("row_id") == sure.row_id, 1 - F.col("label")).otherwise(F.col("label")))
+    again = [r for r in lifecycle.suspect_labels(flipped).collect() if r.row_id == sure.row_id]
+    assert again and all(r.suspect and r.label_probability == pytest.approx(1 - sure.label_probability) for r in again)
+    alone = lifecycle.suspect_labels(readings.where(F.col("row_id") == sure.row_id)).collect()
+    assert alone and {(r.label_probability, r.suspect) for r in alone} == {(None, False)}

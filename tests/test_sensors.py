@@ -131,3 +131,26 @@ def test_forest_finds_attacks_without_labels(spark, data_root, sf001):
     assert sensors.attack_separation(labelled.withColumn("score", score), ["score"]).first().roc_area > 0.8
     empty = isolation.fit_forest(rows.limit(0), "row_id", SWAT_READINGS)
     assert rows.select(isolation.unusualness(empty, SWAT_READINGS).alias("s")).distinct().collect() == [(0.5,)]
+
+
+def test_means_reach_back_across_blocks(spark):
+    rows = [(i * 2, dt.datetime(2026, 2, 3) + dt.timedelta(seconds=i), i % 2, None if i % 7 == 3 else float(i * i)) for i in range(60)]
+    table = spark.createDataFrame(rows + rows[:9], "row_id long, sampled_at timestamp, label int, x double")
+    for block in (21, 1000):
+        got = sensors.with_history(table, ["x"], history=20, block=block).orderBy("row_id").collect()
+        assert [r.row_id for r in got] == [r[0] for r in rows]
+        for i, r in enumerate(got):
+            known = [x for *_, x in rows[max(0, i - 19) : i + 1] if x is not None]
+            assert r.x == rows[i][3] and r.x_mean == pytest.approx(sum(known) / len(known))
+
+
+def test_history_detector(spark, sf001):
+    rows = read_table(spark, sf001, "swat_readings")
+    judged = sensors.run_train_history_detector(spark, sf001).collect()
+    later = rows.groupBy("row_id").agg(F.min("sampled_at").alias("time"), F.max("label").alias("label"), *(F.max(F.nanvl(c, F.lit(None))).alias(c) for c in SWAT_READINGS))
+    later = later.where(F.col("time") >= F.lit(sensors.TRAINED_UNTIL)).na.drop()
+    assert sorted((r.row_id, r.label) for r in judged) == sorted((r.row_id, r.label) for r in later.collect())
+    for name in ("prediction", "snapshot_prediction"):
+        assert sum(r[name] == r.label for r in judged) > 0.8 * len(judged)
+    unaware = sensors.history_detector(rows.where("label = 0"), run_dir(spark, "test_history") + "/m").collect()
+    assert unaware and {(r.prediction, r.snapshot_prediction) for r in unaware} == {(0.0, 0.0)}

@@ -158,3 +158,19 @@ def test_strings_are_ranked_in_place(spark):
     out, _ = index_strings(df, ["f"])
     assert out.columns == ["id", "f"]
     assert {r.id: r.f for r in out.collect()} == {1: 0.0, 2: 0.0, 3: 2.0, 4: 1.0, 5: 3.0}
+
+
+def test_downtime_between_runs(spark):
+    import datetime as dt
+
+    from aquasentry.operators.progress import downtime
+
+    def at(second):
+        return dt.datetime(2026, 2, 3) + dt.timedelta(seconds=second)
+
+    # Made-up runs: q is down from 10 to 20 and from 40 to 41.5; r never is, as its runs overlap or touch.
+    runs = {("q", "1"): (0, 10), ("q", "2"): (20, 40), ("q", "3"): (22, 30), ("q", "4"): (41.5, 50), ("r", "1"): (0, 15), ("r", "2"): (15, 30), ("s", "1"): (3, 4)}
+    events = [(*run, at(t)) for run, ends in runs.items() for t in (*ends, *ends)]
+    messages = spark.createDataFrame([(at(t),) for t in (5, 10, 10.000001, 12, 12, 20, 25, 41, 60)], "timestamp timestamp")
+    got = downtime(spark.createDataFrame(events, "query_id string, run_id string, event_ts timestamp"), messages).orderBy("down_from").collect()
+    assert [tuple(r) for r in got] == [("q", at(10), at(20), 10.0, 3), ("q", at(40), at(41.5), 1.5, 1)]
