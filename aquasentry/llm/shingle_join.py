@@ -29,11 +29,11 @@ COUNTER_BITS = 17
 #: Tokens of a prefix beyond what could differ: so many must two alike sets share.
 SHARED = 16
 #: Rounds of comparing the sets of each bucket with one leader, and how many bits of their sketches may differ there.
-LEADER_ROUNDS, NEAR_BITS = 2, 16
+LEADER_ROUNDS, NEAR_BITS = 3, 16
 #: A token in the prefixes of more separate groups than this is indexed in combinations.
 RARE_GROUPS = 16
-#: Most tokens, at 8 bytes each, of the sets that are sent to every task to verify pairs.
-BROADCAST_TOKENS = 1 << 20
+#: 64-bit words of a set's parities: whether it has an odd number of tokens at each place.
+PARITY_WORDS = 32
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,18 +111,25 @@ def _near_in_size(percent: int) -> Column:
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of keys (``a``, ``b``) whose whole sets are alike.
 
-    Few sets can be in very many pairs; then the sets go to every task, and are not shuffled once per pair.
+    Each place where two sets' parities differ stands for a token that only one
+    has.  That rules out most pairs by a fraction of the sets' size; whole sets
+    are compared for those left.
     """
-    pairs = written(pairs.select("a", "b"), "shingle_join")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = sets.select("key", "codes").join(paired, "key", "left_semi")
-    few = (sets.agg(F.sum(F.size("codes"))).first()[0] or 0) <= BROADCAST_TOKENS
-    a, b = (sets.select(F.col("key").alias(c), F.col("codes").alias(f"codes_{c}")) for c in ("a", "b"))
-    if few:
-        a, b = F.broadcast(a), F.broadcast(b)
+
+    def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
+        # Most sets are in no pair; they stay where they are.
+        paired = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "shingle_join")
+        needed = sets.select("key", *columns).join(paired, "key", "left_semi")
+        for side in ("a", "b"):
+            pairs = pairs.join(needed.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return pairs
+
+    rough = with_sets(written(pairs.select("a", "b"), "shingle_join"), "size", "parity")
+    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    possible = written(rough.where(differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b"), "shingle_join")
     both = F.size(F.array_intersect("codes_a", "codes_b"))
     every = F.size("codes_a") + F.size("codes_b") - both
-    return pairs.join(a, "a").join(b, "b").where(both * 100 >= every * percent).select("a", "b")
+    return with_sets(possible, "codes").where(both * 100 >= every * percent).select("a", "b")
 
 
 def combinations(sets: DataFrame, percent: int) -> DataFrame:
@@ -130,29 +137,36 @@ def combinations(sets: DataFrame, percent: int) -> DataFrame:
 
     Tokens are dealt to parts by hash, one part more than alike sets of that
     size can differ in tokens, so two alike sets have a part in common to the
-    last token.  Sizes fall into steps as wide as alike sets can differ; a set
-    is indexed for its own step and the next, which it shares with any near it.
+    last token.  Where that part is empty in both, they still share one of
+    their ``common`` prefix tokens, which stands for it.  Sizes fall into steps
+    as wide as alike sets can differ; a set is indexed for its ``own`` step and
+    the next, and two sets meet in the own step of the larger one.
     """
     step = 100 / percent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, tokens, parts = [], [], []
-            for i, codes in enumerate(batch.column("codes")):
-                codes = codes.values.to_numpy().view(np.uint64)
-                own = int(np.floor(np.log(len(codes)) / np.log(step) + 1e-9))
-                for size in (own, own + 1):
+            at, tokens, parts, own = [], [], [], []
+            for i, (codes, common) in enumerate(zip(batch.column("codes"), batch.column("common"))):
+                codes, common = (x.values.to_numpy().view(np.uint64) for x in (codes, common))
+                first = int(np.floor(np.log(len(codes)) / np.log(step) + 1e-9))
+                for size in (first, first + 1):
                     count = int(2 * step ** (size + 1) * (100 - percent) / (100 + percent)) + 2
+                    part = (mix(codes ^ np.uint64(3)) % np.uint64(count)).astype(np.int64)
                     sums = np.zeros(count, dtype=np.uint64)
-                    np.add.at(sums, (mix(codes ^ np.uint64(3)) % np.uint64(count)).astype(np.int64), mix(codes ^ np.uint64(4)))
-                    at.append(np.full(count, i))
-                    tokens.append(mix(sums + np.uint64(size)))
-                    parts.append(np.arange(1, count + 1))
+                    np.add.at(sums, part, mix(codes ^ np.uint64(4)))
+                    empty = np.bincount(part, minlength=count) == 0
+                    filled, empty = np.flatnonzero(~empty), np.flatnonzero(empty)
+                    tokens += [mix(sums[filled] + np.uint64(size)), np.tile(mix(common + np.uint64(size)), len(empty))]
+                    parts += [filled + 1, -1 - np.repeat(empty, len(common))]
+                    at.append(np.full(len(filled) + len(empty) * len(common), i))
+                    own.append(np.full(len(at[-1]), size == first))
             rows = pa.array(np.concatenate(at))
             columns = [batch.column(c).take(rows) for c in ("key", "n", "component")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(parts).astype(np.int32))], ["key", "n", "component", "token", "part"])
+            columns += [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(parts).astype(np.int32)), pa.array(np.concatenate(own))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "component", "token", "part", "own"])
 
-    return sets.select("key", "n", "component", "codes").mapInArrow(run, "key long, n int, component long, token long, part int")
+    return sets.select("key", "n", "component", "codes", "common").mapInArrow(run, "key long, n int, component long, token long, part int, own boolean")
 
 
 def _placed(hits: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -179,17 +193,29 @@ def sketches(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
+def parities(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` numbers per set: tokens fall to a bit by hash and flip it."""
+    hashes = mix(codes ^ np.uint64(5))
+    found = np.zeros((len(bounds) - 1) * PARITY_WORDS, dtype=np.uint64)
+    word = np.repeat(np.arange(len(bounds) - 1) * PARITY_WORDS, np.diff(bounds)) + (hashes >> np.uint64(32)).astype(np.int64) % PARITY_WORDS
+    np.bitwise_xor.at(found, word, np.uint64(1) << (hashes & np.uint64(63)))
+    return found.view(np.int64)
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """Whole sets (``key``, ``codes``) of the documents that ``ids`` (``doc_id``, ``key``) names."""
+    """Whole sets (``key``, ``codes``), and what tells most of them apart, of the documents that ``ids`` (``doc_id``, ``key``) names."""
     texts = docs.select("doc_id", "text").join(broadcast_if_few(ids), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             codes, bounds = shingle_sets(batch.column("text"), width)
             sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(codes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), sets, pa.array(sketches(codes, bounds))], ["key", "codes", "sketch"])
+            places = pa.array(np.arange(len(bounds), dtype=np.int32) * PARITY_WORDS)
+            parity = pa.ListArray.from_arrays(places, pa.array(parities(codes, bounds)))
+            columns = [batch.column("key"), pa.array(np.diff(bounds).astype(np.int32)), sets, pa.array(sketches(codes, bounds)), parity]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "codes", "sketch", "parity"])
 
-    return texts.mapInArrow(run, "key long, codes array<long>, sketch long")
+    return texts.mapInArrow(run, "key long, size int, codes array<long>, sketch long, parity array<long>")
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -214,15 +240,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ids = indexed.where(F.size("prefix") > 0).join(hits.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     sets = written(_sets_of(docs, written(ids, "shingle_join"), width), "shingle_join")
 
-    # Each set against one leader per token, where their sketches are near; other leaders in the next round.
+    # Each set against the leader of one of its tokens whose sketch is nearest; other leaders in the next round.
     marked = hits.join(sets.select("key", "sketch"), "key")
     links = groups = None
     for turn in range(LEADER_ROUNDS):
         placed = _placed(marked, groups)
         leaders = placed.groupBy("token").agg(F.max(F.struct(F.xxhash64("key", "token", F.lit(turn)).alias("by"), "key", "n", "component", "sketch")).alias("leader"))
-        led = placed.join(leaders, "token").where((F.col("component") != F.col("leader.component")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("leader.sketch"))) <= NEAR_BITS))
-        led = led.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"), F.col("key").alias("b"), F.col("n").alias("n_b")).where(_near_in_size(percent))
-        found = verified(led.distinct(), sets, percent)
+        apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("leader.sketch")))
+        led = placed.join(leaders, "token").where((F.col("component") != F.col("leader.component")) & (apart <= NEAR_BITS))
+        led = led.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"), F.col("key").alias("b"), F.col("n").alias("n_b"), apart.alias("apart")).where(_near_in_size(percent))
+        found = verified(led.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")), sets, percent)
         links = written(links.union(found) if links else found, "shingle_join")
         groups = connected_components(links)
 
@@ -230,13 +257,13 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     placed = _placed(hits, groups)
     spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.approx_count_distinct("component").alias("groups")).where("low < high")
     placed = written(placed.join(spread.select("token", "groups"), "token"), "shingle_join")
-    rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"))
-    crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").count()
-    crowded = crowded.where(F.col("count") >= F.least(F.lit(2), _must_share(F.col("n"), percent))).drop("count")
+    rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"), F.lit(True).alias("own"))
+    crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").agg(F.collect_list("token").alias("common"))
+    crowded = crowded.where(F.size("common") >= F.least(F.lit(2), _must_share(F.col("n"), percent)))
     combined = combinations(crowded.join(sets.select("key", "codes"), "key"), percent)
     index = rare.union(combined)
-    a, b = (index.select("token", "part", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component"))) for side in ("a", "b"))
-    met = a.join(b, ["token", "part"]).where((F.col("component_a") < F.col("component_b")) & _near_in_size(percent))
+    a, b = (index.select("token", "part", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component", "own"))) for side in ("a", "b"))
+    met = a.join(b, ["token", "part"]).where((F.col("component_a") < F.col("component_b")) & (F.col("own_a") | F.col("own_b")) & _near_in_size(percent))
     least = F.least(_must_share(F.col("n_a"), percent), _must_share(F.col("n_b"), percent))
     apart = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
         F.count(F.when(F.col("part") == 0, 1)).alias("single"), F.count(F.when(F.col("part") != 0, 1)).alias("combined"), F.min("n_a").alias("n_a"), F.min("n_b").alias("n_b")
