@@ -29,11 +29,13 @@ COUNTER_BITS = 17
 #: Tokens of a prefix beyond what could differ: so many must two alike sets share.
 SHARED = 16
 #: Rounds of comparing the sets of each bucket with one leader, and how many bits of their sketches may differ there.
-LEADER_ROUNDS, NEAR_BITS = 3, 16
+LEADER_ROUNDS, NEAR_BITS = 2, 16
 #: A token in the prefixes of more separate groups than this is indexed in combinations.
 RARE_GROUPS = 16
+#: Sets of one bucket that a task compares with each other; larger buckets are split.
+BUCKET_SETS = 10_000
 #: 64-bit words of a set's parities: whether it has an odd number of tokens at each place.
-PARITY_WORDS = 32
+PARITY_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,28 +110,28 @@ def _near_in_size(percent: int) -> Column:
     return (F.col("n_a") * percent <= F.col("n_b") * 100) & (F.col("n_b") * percent <= F.col("n_a") * 100)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of keys (``a``, ``b``) whose whole sets are alike.
-
-    Each place where two sets' parities differ stands for a token that only one
-    has.  That rules out most pairs by a fraction of the sets' size; whole sets
-    are compared for those left.
-    """
+def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Add the columns of both sets of each pair (``a``, ``b``).  Most sets are in no pair; they stay where they are."""
+    pairs = written(pairs.select("a", "b"), "shingle_join")
+    paired = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "shingle_join")
+    needed = sets.select("key", *columns).join(paired, "key", "left_semi")
+    for side in ("a", "b"):
+        pairs = pairs.join(needed.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
 
-    def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
-        # Most sets are in no pair; they stay where they are.
-        paired = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "shingle_join")
-        needed = sets.select("key", *columns).join(paired, "key", "left_semi")
-        for side in ("a", "b"):
-            pairs = pairs.join(needed.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-        return pairs
 
-    rough = with_sets(written(pairs.select("a", "b"), "shingle_join"), "size", "parity")
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets can be alike: each place where their parities differ stands for a token that only one has."""
+    rough = _with_sets(pairs, sets, "size", "parity")
     differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-    possible = written(rough.where(differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b"), "shingle_join")
+    return rough.where(differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are alike."""
     both = F.size(F.array_intersect("codes_a", "codes_b"))
     every = F.size("codes_a") + F.size("codes_b") - both
-    return with_sets(possible, "codes").where(both * 100 >= every * percent).select("a", "b")
+    return _with_sets(pairs, sets, "codes").where(both * 100 >= every * percent).select("a", "b")
 
 
 def combinations(sets: DataFrame, percent: int) -> DataFrame:
@@ -169,6 +171,58 @@ def combinations(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("key", "n", "component", "codes", "common").mapInArrow(run, "key long, n int, component long, token long, part int, own boolean")
 
 
+def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that share a bucket (``token``, ``part``) and can be alike by their parities.
+
+    The sets of a bucket are compared where they are, so that only such pairs
+    leave the task.  A bucket of very many sets is dealt to several tasks, each
+    with two slices of it.
+    """
+    index = written(index, "shingle_join")
+    slices_of = F.ceil(F.col("count") / BUCKET_SETS).cast("int")
+    large = index.groupBy("token", "part").count().where(F.col("count") > BUCKET_SETS).select("token", "part", slices_of.alias("slices"))
+    own_slice = F.pmod(F.xxhash64("key"), F.col("slices")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda i: F.struct(F.least(i, F.col("slice")).alias("low"), F.greatest(i, F.col("slice")).alias("high")))
+    split = index.join(large, ["token", "part"], "left").na.fill(1, ["slices"]).withColumn("slice", own_slice).withColumn("cell", F.explode(others))
+    rows = split.join(sets.select("key", "parity"), "key").select("token", "part", "cell.low", "cell.high", "slice", "key", "n", "component", "own", "parity")
+
+    def compare(batch: pa.Table) -> pa.RecordBatch:
+        bucket, low, high, slice_of, key, n, component, own = (batch[c].to_numpy() for c in ("bucket", "low", "high", "slice", "key", "n", "component", "own"))
+        parity = batch["parity"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
+        found, first, distance = [np.zeros((0, 2), dtype=np.int64)], np.arange(len(key)), 1
+        while len(first):
+            first = first[first + distance < len(key)]
+            first = first[bucket[first] == bucket[first + distance]]
+            i, j = first, first + distance
+            # Two slices meet each other here; each slice by itself has a cell of its own.
+            meet = (component[i] != component[j]) & (own[i] | own[j]) & ((low[i] == high[i]) | (slice_of[i] != slice_of[j]))
+            meet &= (n[i] * percent <= n[j] * 100) & (n[j] * percent <= n[i] * 100)
+            i, j = i[meet], j[meet]
+            alike = np.bitwise_count(parity[i] ^ parity[j]).sum(axis=1, dtype=np.int64) * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
+            found.append(np.sort(np.stack([key[i[alike]], key[j[alike]]], axis=1), axis=1))
+            distance += 1
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            ids = np.stack([held[c].to_numpy() for c in ("token", "part", "low", "high")])
+            starts = np.append(True, (ids[:, 1:] != ids[:, :-1]).any(axis=0))
+            last = int(np.flatnonzero(starts)[-1])
+            # The last bucket may go on in the next batch.
+            if last:
+                yield compare(held.slice(0, last).append_column("bucket", pa.array(np.cumsum(starts)[:last])))
+                held = held.slice(last)
+        if held is not None and len(held):
+            yield compare(held.append_column("bucket", pa.array(np.zeros(len(held), dtype=np.int64))))
+
+    place = ["token", "part", "low", "high"]
+    return rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long").distinct()
+
+
 def _placed(hits: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Add each set's ``component`` so far; its own key where nothing links it."""
     if groups is None:
@@ -240,7 +294,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ids = indexed.where(F.size("prefix") > 0).join(hits.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     sets = written(_sets_of(docs, written(ids, "shingle_join"), width), "shingle_join")
 
-    # Each set against the leader of one of its tokens whose sketch is nearest; other leaders in the next round.
+    # Each set against one leader per token, where their sketches are near; other leaders in the next round.
     marked = hits.join(sets.select("key", "sketch"), "key")
     links = groups = None
     for turn in range(LEADER_ROUNDS):
@@ -248,8 +302,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         leaders = placed.groupBy("token").agg(F.max(F.struct(F.xxhash64("key", "token", F.lit(turn)).alias("by"), "key", "n", "component", "sketch")).alias("leader"))
         apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("leader.sketch")))
         led = placed.join(leaders, "token").where((F.col("component") != F.col("leader.component")) & (apart <= NEAR_BITS))
-        led = led.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"), F.col("key").alias("b"), F.col("n").alias("n_b"), apart.alias("apart")).where(_near_in_size(percent))
-        found = verified(led.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")), sets, percent)
+        led = led.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"), F.col("key").alias("b"), F.col("n").alias("n_b")).where(_near_in_size(percent))
+        found = verified(possible(led.select("a", "b").distinct(), sets, percent), sets, percent)
         links = written(links.union(found) if links else found, "shingle_join")
         groups = connected_components(links)
 
@@ -258,19 +312,11 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.approx_count_distinct("component").alias("groups")).where("low < high")
     placed = written(placed.join(spread.select("token", "groups"), "token"), "shingle_join")
     rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"), F.lit(True).alias("own"))
+    # Alike sets that share no rare token share only frequent ones, and so many of them.
     crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").agg(F.collect_list("token").alias("common"))
-    crowded = crowded.where(F.size("common") >= F.least(F.lit(2), _must_share(F.col("n"), percent)))
+    crowded = crowded.where(F.size("common") >= _must_share(F.col("n"), percent))
     combined = combinations(crowded.join(sets.select("key", "codes"), "key"), percent)
-    index = rare.union(combined)
-    a, b = (index.select("token", "part", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component", "own"))) for side in ("a", "b"))
-    met = a.join(b, ["token", "part"]).where((F.col("component_a") < F.col("component_b")) & (F.col("own_a") | F.col("own_b")) & _near_in_size(percent))
-    least = F.least(_must_share(F.col("n_a"), percent), _must_share(F.col("n_b"), percent))
-    apart = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
-        F.count(F.when(F.col("part") == 0, 1)).alias("single"), F.count(F.when(F.col("part") != 0, 1)).alias("combined"), F.min("n_a").alias("n_a"), F.min("n_b").alias("n_b")
-    )
-    # Alike sets share enough tokens that all but one are rare, or two are frequent, or the only one is.
-    apart = apart.where((F.col("combined") > 0) | (F.col("single") >= least - 1))
-    more = written(verified(apart, sets, percent), "shingle_join")
+    more = written(verified(met_in_buckets(rare.union(combined), sets, percent), sets, percent), "shingle_join")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
