@@ -29,7 +29,7 @@ COUNTER_BITS = 17
 #: Tokens of a prefix beyond what could differ: so many must two alike sets share.
 SHARED = 16
 #: Rounds of comparing the sets of each bucket with one leader, and how many bits of their sketches may differ there.
-LEADER_ROUNDS, NEAR_BITS = 2, 16
+LEADER_ROUNDS, NEAR_BITS = 3, 16
 #: A token in the prefixes of more separate groups than this is indexed in combinations.
 RARE_GROUPS = 16
 #: Sets of one bucket that a task compares with each other; larger buckets are split.
@@ -189,7 +189,8 @@ def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     def compare(batch: pa.Table) -> pa.RecordBatch:
         bucket, low, high, slice_of, key, n, component, own = (batch[c].to_numpy() for c in ("bucket", "low", "high", "slice", "key", "n", "component", "own"))
         parity = batch["parity"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
-        found, first, distance = [np.zeros((0, 2), dtype=np.int64)], np.arange(len(key)), 1
+        single = batch["part"].to_numpy() == 0
+        found, first, distance = [np.zeros((0, 5), dtype=np.int64)], np.arange(len(key)), 1
         while len(first):
             first = first[first + distance < len(key)]
             first = first[bucket[first] == bucket[first + distance]]
@@ -199,10 +200,13 @@ def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             meet &= (n[i] * percent <= n[j] * 100) & (n[j] * percent <= n[i] * 100)
             i, j = i[meet], j[meet]
             alike = np.bitwise_count(parity[i] ^ parity[j]).sum(axis=1, dtype=np.int64) * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
-            found.append(np.sort(np.stack([key[i[alike]], key[j[alike]]], axis=1), axis=1))
+            i, j = i[alike], j[alike]
+            i, j = np.where(key[i] < key[j], i, j), np.where(key[i] < key[j], j, i)
+            found.append(np.stack([key[i], key[j], n[i], n[j], single[i]], axis=1))
             distance += 1
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        pairs, times = np.unique(np.concatenate(found), axis=0, return_counts=True)
+        columns = [*pairs.T, times]
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["a", "b", "n_a", "n_b", "single", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -220,7 +224,11 @@ def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             yield compare(held.append_column("bucket", pa.array(np.zeros(len(held), dtype=np.int64))))
 
     place = ["token", "part", "low", "high"]
-    return rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long").distinct()
+    met = rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long, n_a long, n_b long, single long, times long")
+    rare, least = F.col("single") * F.col("times"), F.least(_must_share(F.col("n_a"), percent), _must_share(F.col("n_b"), percent))
+    pairs = met.groupBy("a", "b", "n_a", "n_b").agg(F.sum(rare).alias("rare"), F.min("single").alias("single"))
+    # Alike sets share enough tokens that all but one are rare, or two are frequent, or the only one is.
+    return pairs.where((F.col("single") == 0) | (F.col("rare") >= least - 1)).select("a", "b")
 
 
 def _placed(hits: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -294,7 +302,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ids = indexed.where(F.size("prefix") > 0).join(hits.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     sets = written(_sets_of(docs, written(ids, "shingle_join"), width), "shingle_join")
 
-    # Each set against one leader per token, where their sketches are near; other leaders in the next round.
+    # Each set against the leader of one of its tokens whose sketch is nearest; other leaders in the next round.
     marked = hits.join(sets.select("key", "sketch"), "key")
     links = groups = None
     for turn in range(LEADER_ROUNDS):
@@ -302,8 +310,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         leaders = placed.groupBy("token").agg(F.max(F.struct(F.xxhash64("key", "token", F.lit(turn)).alias("by"), "key", "n", "component", "sketch")).alias("leader"))
         apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("leader.sketch")))
         led = placed.join(leaders, "token").where((F.col("component") != F.col("leader.component")) & (apart <= NEAR_BITS))
-        led = led.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"), F.col("key").alias("b"), F.col("n").alias("n_b")).where(_near_in_size(percent))
-        found = verified(possible(led.select("a", "b").distinct(), sets, percent), sets, percent)
+        led = led.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"), F.col("key").alias("b"), F.col("n").alias("n_b"), apart.alias("apart")).where(_near_in_size(percent))
+        nearest = led.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
+        found = verified(possible(nearest, sets, percent), sets, percent)
         links = written(links.union(found) if links else found, "shingle_join")
         groups = connected_components(links)
 
@@ -312,9 +321,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.approx_count_distinct("component").alias("groups")).where("low < high")
     placed = written(placed.join(spread.select("token", "groups"), "token"), "shingle_join")
     rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"), F.lit(True).alias("own"))
-    # Alike sets that share no rare token share only frequent ones, and so many of them.
     crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").agg(F.collect_list("token").alias("common"))
-    crowded = crowded.where(F.size("common") >= _must_share(F.col("n"), percent))
+    crowded = crowded.where(F.size("common") >= F.least(F.lit(2), _must_share(F.col("n"), percent)))
     combined = combinations(crowded.join(sets.select("key", "codes"), "key"), percent)
     more = written(verified(met_in_buckets(rare.union(combined), sets, percent), sets, percent), "shingle_join")
     if not more.isEmpty():
