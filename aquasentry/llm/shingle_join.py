@@ -5,9 +5,10 @@ tokens in any order common to all sets.  So only a prefix of each set is
 indexed: the rarest tokens first, by counts over all documents, and some more
 than the least number, which tells real pairs from documents that only share a
 passage.  Buckets of tokens first link their members to one leader, anew in a few rounds; that joins
-groups of near copies without listing their pairs.  What is still apart is
-compared by single tokens where they are rare, and by combinations of several
-where many groups share them.  Every candidate pair is verified on the whole sets.
+groups of near copies without listing their pairs.  What is still apart meets
+in buckets of single tokens where they are rare, and of combinations of several
+where many groups share them; the sets of a bucket are compared inside the task
+by short sketches.  Every pair left is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -293,7 +294,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     indexed = written(prefixes(docs, width, percent, token_counts(docs, width)), "shingle_join")
-    tokens = indexed.select("key", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("token"))
+    # Dealt by token: grouping, join and removal of repeats then need no further shuffle.
+    tokens = indexed.select("key", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("token")).repartition("token")
     # Tokens of more than one set lead to candidates; equal sets have one key.
     common = tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
     hits = tokens.join(common, "token").distinct()
