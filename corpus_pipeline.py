@@ -69,7 +69,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = decode(encode(docs.select("doc_id", "lang", "source", "text"), model), model)
+    # Written in between, so that an executor holds the Python workers of one step at a time.
+    encoded = written(encode(docs.select("doc_id", "lang", "source", "text"), model), "corpus_pipeline_encoded")
+    coded = decode(encoded, model)
     return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.col("text")).alias("intact"))
 
 
