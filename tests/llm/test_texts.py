@@ -6,12 +6,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from aquasentry.llm import language_id, language_model, repeated_passages, sentencepiece_bpe, shingle_join, source_mix, word_piece_counts
-from aquasentry.llm.fingerprints import likeness, with_fingerprints
+from aquasentry.llm.fingerprints import fingerprints, likeness, match, with_fingerprints
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -167,6 +168,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert (same, empty, short) == (1.0, 1.0, 0.0) and 0.5 < edited < 0.8 and other < 0.05
 
 
+def test_long_other_texts_are_not_alike_and_short_edits_are():
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefghijklm", k=rng.randint(2, 9))) for _ in range(20000)]
+    a, b = (" ".join(rng.choices(vocabulary, k=300_000)) for _ in range(2))
+    short = "the pump stopped at noon"
+    long = short + " and nobody noticed" * 20
+    prints = fingerprints(pa.array([a, b, short, short[:16] + "ran fine", long, short[::-1]])).to_pylist()
+    assert match(prints[0], prints[1]) < 0.01
+    assert match(prints[2], prints[3]) > 0.4 and match(prints[2], prints[5]) < 0.1
+    assert 0 <= match(prints[2], prints[4]) < 0.1
+    assert len(fingerprints(pa.array([], pa.string()))) == 0
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(-1, None, None), (-2, "", "en"), (-3, "12 !?", "fr")], docs.schema)
