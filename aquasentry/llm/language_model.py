@@ -1,12 +1,17 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-A token's probability is that of its class in its context times its own share
-of the class.  Classes are the most frequent words, one each, and groups of the
-others by their endings.  The class comes from a softmax over hashed features
-of the context: the word before, the two before, and each of the second and
-third words before alone (skips).  Every task trains by gradient steps over its
-share of all training documents, and the mean of the tasks' weights is the
-model.  Word counts over all training documents give the shares.
+A token's probability is that of its class in its context, times that of its
+cell within the class in that context, times its own share of the cell.  The
+most frequent words have a cell each; all others share cells by their endings.
+Classes hold cells that follow the same frequent ones.  Both choices are
+softmaxes over hashed features of the context: the cells or classes of the
+token before, of the two before, and of the second and third before alone
+(skips).  Classes, cells and features grow with the training tokens.
+
+Training goes in steps over all training documents.  Every task sums, for its
+documents, how often each choice was made and how often the model expected it;
+Spark adds up the sums, and each weight moves by its part of the gradient,
+which does not depend on the number of tasks.
 
 A word never seen in training has the same small probability in the model as
 under plain smoothed word frequencies, the base that the model is held against.
@@ -14,7 +19,7 @@ under plain smoothed word frequencies, the base that the model is held against.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,27 +32,46 @@ from aquasentry.llm.storage import written
 from aquasentry.sources.tables import read_table
 
 SMOOTHING = 0.1
-#: Classes: the end of a text, the most frequent words, and groups of words by their last two bytes.
-OWN_CLASS, GROUPS = 11, 20
-CLASSES = 1 + OWN_CLASS + GROUPS
-#: Hashed context features, and tokens per gradient step.
-FEATURE_BITS, STEP_TOKENS, RATE = 13, 8192, 0.3
-#: Words whose counts go out with the tasks; the counts of all others are joined.
-LISTED = 1 << 17
+#: Cells for words without one of their own, by their last two bytes; cell 0 is the end of a text.
+GROUPS = 20
+#: Steps after the first, the share of the way that a weight moves, and the choices that each feature is taken to have seen before.
+STEPS, RATE, PRIOR = 1, 0.5, 5.0
+#: Choices handled at once, and frequent cells whose neighbourhood tells which class a cell belongs to.
+BLOCK, LANDMARKS = 8192, 64
+#: A word is listed if it makes up this part of all tokens, so no more than its inverse are; listed counts go out with the tasks, others are joined.
+LISTED = 2.0**-20
 #: The code that stands for the end of a text.
 END = 0x5EED0FE2D
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Corpus(NamedTuple):
-    """What the counts of all training tokens tell: totals, the listed words by code, and each class's share."""
+    """What the counts of all training tokens tell: totals, the listed words by code, words with own cells, and each cell's smoothed count."""
 
     tokens: int
     distinct: int
     codes: np.ndarray
     counts: np.ndarray
     own: np.ndarray
+    mass: np.ndarray
+
+    @property
+    def classes(self) -> int:
+        """Classes, and at most as many cells in each."""
+        return _classes(self.tokens)
+
+
+class Model(NamedTuple):
+    """``place`` has each cell's class and its number there; ``share`` the frequencies of classes, then of each class's cells."""
+
+    own: np.ndarray
+    place: np.ndarray
     share: np.ndarray
+    rows: int
+    weights: np.ndarray
+
+
+def _classes(tokens: int) -> int:
+    return max(8, int(tokens**0.2))
 
 
 def _with_ends(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,48 +84,55 @@ def _with_ends(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes[at] = w.code
     last = w.data[w.end - 1].astype(np.uint32) | 32
     before = w.data[np.maximum(w.end - 2, w.start)].astype(np.uint32) | 32
-    groups[at] = 1 + OWN_CLASS + (last * 31 + before * 7) % GROUPS
+    groups[at] = 1 + (last * 31 + before * 7) % GROUPS
     return codes, groups, first
 
 
-def _classes(codes: np.ndarray, groups: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The class of each token; ``own`` holds the sorted codes of words with a class of their own."""
+def _cells(codes: np.ndarray, groups: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The cell of each token; ``own`` holds the sorted codes of words with a cell of their own."""
     if len(own):
         at = np.minimum(np.searchsorted(own, codes), len(own) - 1)
-        groups = np.where(own[at] == codes, 1 + at, groups)
+        groups = np.where(own[at] == codes, 1 + GROUPS + at, groups)
     return groups
 
 
-def _features(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Four feature numbers for each token, from the three tokens before it in its text."""
-    place = np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first))
+def _before(cells: np.ndarray, first: np.ndarray, none: int) -> list[np.ndarray]:
+    """The cells one, two and three tokens before each token in its text, or ``none``."""
+    place = np.arange(len(cells)) - np.repeat(first[:-1], np.diff(first))
     back = []
     for n in (1, 2, 3):
-        earlier = np.zeros_like(codes)
-        earlier[n:] = codes[:-n]
-        back.append(np.where(place >= n, earlier, np.uint64(0)))
-    mixed = (back[0], back[0] * np.uint64(3) + mix(back[1]), back[1] + np.uint64(2), back[2] + np.uint64(3))
-    return np.stack([((x * _GOLDEN) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for x in mixed])
+        earlier = np.full_like(cells, none)
+        earlier[n:] = cells[:-n]
+        back.append(np.where(place >= n, earlier, none))
+    return back
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[features[0]]
-    for f in features[1:]:
-        z += weights[f]
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+def _choices(model: Model, cells: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two choices for each token, first all of a class, then all of a cell within it.
+
+    Returns the row of ``share`` that each is made from, what was chosen, and
+    four rows of weights.  No two rows of ``share`` have a row of weights in common.
+    """
+    classes, inside = model.place
+    b1, b2, b3 = _before(cells, first, len(classes) - 1)
+    c1, c2, c3 = classes[b1], classes[b2], classes[b3]
+    own, many = classes[cells], len(classes)
+    each = model.rows // (len(model.share) - 1)
+
+    def hashed(n: int, context: np.ndarray, rows: int) -> np.ndarray:
+        return (mix((context * 8 + n).astype(np.uint64)) % np.uint64(rows)).astype(np.int64)
 
+    by_class = [hashed(n, x, model.rows) for n, x in enumerate((b1, b2, b3, b1 + many * (1 + c2)))]
+    by_cell = [model.rows + own * each + hashed(n, x, each) for n, x in enumerate((c1, c2, c3, b1 + many))]
+    return np.concatenate([np.zeros_like(own), 1 + own]), np.concatenate([own, inside[cells]]), np.concatenate([by_class, by_cell], axis=1)
 
-def _gradient_step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One AdaGrad step on the log-likelihood of the classes."""
-    error = -np.exp(_log_softmax(weights, features))
-    error[np.arange(len(classes)), classes] += 1
+
+def _log_softmax(model: Model, start: np.ndarray, features: np.ndarray) -> np.ndarray:
+    z = np.log(model.share)[start]
     for f in features:
-        order = np.argsort(f, kind="stable")
-        found, start = np.unique(f[order], return_index=True)
-        gradient = np.add.reduceat(error[order], start, axis=0)
-        squares[found] += gradient**2
-        weights[found] += RATE * gradient / np.sqrt(squares[found] + 1)
+        z += model.weights[f]
+    z -= z.max(axis=1, keepdims=True)
+    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -135,71 +166,130 @@ def _word_rows(codes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> pa.
 
 
 def describe(vocabulary: DataFrame) -> Corpus:
-    """Totals and the ``LISTED`` most frequent words, which is all that comes to the driver."""
+    """Totals and the listed words, which is all that comes to the driver."""
     groups = {r.ending: (r.n, r.distinct) for r in vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-    listed = vocabulary.orderBy(F.desc("n"), "word").limit(LISTED).toPandas()
-    codes, counts, endings = listed.word.to_numpy(np.int64).view(np.uint64), listed.n.to_numpy(np.int64), listed.ending.to_numpy(np.int64)
     tokens, distinct = (sum(x[i] for x in groups.values()) for i in (0, 1))
-    frequent = np.flatnonzero(codes != END)[:OWN_CLASS]
+    listed = vocabulary.where(F.col("n") >= tokens * LISTED).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    codes, counts, endings = listed.word.to_numpy(np.int64).view(np.uint64), listed.n.to_numpy(np.int64), listed.ending.to_numpy(np.int64)
+    frequent = np.flatnonzero(codes != END)[: _classes(tokens) ** 2 - GROUPS - 1]
     frequent = frequent[np.argsort(codes[frequent])]
-    mass = np.zeros(CLASSES)
+    mass = np.full(1 + GROUPS, SMOOTHING)
     for ending, (n, different) in groups.items():
-        mass[ending] = n + SMOOTHING * different
-    for place, i in enumerate(frequent):
-        mass[1 + place] = counts[i] + SMOOTHING
-        mass[endings[i]] -= mass[1 + place]
+        mass[ending] += n + SMOOTHING * different
+    np.subtract.at(mass, endings[frequent], counts[frequent] + SMOOTHING)
     order = np.argsort(codes)
-    return Corpus(tokens, distinct, codes[order], counts[order], codes[frequent], np.maximum(mass, 1e-9) / max(mass.sum(), 1e-9))
+    return Corpus(tokens, distinct, codes[order], counts[order], codes[frequent], np.concatenate([np.maximum(mass, SMOOTHING), counts[frequent] + SMOOTHING]))
 
 
-def train(docs: DataFrame, corpus: Corpus, text: str = "text") -> np.ndarray:
-    """Weights by feature and class: the mean over tasks, by tokens, of what gradient steps over their documents gave."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((corpus.own, (np.log(corpus.share) / 4).astype(np.float32)))
-    columns = [f"w{i}" for i in range(CLASSES)]
+def _summed(docs: DataFrame, text: str, own: np.ndarray, shape: tuple[int, int], shared: object, add: Callable) -> np.ndarray:
+    """The sum over all documents of what ``add(sums, shared, cells, first)`` adds to an array of ``shape``."""
+    sent = docs.sparkSession.sparkContext.broadcast((own, shared))
+    columns = [f"c{i}" for i in range(shape[1])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, start = shared.value
-        weights = np.tile(start, (1 << FEATURE_BITS, 1))
-        squares, tokens = np.zeros_like(weights), 0
+        known, given = sent.value
+        sums = np.zeros(shape)
         for batch in slices(batches, text):
             codes, groups, first = _with_ends(words(batch.column(text), fold_case=True))
-            classes, features = _classes(codes, groups, own), _features(codes, first)
-            for i in range(0, len(codes), STEP_TOKENS):
-                _gradient_step(weights, squares, features[:, i : i + STEP_TOKENS], classes[i : i + STEP_TOKENS])
-            tokens += len(codes)
-        if tokens:
-            used = np.flatnonzero(squares.any(axis=1))
-            gained = (weights[used] - start) * np.float32(tokens)
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(np.ascontiguousarray(x)) for x in gained.T)], ["feature", *columns])
-
-    schema = "feature int, " + ", ".join(f"{c} float" for c in columns)
-    sums = docs.select(text).mapInArrow(run, schema).groupBy("feature").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-    weights = np.tile(np.log(corpus.share) / 4, (1 << FEATURE_BITS, 1))
-    weights[sums.feature.to_numpy()] += sums[columns].to_numpy() / max(corpus.tokens, 1)
-    return weights.astype(np.float32)
-
-
-def score(docs: DataFrame, vocabulary: DataFrame, corpus: Corpus, weights: np.ndarray) -> DataFrame:
+            add(sums, given, _cells(codes, groups, known), first)
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(x) for x in sums[used].T.astype(np.float32))], ["row", *columns])
+
+    schema = "row int, " + ", ".join(f"{c} float" for c in columns)
+    rows = docs.select(text).mapInArrow(run, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    sums = np.zeros(shape)
+    sums[rows.row.to_numpy(np.int64)] = rows[columns].to_numpy(np.float64)
+    return sums
+
+
+def _add_neighbours(sums: np.ndarray, landmark: np.ndarray, cells: np.ndarray, first: np.ndarray) -> None:
+    """How often each cell comes up to three tokens after each landmark."""
+    for earlier in _before(cells, first, len(landmark) - 1):
+        near = landmark[earlier]
+        seen = near >= 0
+        sums += np.bincount(cells[seen] * LANDMARKS + near[seen], minlength=sums.size).reshape(sums.shape)
+
+
+def _add_observed(sums: np.ndarray, model: Model, cells: np.ndarray, first: np.ndarray) -> None:
+    """How often each choice was made under each feature."""
+    _, chosen, features = _choices(model, cells, first)
+    for f in features:
+        sums += np.bincount(f * sums.shape[1] + chosen, minlength=sums.size).reshape(sums.shape)
+
+
+def _add_expected(sums: np.ndarray, model: Model, cells: np.ndarray, first: np.ndarray) -> None:
+    """How often the model expects each choice under each feature."""
+    start, _, features = _choices(model, cells, first)
+    for i in range(0, len(start), BLOCK):
+        part = features[:, i : i + BLOCK]
+        expected = np.exp(_log_softmax(model, start[i : i + BLOCK], part))
+        for f in part:
+            order = np.argsort(f, kind="stable")
+            found, begin = np.unique(f[order], return_index=True)
+            sums[found] += np.add.reduceat(expected[order], begin, axis=0)
+
+
+def _divide(cells: np.ndarray, near: np.ndarray, parts: int) -> list[np.ndarray]:
+    """Cells in ``parts`` of even size, cut again and again across the direction in which their neighbourhoods differ most."""
+    if parts == 1:
+        return [cells]
+    if len(cells) > 1:
+        around = near[cells] - near[cells].mean(axis=0)
+        cells = cells[np.argsort(around @ np.linalg.svd(around, full_matrices=False)[2][0], kind="stable")]
+    left = parts // 2
+    cut = len(cells) * left // parts
+    return _divide(cells[:cut], near, left) + _divide(cells[cut:], near, parts - left)
+
+
+def train(docs: DataFrame, corpus: Corpus, text: str = "text") -> Model:
+    """Sort cells into classes, then fit the weights of both choices to all documents."""
+    many, classes = len(corpus.mass), corpus.classes
+    landmark = np.full(many + 1, -1)
+    landmark[np.argsort(-corpus.mass, kind="stable")[:LANDMARKS]] = np.arange(min(LANDMARKS, many))
+    near = _summed(docs, text, corpus.own, (many, LANDMARKS), landmark, _add_neighbours)
+    near = np.sqrt(near / np.maximum(near.sum(axis=1, keepdims=True), 1))
+    # One more cell and class stand for what comes before a text.
+    place, share = np.full((2, many + 1), classes), np.full((1 + classes, classes), 1e-9)
+    for i, cells in enumerate(_divide(np.arange(many), near, classes)):
+        place[:, cells] = np.full(len(cells), i), np.arange(len(cells))
+        share[0, i] += corpus.mass[cells].sum()
+        share[1 + i, : len(cells)] += corpus.mass[cells]
+    share /= share.sum(axis=1, keepdims=True)
+    each = 1 + int(256 * max(corpus.tokens, 1) ** 0.25) // classes
+    rows = each * classes
+    model = Model(corpus.own, place, share.astype(np.float32), rows, np.zeros((2 * rows, classes), np.float32))
+    observed = _summed(docs, text, corpus.own, model.weights.shape, model._replace(weights=None), _add_observed)
+    usual = share[np.concatenate([np.zeros(rows, np.int64), 1 + np.repeat(np.arange(classes), each)])]
+    # Without weights the model expects the usual shares, so the first step needs no pass of its own.
+    expected = observed.sum(axis=1, keepdims=True) * usual
+    for step in range(1 + STEPS):
+        if step:
+            expected = _summed(docs, text, corpus.own, model.weights.shape, model, _add_expected)
+        # The gradient is observed less expected; the difference of logarithms is it in proportion to what was expected.
+        gained = np.log(observed + PRIOR * usual) - np.log(expected + PRIOR * usual)
+        model = model._replace(weights=(model.weights + RATE * gained).astype(np.float32))
+    return model
+
+
+def score(docs: DataFrame, vocabulary: DataFrame, corpus: Corpus, model: Model) -> DataFrame:
     """Score each whole ``text`` of ``docs``; a null text is an empty one, which has one token, its end.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` and ``score``, the log10 probabilities of the text under
     smoothed word frequencies and under the model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((corpus, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((corpus, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = shared.value
-        share = np.log(known.share).astype(np.float32)
+        known, learned = shared.value
         for batch in slices(batches, "text"):
             codes, groups, first = _with_ends(words(batch.column("text"), fold_case=True))
-            classes, features = _classes(codes, groups, known.own), _features(codes, first)
-            gain = np.empty(len(codes))
-            for i in range(0, len(codes), STEP_TOKENS):
-                own = classes[i : i + STEP_TOKENS]
-                gain[i : i + STEP_TOKENS] = _log_softmax(model, features[:, i : i + STEP_TOKENS])[np.arange(len(own)), own] - share[own]
-            gain /= np.log(10)
+            start, chosen, features = _choices(learned, _cells(codes, groups, known.own), first)
+            gain = -np.log(learned.share[start, chosen].astype(np.float64))
+            for i in range(0, len(start), BLOCK):
+                own = chosen[i : i + BLOCK]
+                gain[i : i + BLOCK] += _log_softmax(learned, start[i : i + BLOCK], features[:, i : i + BLOCK])[np.arange(len(own)), own]
+            gain = (gain[: len(codes)] + gain[len(codes) :]) / np.log(10)
             text_of = np.repeat(np.arange(len(batch)), np.diff(first))
             listed = np.zeros(len(codes), dtype=bool)
             counts = np.zeros(len(codes), dtype=np.int64)

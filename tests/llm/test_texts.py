@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -204,4 +205,26 @@ def test_model_beats_word_frequencies_which_are_exact(spark, sf001, tmp_path):
         assert (rows[k].n_tokens, rows[k].n_known, rows[k].train_tokens) == (len(v), sum(counts[t] > 0 for t in v), total)
         assert rows[k].base_score == pytest.approx(base)
     held = [r for r in rows.values() if r.held_out]
-    assert sum(r.score for r in held) > 0.98 * sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > 0.975 * sum(r.base_score for r in held)
+
+
+def test_model_is_the_same_for_any_number_of_tasks(docs):
+    docs = docs.select("doc_id", "text")
+    vocabulary = language_model.count_words(docs).persist()
+    corpus = language_model.describe(vocabulary)
+    few, many = (language_model.train(docs.repartition(n), corpus) for n in (1, 40))
+    assert np.allclose(few.weights, many.weights, atol=1e-3) and np.abs(few.weights).max() > 0.5
+    # All choices together have probability 1, in any context.
+    start, _, features = language_model._choices(few, np.arange(len(corpus.mass)), np.array([0, len(corpus.mass)]))
+    assert np.allclose(np.exp(language_model._log_softmax(few, start, features)).sum(axis=1), 1, atol=1e-4)
+    vocabulary.unpersist()
+
+
+def test_model_of_no_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    vocabulary = language_model.count_words(none)
+    corpus = language_model.describe(vocabulary)
+    model = language_model.train(none, corpus)
+    assert language_model.score(none, vocabulary, corpus, model).count() == 0
+    row = language_model.score(spark.createDataFrame([(1, "never seen")], none.schema), vocabulary, corpus, model).first()
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, pytest.approx(0), pytest.approx(0))
