@@ -127,12 +127,14 @@ def _choices(model: Model, cells: np.ndarray, first: np.ndarray) -> tuple[np.nda
     return np.concatenate([np.zeros_like(own), 1 + own]), np.concatenate([own, inside[cells]]), np.concatenate([by_class, by_cell], axis=1)
 
 
-def _log_softmax(model: Model, start: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = np.log(model.share)[start]
+def _odds(model: Model, start: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logarithms of the odds of all choices, the odds, and their sums; the bounds keep sums within single precision."""
+    z = np.log(model.share).take(start, axis=0)
     for f in features:
-        z += model.weights[f]
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        z += model.weights.take(f, axis=0)
+    np.clip(z, -80, 80, out=z)
+    odds = np.exp(z)
+    return z, odds, odds @ np.ones(odds.shape[1], odds.dtype)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -222,11 +224,13 @@ def _add_expected(sums: np.ndarray, model: Model, cells: np.ndarray, first: np.n
     start, _, features = _choices(model, cells, first)
     for i in range(0, len(start), BLOCK):
         part = features[:, i : i + BLOCK]
-        expected = np.exp(_log_softmax(model, start[i : i + BLOCK], part))
+        _, expected, total = _odds(model, start[i : i + BLOCK], part)
+        expected /= total[:, None]
         for f in part:
-            order = np.argsort(f, kind="stable")
-            found, begin = np.unique(f[order], return_index=True)
-            sums[found] += np.add.reduceat(expected[order], begin, axis=0)
+            order = np.argsort(f)
+            ordered = f[order]
+            begin = np.flatnonzero(np.diff(ordered, prepend=-1))
+            sums[ordered[begin]] += np.add.reduceat(expected.take(order, axis=0), begin, axis=0)
 
 
 def _divide(cells: np.ndarray, near: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -288,7 +292,8 @@ def score(docs: DataFrame, vocabulary: DataFrame, corpus: Corpus, model: Model)
             gain = -np.log(learned.share[start, chosen].astype(np.float64))
             for i in range(0, len(start), BLOCK):
                 own = chosen[i : i + BLOCK]
-                gain[i : i + BLOCK] += _log_softmax(learned, start[i : i + BLOCK], features[:, i : i + BLOCK])[np.arange(len(own)), own]
+                z, _, total = _odds(learned, start[i : i + BLOCK], features[:, i : i + BLOCK])
+                gain[i : i + BLOCK] += z[np.arange(len(own)), own] - np.log(total)
             gain = (gain[: len(codes)] + gain[len(codes) :]) / np.log(10)
             text_of = np.repeat(np.arange(len(batch)), np.diff(first))
             listed = np.zeros(len(codes), dtype=bool)

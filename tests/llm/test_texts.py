@@ -214,9 +214,10 @@ def test_model_is_the_same_for_any_number_of_tasks(docs):
     corpus = language_model.describe(vocabulary)
     few, many = (language_model.train(docs.repartition(n), corpus) for n in (1, 40))
     assert np.allclose(few.weights, many.weights, atol=1e-3) and np.abs(few.weights).max() > 0.5
-    # All choices together have probability 1, in any context.
-    start, _, features = language_model._choices(few, np.arange(len(corpus.mass)), np.array([0, len(corpus.mass)]))
-    assert np.allclose(np.exp(language_model._log_softmax(few, start, features)).sum(axis=1), 1, atol=1e-4)
+    # Without weights, the two choices and a word's share of its cell give the plain frequency of the word.
+    classes, inside = few.place[:, :-1]
+    both = few.share[0, classes] * few.share[1 + classes, inside]
+    assert np.allclose(both, corpus.mass / corpus.mass.sum(), atol=1e-5)
     vocabulary.unpersist()
 
 
