@@ -6,9 +6,9 @@ indexed: the rarest tokens first, by counts over all documents, and some more
 than the least number, which tells real pairs from documents that only share a
 passage.  Buckets of tokens first link their members to one leader, anew in a few rounds; that joins
 groups of near copies without listing their pairs.  What is still apart meets
-in buckets of single tokens where they are rare, and of combinations of several
-where many groups share them; the sets of a bucket are compared inside the task
-by short sketches.  Every pair left is verified on the whole sets.
+in buckets of single tokens, and of combinations of several where very many
+groups share them.  Of buckets with the same sets one is enough; its sets are
+compared inside the task by short sketches.  Every pair left is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquasentry.llm.batches import Words, mix, slices, span_codes, window_starts, words
@@ -31,8 +31,9 @@ COUNTER_BITS = 17
 SHARED = 16
 #: Rounds of comparing the sets of each bucket with one leader, and how many bits of their sketches may differ there.
 LEADER_ROUNDS, NEAR_BITS = 3, 16
-#: A token in the prefixes of more separate groups than this is indexed in combinations.
-RARE_GROUPS = 16
+#: A token in the prefixes of more separate groups than this is indexed in combinations.  A set has hundreds of
+#: those, which cost about as much as comparing it with so many others for each of its tokens.
+RARE_GROUPS = 1_000
 #: Sets of one bucket that a task compares with each other; larger buckets are split.
 BUCKET_SETS = 10_000
 #: 64-bit words of a set's parities: whether it has an odd number of tokens at each place.
@@ -172,6 +173,19 @@ def combinations(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("key", "n", "component", "codes", "common").mapInArrow(run, "key long, n int, component long, token long, part int, own boolean")
 
 
+def telling_buckets(index: DataFrame, bucket: list[str], apart: str, *member: str) -> DataFrame:
+    """Leave out buckets in which all rows have the same ``apart``, and all but one of those with the same members.
+
+    Tokens of a shared passage mostly are in the same sets, so a few buckets
+    tell as much as all.  ``alike`` is how many buckets the one stands for.
+    """
+    index = written(index, "shingle_join")
+    low, high = F.min(apart).alias("least"), F.max(apart).alias("most")
+    buckets = index.groupBy(*bucket).agg(low, high, F.bit_xor(F.xxhash64(*member)).alias("members"), F.count("*").alias("size")).where("least < most")
+    one = buckets.groupBy("members", "size", "least", "most").agg(F.min(F.struct(*bucket)).alias("one"), F.count("*").alias("alike"))
+    return written(index.join(one.select("one.*", "alike"), bucket), "shingle_join")
+
+
 def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that share a bucket (``token``, ``part``) and can be alike by their parities.
 
@@ -179,19 +193,18 @@ def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     leave the task.  A bucket of very many sets is dealt to several tasks, each
     with two slices of it.
     """
-    index = written(index, "shingle_join")
     slices_of = F.ceil(F.col("count") / BUCKET_SETS).cast("int")
     large = index.groupBy("token", "part").count().where(F.col("count") > BUCKET_SETS).select("token", "part", slices_of.alias("slices"))
     own_slice = F.pmod(F.xxhash64("key"), F.col("slices")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda i: F.struct(F.least(i, F.col("slice")).alias("low"), F.greatest(i, F.col("slice")).alias("high")))
     split = index.join(large, ["token", "part"], "left").na.fill(1, ["slices"]).withColumn("slice", own_slice).withColumn("cell", F.explode(others))
-    rows = split.join(sets.select("key", "parity"), "key").select("token", "part", "cell.low", "cell.high", "slice", "key", "n", "component", "own", "parity")
+    rows = split.join(sets.select("key", "parity"), "key").select("token", "part", "cell.low", "cell.high", "slice", "key", "n", "component", "own", "alike", "parity")
 
     def compare(batch: pa.Table) -> pa.RecordBatch:
         bucket, low, high, slice_of, key, n, component, own = (batch[c].to_numpy() for c in ("bucket", "low", "high", "slice", "key", "n", "component", "own"))
         parity = batch["parity"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
-        single = batch["part"].to_numpy() == 0
-        found, first, distance = [np.zeros((0, 5), dtype=np.int64)], np.arange(len(key)), 1
+        single, stands_for = batch["part"].to_numpy() == 0, batch["alike"].to_numpy()
+        found, weights, first, distance = [np.zeros((0, 5), dtype=np.int64)], [np.zeros(0, dtype=np.int64)], np.arange(len(key)), 1
         while len(first):
             first = first[first + distance < len(key)]
             first = first[bucket[first] == bucket[first + distance]]
@@ -204,8 +217,11 @@ def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             i, j = i[alike], j[alike]
             i, j = np.where(key[i] < key[j], i, j), np.where(key[i] < key[j], j, i)
             found.append(np.stack([key[i], key[j], n[i], n[j], single[i]], axis=1))
+            weights.append(stands_for[i])
             distance += 1
-        pairs, times = np.unique(np.concatenate(found), axis=0, return_counts=True)
+        pairs, pair_of = np.unique(np.concatenate(found), axis=0, return_inverse=True)
+        times = np.zeros(len(pairs), dtype=np.int64)
+        np.add.at(times, pair_of, np.concatenate(weights))
         columns = [*pairs.T, times]
         return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["a", "b", "n_a", "n_b", "single", "times"])
 
@@ -294,13 +310,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     indexed = written(prefixes(docs, width, percent, token_counts(docs, width)), "shingle_join")
-    # Dealt by token: grouping, join and removal of repeats then need no further shuffle.
+    # Dealt by token once: the window and the removal of repeats need no further shuffle.
     tokens = indexed.select("key", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("token")).repartition("token")
     # Tokens of more than one set lead to candidates; equal sets have one key.
-    common = tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
-    hits = tokens.join(common, "token").distinct()
+    same = Window.partitionBy("token")
+    common = tokens.withColumn("low", F.min("key").over(same)).withColumn("high", F.max("key").over(same)).where("low < high")
+    hits = written(common.select("key", "n", "token").distinct(), "shingle_join")
     enough = hits.groupBy("key").agg(F.count("*").alias("hits"), F.first("n").alias("size")).where(F.col("hits") >= _must_share(F.col("size"), percent)).select("key")
-    hits = written(hits.join(enough, "key"), "shingle_join")
+    hits = telling_buckets(hits.join(enough, "key"), ["token"], "key", "key")
     ids = indexed.where(F.size("prefix") > 0).join(hits.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     sets = written(_sets_of(docs, written(ids, "shingle_join"), width), "shingle_join")
 
@@ -320,13 +337,13 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     # What is still apart although it shares tokens: compare across groups.
     placed = _placed(hits, groups)
-    spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.approx_count_distinct("component").alias("groups")).where("low < high")
+    spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.approx_count_distinct("component", 0.2).alias("groups")).where("low < high")
     placed = written(placed.join(spread.select("token", "groups"), "token"), "shingle_join")
-    rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"), F.lit(True).alias("own"))
-    crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").agg(F.collect_list("token").alias("common"))
-    crowded = crowded.where(F.size("common") >= F.least(F.lit(2), _must_share(F.col("n"), percent)))
-    combined = combinations(crowded.join(sets.select("key", "codes"), "key"), percent)
-    more = written(verified(met_in_buckets(rare.union(combined), sets, percent), sets, percent), "shingle_join")
+    rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"), F.lit(True).alias("own"), "alike")
+    crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").agg(F.collect_list("token").alias("common"), F.sum("alike").alias("frequent"))
+    crowded = crowded.where(F.col("frequent") >= F.least(F.lit(2), _must_share(F.col("n"), percent)))
+    combined = telling_buckets(combinations(crowded.join(sets.select("key", "codes"), "key"), percent), ["token", "part"], "component", "key", "own")
+    more = written(verified(met_in_buckets(rare.unionByName(combined), sets, percent), sets, percent), "shingle_join")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

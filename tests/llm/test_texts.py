@@ -141,6 +141,27 @@ def test_a_word_in_many_groups_links_texts_that_share_no_other(spark):
     assert found == {i: 0 for i in range(60)} | {60: 60, 61: 61}
 
 
+def test_texts_of_one_template_meet_in_few_buckets(spark, monkeypatch):
+    shared = " ".join(f"form{i}" for i in range(80))
+    rows = [(i, shared + "".join(f" own{i}x{j}" for j in range(20))) for i in range(60)]
+    rows.append((60, rows[7][1].replace("own7x3", "changed")))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    compare, met = shingle_join.met_in_buckets, []
+
+    def counted(index, *rest):
+        met.append(index.count())
+        return compare(index, *rest)
+
+    monkeypatch.setattr(shingle_join, "met_in_buckets", counted)
+    expected = {i: i for i in range(60)} | {60: 7}
+    assert {r.doc_id: r.component_id for r in shingle_join.link_documents(docs, width=1, percent=80).collect()} == expected
+    assert met[0] <= 2 * len(rows)
+    # The same by combinations of tokens, and without the leaders that link most near copies before.
+    monkeypatch.setattr(shingle_join, "RARE_GROUPS", 16)
+    monkeypatch.setattr(shingle_join, "NEAR_BITS", -1)
+    assert {r.doc_id: r.component_id for r in shingle_join.link_documents(docs, width=1, percent=80).collect()} == expected
+
+
 def test_repeated_windows_are_removed(docs, texts):
     seen, expected = set(), {}
     for k, t in sorted(texts.items()):
