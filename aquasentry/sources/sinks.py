@@ -71,7 +71,8 @@ def land_messages(df: DataFrame, path: str, topic: str, max_records_per_file: in
             cols.append(F.lit(topic).alias("topic"))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    writer = df.select(*cols).write.mode("append").partitionBy("topic", "partition")
+    # Gathered by topic partition, or each task would add a small file to every one and a reader would take thousands of batches.
+    writer = df.select(*cols).hint("rebalance", "topic", "partition").write.mode("append").partitionBy("topic", "partition")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(path)

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from aquasentry.session import run_dir
-from aquasentry.sources.sinks import read_index, read_topics, write_index, write_messages
+from aquasentry.sources.sinks import land_messages, read_index, read_topics, write_index, write_messages
 
 
 def test_index_write_replaces_contents(spark):
@@ -36,3 +36,12 @@ def test_incomplete_index_version_is_never_read(spark):
     ).parquet(f"{root}/plant_docs/version=99999999999999999999-dead")
     back = read_index(spark, "plant_docs", "parquet", root)
     assert back.count() == 5 and {r.doc for r in back.collect()} == {"done"}
+
+
+def test_landed_files_do_not_grow_with_the_tasks_that_write_them(spark):
+    root = run_dir(spark, "test_landing")
+    messages = spark.range(0, 4000, 1, 40).selectExpr("CAST(id % 5 AS INT) AS partition", "id AS offset", "encode(CAST(id AS STRING), 'UTF-8') AS value")
+    land_messages(messages, root, "telemetry")
+    landed = spark.read.parquet(root)
+    assert len(landed.inputFiles()) == 5
+    assert sorted(r.offset for r in landed.select("offset").collect()) == list(range(4000))
