@@ -4,11 +4,11 @@ Two sets with a Jaccard similarity of at least t share most of their first
 tokens in any order common to all sets.  So only a prefix of each set is
 indexed: the rarest tokens first, by counts over all documents, and some more
 than the least number, which tells real pairs from documents that only share a
-passage.  Buckets of tokens first link their members to one leader, anew in a few rounds; that joins
-groups of near copies without listing their pairs.  What is still apart meets
+passage.  First each set is linked to the nearest ones in a few of its tokens' buckets, anew in a few rounds; that
+joins groups of near copies without listing their pairs.  What is still apart meets
 in buckets of single tokens, and of combinations of several where very many
 groups share them.  Of buckets with the same sets one is enough; its sets are
-compared inside the task by short sketches.  Every pair left is verified on the whole sets.
+compared inside the task by their parities.  Every pair left is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from aquasentry.sources.tables import read_table
 COUNTER_BITS = 17
 #: Tokens of a prefix beyond what could differ: so many must two alike sets share.
 SHARED = 16
-#: Rounds of comparing the sets of each bucket with one leader, and how many bits of their sketches may differ there.
-LEADER_ROUNDS, NEAR_BITS = 3, 16
+#: Rounds of linking each set to near ones, the buckets that it looks for them in each time, and how many sets it meets there to either side.
+NEAR_ROUNDS, NEAR_BUCKETS, NEAR_SETS = 2, 4, 500
+#: Bits of their parities that near sets may differ in; about 512 differ between unrelated large sets.
+NEAR_BITS = 440
 #: A token in the prefixes of more separate groups than this is indexed in combinations.  A set has hundreds of
 #: those, which cost about as much as comparing it with so many others for each of its tokens.
 RARE_GROUPS = 1_000
@@ -108,10 +110,6 @@ def _must_share(n: Column, percent: int) -> Column:
     return F.least(F.lit(SHARED), F.ceil(least * percent / 100))
 
 
-def _near_in_size(percent: int) -> Column:
-    return (F.col("n_a") * percent <= F.col("n_b") * 100) & (F.col("n_b") * percent <= F.col("n_a") * 100)
-
-
 def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """Add the columns of both sets of each pair (``a``, ``b``).  Most sets are in no pair; they stay where they are."""
     pairs = written(pairs.select("a", "b"), "shingle_join")
@@ -122,13 +120,6 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets can be alike: each place where their parities differ stands for a token that only one has."""
-    rough = _with_sets(pairs, sets, "size", "parity")
-    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-    return rough.where(differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
-
-
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are alike."""
     both = F.size(F.array_intersect("codes_a", "codes_b"))
@@ -248,6 +239,39 @@ def met_in_buckets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.where((F.col("single") == 0) | (F.col("rare") >= least - 1)).select("a", "b")
 
 
+def nearest_in_buckets(index: DataFrame, percent: int) -> DataFrame:
+    """For each set of ``index`` (``token``, ``key``, ``n``, ``component``, ``parity``) the nearest of another group, if one can be alike.
+
+    At most one pair leaves the task per row, however many sets share a bucket.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token, key, n, component = (batch.column(c).to_numpy() for c in ("token", "key", "n", "component"))
+            parity = batch.column("parity").flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
+            least, nearest = np.full(len(key), NEAR_BITS + 1), np.full(len(key), -1)
+            first = np.arange(len(key))
+            for distance in range(1, NEAR_SETS + 1):
+                first = first[first + distance < len(key)]
+                first = first[token[first] == token[first + distance]]
+                if not len(first):
+                    break
+                i, j = first, first + distance
+                meet = (component[i] != component[j]) & (n[i] * percent <= n[j] * 100) & (n[j] * percent <= n[i] * 100)
+                i, j = i[meet], j[meet]
+                apart = np.bitwise_count(parity[i] ^ parity[j]).sum(axis=1, dtype=np.int64)
+                alike = apart * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
+                for one, other in ((i, j), (j, i)):
+                    nearer = alike & (apart < least[one])
+                    least[one[nearer]], nearest[one[nearer]] = apart[nearer], other[nearer]
+            found = np.flatnonzero(nearest >= 0)
+            pairs = np.unique(np.sort(np.stack([key[found], key[nearest[found]]], axis=1), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in pairs.T], ["a", "b"])
+
+    rows = index.select("token", "key", "n", "component", "parity").repartition("token").sortWithinPartitions("token", F.xxhash64("key", "token"))
+    return rows.mapInArrow(run, "a long, b long").distinct()
+
+
 def _placed(hits: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Add each set's ``component`` so far; its own key where nothing links it."""
     if groups is None:
@@ -255,23 +279,6 @@ def _placed(hits: DataFrame, groups: DataFrame | None) -> DataFrame:
     return hits.join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
 
 
-def sketches(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """64 bits per set; the more alike two sets are, the fewer of them differ.
-
-    Tokens fall into 64 bins by hash, and each bin gives one bit of its least hash.
-    """
-    hashes = mix(codes ^ np.uint64(2))
-    set_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((hashes, set_of))
-    hashes, set_of = hashes[order], set_of[order]
-    bins = hashes >> np.uint64(58)
-    least = np.ones(len(hashes), dtype=bool)
-    least[1:] = (bins[1:] != bins[:-1]) | (set_of[1:] != set_of[:-1])
-    found = np.zeros(len(bounds) - 1, dtype=np.uint64)
-    np.bitwise_or.at(found, set_of[least], (hashes[least] & np.uint64(1)) << bins[least])
-    return found.view(np.int64)
-
-
 def parities(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """``PARITY_WORDS`` numbers per set: tokens fall to a bit by hash and flip it."""
     hashes = mix(codes ^ np.uint64(5))
@@ -291,10 +298,10 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(codes.view(np.int64)))
             places = pa.array(np.arange(len(bounds), dtype=np.int32) * PARITY_WORDS)
             parity = pa.ListArray.from_arrays(places, pa.array(parities(codes, bounds)))
-            columns = [batch.column("key"), pa.array(np.diff(bounds).astype(np.int32)), sets, pa.array(sketches(codes, bounds)), parity]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "codes", "sketch", "parity"])
+            columns = [batch.column("key"), pa.array(np.diff(bounds).astype(np.int32)), sets, parity]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "codes", "parity"])
 
-    return texts.mapInArrow(run, "key long, size int, codes array<long>, sketch long, parity array<long>")
+    return texts.mapInArrow(run, "key long, size int, codes array<long>, parity array<long>")
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -321,17 +328,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ids = indexed.where(F.size("prefix") > 0).join(hits.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     sets = written(_sets_of(docs, written(ids, "shingle_join"), width), "shingle_join")
 
-    # Each set against the leader of one of its tokens whose sketch is nearest; other leaders in the next round.
-    marked = hits.join(sets.select("key", "sketch"), "key")
+    # Near copies have most tokens in common, so the same few of them come first in a random order.
+    orders = [F.min_by("token", F.xxhash64("token", F.lit(i))) for i in range(NEAR_ROUNDS * NEAR_BUCKETS)]
+    marked = written(hits.groupBy("key", "n").agg(F.array(*orders).alias("tokens")).join(sets.select("key", "parity"), "key"), "shingle_join")
     links = groups = None
-    for turn in range(LEADER_ROUNDS):
-        placed = _placed(marked, groups)
-        leaders = placed.groupBy("token").agg(F.max(F.struct(F.xxhash64("key", "token", F.lit(turn)).alias("by"), "key", "n", "component", "sketch")).alias("leader"))
-        apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("leader.sketch")))
-        led = placed.join(leaders, "token").where((F.col("component") != F.col("leader.component")) & (apart <= NEAR_BITS))
-        led = led.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("n_a"), F.col("key").alias("b"), F.col("n").alias("n_b"), apart.alias("apart")).where(_near_in_size(percent))
-        nearest = led.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
-        found = verified(possible(nearest, sets, percent), sets, percent)
+    for turn in range(NEAR_ROUNDS):
+        buckets = F.array_distinct(F.slice("tokens", 1 + turn * NEAR_BUCKETS, NEAR_BUCKETS))
+        near = nearest_in_buckets(_placed(marked, groups).withColumn("token", F.explode(buckets)), percent)
+        found = verified(near, sets, percent)
         links = written(links.union(found) if links else found, "shingle_join")
         groups = connected_components(links)
 

@@ -162,6 +162,31 @@ def test_texts_of_one_template_meet_in_few_buckets(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in shingle_join.link_documents(docs, width=1, percent=80).collect()} == expected
 
 
+def test_a_large_group_of_near_copies_leaves_few_pairs(spark, monkeypatch):
+    draw = random.Random(5)
+    sets = []
+    for i in range(250):
+        changed = set(draw.sample(range(200), 12))
+        sets.append({f"own{i}x{j}" if j in changed else f"form{j}" for j in range(200)})
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    compare, pairs = shingle_join.met_in_buckets, []
+
+    def counted(*args):
+        found = compare(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(shingle_join, "met_in_buckets", counted)
+    docs = spark.createDataFrame([(i, " ".join(sorted(words))) for i, words in enumerate(sets)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.link_documents(docs, width=1, percent=80).collect()} == dict(enumerate(group))
+    assert pairs[0] <= len(sets)
+
+
 def test_repeated_windows_are_removed(docs, texts):
     seen, expected = set(), {}
     for k, t in sorted(texts.items()):
