@@ -110,11 +110,15 @@ def _must_share(n: Column, percent: int) -> Column:
     return F.least(F.lit(SHARED), F.ceil(least * percent / 100))
 
 
+def needed_sets(sets: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """The columns of the sets that ``keys`` names.  Whole sets are large and few are needed; the others stay where they are."""
+    return sets.select("key", *columns).join(broadcast_if_few(written(keys.select("key").distinct(), "shingle_join")), "key", "left_semi")
+
+
 def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """Add the columns of both sets of each pair (``a``, ``b``).  Most sets are in no pair; they stay where they are."""
+    """Add the columns of both sets of each pair (``a``, ``b``)."""
     pairs = written(pairs.select("a", "b"), "shingle_join")
-    paired = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "shingle_join")
-    needed = sets.select("key", *columns).join(paired, "key", "left_semi")
+    needed = needed_sets(sets, pairs.select(F.explode(F.array("a", "b")).alias("key")), *columns)
     for side in ("a", "b"):
         pairs = pairs.join(needed.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
     return pairs
@@ -345,8 +349,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     placed = written(placed.join(spread.select("token", "groups"), "token"), "shingle_join")
     rare = placed.where(F.col("groups") <= RARE_GROUPS).select("key", "n", "component", "token", F.lit(0).alias("part"), F.lit(True).alias("own"), "alike")
     crowded = placed.where(F.col("groups") > RARE_GROUPS).groupBy("key", "n", "component").agg(F.collect_list("token").alias("common"), F.sum("alike").alias("frequent"))
-    crowded = crowded.where(F.col("frequent") >= F.least(F.lit(2), _must_share(F.col("n"), percent)))
-    combined = telling_buckets(combinations(crowded.join(sets.select("key", "codes"), "key"), percent), ["token", "part"], "component", "key", "own")
+    crowded = written(crowded.where(F.col("frequent") >= F.least(F.lit(2), _must_share(F.col("n"), percent))), "shingle_join")
+    combined = telling_buckets(combinations(crowded.join(needed_sets(sets, crowded, "codes"), "key"), percent), ["token", "part"], "component", "key", "own")
     more = written(verified(met_in_buckets(rare.unionByName(combined), sets, percent), sets, percent), "shingle_join")
     if not more.isEmpty():
         groups = connected_components(links.union(more))

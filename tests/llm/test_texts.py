@@ -187,6 +187,30 @@ def test_a_large_group_of_near_copies_leaves_few_pairs(spark, monkeypatch):
     assert pairs[0] <= len(sets)
 
 
+def test_sets_that_are_not_needed_stay_where_they_are(spark, tmp_path):
+    spark.range(2000).select(F.col("id").alias("key"), F.array("id").alias("codes")).write.parquet(f"{tmp_path}/sets")
+    found = shingle_join.needed_sets(spark.read.parquet(f"{tmp_path}/sets"), spark.range(5, 8).select(F.col("id").alias("key")), "codes")
+    assert sorted(tuple(r) for r in found.collect()) == [(i, [i]) for i in (5, 6, 7)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_whole_sets_go_out_only_for_combinations(spark, monkeypatch):
+    # No word is in many groups here, so no set is indexed by combinations.
+    docs = spark.createDataFrame([(i, f"a{i // 2} b{i // 2} c{i // 2} d{i // 2} e{i // 2} own{i}") for i in range(40)], "doc_id long, text string")
+    combine, sizes = shingle_join.combinations, []
+
+    def counted(sets, percent):
+        plan = sets._jdf.queryExecution().optimizedPlan().toString()
+        sizes.append((sets.count(), "LeftSemi" in plan))
+        return combine(sets, percent)
+
+    monkeypatch.setattr(shingle_join, "combinations", counted)
+    found = {r.doc_id: r.component_id for r in shingle_join.link_documents(docs, width=1, percent=70).collect()}
+    assert found == {i: i // 2 * 2 for i in range(40)}
+    assert sizes == [(0, True)]
+
+
 def test_repeated_windows_are_removed(docs, texts):
     seen, expected = set(), {}
     for k, t in sorted(texts.items()):
