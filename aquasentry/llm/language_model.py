@@ -36,8 +36,12 @@ SMOOTHING = 0.1
 GROUPS = 20
 #: Steps after the first, the share of the way that a weight moves, and the choices that each feature is taken to have seen before.
 STEPS, RATE, PRIOR = 1, 0.5, 5.0
-#: Choices handled at once, and frequent cells whose neighbourhood tells which class a cell belongs to.
-BLOCK, LANDMARKS = 8192, 64
+#: Choices whose odds are handled at once, and that are summed at once; frequent cells whose neighbourhood tells which class a cell belongs to.
+BLOCK, SUMMED, LANDMARKS = 4096, 32768, 64
+#: The largest logarithm of a weight; four of them with a frequency stay within single precision.
+LARGEST = 20.0
+#: Tasks per core that sum over documents.  Each sends sums of the same size, so their number must not follow the input.
+TASKS = 2
 #: A word is listed if it makes up this part of all tokens, so no more than its inverse are; listed counts go out with the tasks, others are joined.
 LISTED = 2.0**-20
 #: The code that stands for the end of a text.
@@ -61,7 +65,7 @@ class Corpus(NamedTuple):
 
 
 class Model(NamedTuple):
-    """``place`` has each cell's class and its number there; ``share`` the frequencies of classes, then of each class's cells."""
+    """``place`` has each cell's class and its number there; ``share`` the frequencies of classes, then of each class's cells.  ``weights`` multiply them."""
 
     own: np.ndarray
     place: np.ndarray
@@ -107,34 +111,55 @@ def _before(cells: np.ndarray, first: np.ndarray, none: int) -> list[np.ndarray]
     return back
 
 
-def _choices(model: Model, cells: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two choices for each token, first all of a class, then all of a cell within it.
+def _contexts(model: Model, cells: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each token's two choices depend on, as numbers: for its class, the cells before it; for its cell, its class and the cell and classes before it.
+
+    In sorted order, contexts with the same first or last feature are neighbours.
+    """
+    classes, inside = model.place
+    bits = len(model.share).bit_length()
+    b1, b2, b3 = ((classes << bits | inside)[x] for x in _before(cells, first, len(classes) - 1))
+    return (b1 << 2 * bits | b2) << 2 * bits | b3, ((classes[cells] << 2 * bits | b1) << bits | b2 >> bits) << bits | b3 >> bits
+
 
-    Returns the row of ``share`` that each is made from, what was chosen, and
-    four rows of weights.  No two rows of ``share`` have a row of weights in common.
+def _features(model: Model, for_class: np.ndarray, for_cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For contexts of the first, then of the second choice: the row of ``share`` that each is made from, and four rows of weights.
+
+    No two rows of ``share`` have a row of weights in common.
     """
     classes, inside = model.place
-    b1, b2, b3 = _before(cells, first, len(classes) - 1)
-    c1, c2, c3 = classes[b1], classes[b2], classes[b3]
-    own, many = classes[cells], len(classes)
+    many, bits = len(classes), len(model.share).bit_length()
     each = model.rows // (len(model.share) - 1)
+    cell = np.zeros(1 << 2 * bits, dtype=np.int64)
+    cell[classes << bits | inside] = np.arange(many)
+    every = np.arange(1 << bits)
 
     def hashed(n: int, context: np.ndarray, rows: int) -> np.ndarray:
         return (mix((context * 8 + n).astype(np.uint64)) % np.uint64(rows)).astype(np.int64)
 
-    by_class = [hashed(n, x, model.rows) for n, x in enumerate((b1, b2, b3, b1 + many * (1 + c2)))]
-    by_cell = [model.rows + own * each + hashed(n, x, each) for n, x in enumerate((c1, c2, c3, b1 + many))]
-    return np.concatenate([np.zeros_like(own), 1 + own]), np.concatenate([own, inside[cells]]), np.concatenate([by_class, by_cell], axis=1)
+    def field(context: np.ndarray, place: int, width: int) -> np.ndarray:
+        return context >> place * bits & (1 << width * bits) - 1
+
+    b1, b2, b3 = (field(for_class, place, 2) for place in (4, 2, 0))
+    by_class = [*(hashed(n, cell, model.rows)[x] for n, x in enumerate((b1, b2, b3))), hashed(3, cell[b1] + many * (1 + (b2 >> bits)), model.rows)]
+    own, b1, c1, c2, c3 = (field(for_cell, *x) for x in ((4, 2), (2, 2), (3, 1), (1, 1), (0, 1)))
+    start = model.rows + own * each
+    by_cell = [*(start + hashed(n, every, each)[x] for n, x in enumerate((c1, c2, c3))), start + hashed(3, cell + many, each)[b1]]
+    return np.concatenate([np.zeros_like(for_class), 1 + own]), np.concatenate([by_class, by_cell], axis=1)
+
+
+def _choices(model: Model, cells: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two choices for each token, first all of a class, then all of a cell within it: their row of ``share``, what was chosen, and rows of weights."""
+    start, features = _features(model, *_contexts(model, cells, first))
+    return start, model.place[:, cells].ravel(), features
 
 
-def _odds(model: Model, start: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logarithms of the odds of all choices, the odds, and their sums; the bounds keep sums within single precision."""
-    z = np.log(model.share).take(start, axis=0)
+def _odds(model: Model, start: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of all choices, and their sums."""
+    odds = model.share.take(start, axis=0)
     for f in features:
-        z += model.weights.take(f, axis=0)
-    np.clip(z, -80, 80, out=z)
-    odds = np.exp(z)
-    return z, odds, odds @ np.ones(odds.shape[1], odds.dtype)
+        odds *= model.weights.take(f, axis=0)
+    return odds, odds @ np.ones(odds.shape[1], odds.dtype)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -198,7 +223,8 @@ def _summed(docs: DataFrame, text: str, own: np.ndarray, shape: tuple[int, int],
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(x) for x in sums[used].T.astype(np.float32))], ["row", *columns])
 
     schema = "row int, " + ", ".join(f"{c} float" for c in columns)
-    rows = docs.select(text).mapInArrow(run, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    docs = docs.select(text).coalesce(TASKS * docs.sparkSession.sparkContext.defaultParallelism)
+    rows = docs.mapInArrow(run, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
     sums = np.zeros(shape)
     sums[rows.row.to_numpy(np.int64)] = rows[columns].to_numpy(np.float64)
     return sums
@@ -216,21 +242,32 @@ def _add_observed(sums: np.ndarray, model: Model, cells: np.ndarray, first: np.n
     """How often each choice was made under each feature."""
     _, chosen, features = _choices(model, cells, first)
     for f in features:
-        sums += np.bincount(f * sums.shape[1] + chosen, minlength=sums.size).reshape(sums.shape)
+        np.add.at(sums.reshape(-1), f * sums.shape[1] + chosen, 1.0)
 
 
 def _add_expected(sums: np.ndarray, model: Model, cells: np.ndarray, first: np.ndarray) -> None:
-    """How often the model expects each choice under each feature."""
-    start, _, features = _choices(model, cells, first)
-    for i in range(0, len(start), BLOCK):
-        part = features[:, i : i + BLOCK]
-        _, expected, total = _odds(model, start[i : i + BLOCK], part)
-        expected /= total[:, None]
+    """How often the model expects each choice under each feature.  It expects the same wherever a context comes up."""
+    contexts, times = zip(*(np.unique(x, return_counts=True) for x in _contexts(model, cells, first)))
+    start, features = _features(model, *contexts)
+    times = np.concatenate(times)
+    by_choice, room = np.zeros(sums.shape[::-1]), np.empty((sums.shape[1], SUMMED))
+    for i in range(0, len(start), SUMMED):
+        part = features[:, i : i + SUMMED]
+        expected = room[:, : part.shape[1]]
+        for j in range(0, part.shape[1], BLOCK):
+            here = slice(i + j, i + min(j + BLOCK, part.shape[1]))
+            odds, total = _odds(model, start[here], features[:, here])
+            odds *= (times[here] / total).astype(np.float32)[:, None]
+            expected[:, j : j + BLOCK] = odds.T
         for f in part:
-            order = np.argsort(f)
-            ordered = f[order]
-            begin = np.flatnonzero(np.diff(ordered, prepend=-1))
-            sums[ordered[begin]] += np.add.reduceat(expected.take(order, axis=0), begin, axis=0)
+            runs, weights = np.flatnonzero(np.diff(f, prepend=-1)), expected
+            if 16 * len(runs) < len(f):
+                f, weights = f[runs], np.add.reduceat(expected, runs, axis=1)
+            low, high = f.min(), f.max() + 1
+            f = f - low
+            for of_choice, x in zip(by_choice, weights):
+                of_choice[low:high] += np.bincount(f, x)
+    sums += by_choice.T
 
 
 def _divide(cells: np.ndarray, near: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -261,7 +298,7 @@ def train(docs: DataFrame, corpus: Corpus, text: str = "text") -> Model:
     share /= share.sum(axis=1, keepdims=True)
     each = 1 + int(256 * max(corpus.tokens, 1) ** 0.25) // classes
     rows = each * classes
-    model = Model(corpus.own, place, share.astype(np.float32), rows, np.zeros((2 * rows, classes), np.float32))
+    model = Model(corpus.own, place, share.astype(np.float32), rows, np.ones((2 * rows, classes), np.float32))
     observed = _summed(docs, text, corpus.own, model.weights.shape, model._replace(weights=None), _add_observed)
     usual = share[np.concatenate([np.zeros(rows, np.int64), 1 + np.repeat(np.arange(classes), each)])]
     # Without weights the model expects the usual shares, so the first step needs no pass of its own.
@@ -271,7 +308,8 @@ def train(docs: DataFrame, corpus: Corpus, text: str = "text") -> Model:
             expected = _summed(docs, text, corpus.own, model.weights.shape, model, _add_expected)
         # The gradient is observed less expected; the difference of logarithms is it in proportion to what was expected.
         gained = np.log(observed + PRIOR * usual) - np.log(expected + PRIOR * usual)
-        model = model._replace(weights=(model.weights + RATE * gained).astype(np.float32))
+        weights = np.log(model.weights) + RATE * gained
+        model = model._replace(weights=np.exp(np.clip(weights, -LARGEST, LARGEST)).astype(np.float32))
     return model
 
 
@@ -289,11 +327,9 @@ def score(docs: DataFrame, vocabulary: DataFrame, corpus: Corpus, model: Model)
         for batch in slices(batches, "text"):
             codes, groups, first = _with_ends(words(batch.column("text"), fold_case=True))
             start, chosen, features = _choices(learned, _cells(codes, groups, known.own), first)
-            gain = -np.log(learned.share[start, chosen].astype(np.float64))
+            gain = np.log(learned.weights[features, chosen]).sum(axis=0, dtype=np.float64)
             for i in range(0, len(start), BLOCK):
-                own = chosen[i : i + BLOCK]
-                z, _, total = _odds(learned, start[i : i + BLOCK], features[:, i : i + BLOCK])
-                gain[i : i + BLOCK] += z[np.arange(len(own)), own] - np.log(total)
+                gain[i : i + BLOCK] -= np.log(_odds(learned, start[i : i + BLOCK], features[:, i : i + BLOCK])[1])
             gain = (gain[: len(codes)] + gain[len(codes) :]) / np.log(10)
             text_of = np.repeat(np.arange(len(batch)), np.diff(first))
             listed = np.zeros(len(codes), dtype=bool)

@@ -291,6 +291,34 @@ def test_model_is_the_same_for_any_number_of_tasks(docs):
     vocabulary.unpersist()
 
 
+def test_expected_choices_equal_those_of_each_token():
+    draw = np.random.default_rng(7)
+    classes, rows = 5, 40
+    place = np.stack([np.append(np.arange(25) // 5, 5), np.append(np.arange(25) % 5, 5)])
+    share = draw.random((1 + classes, classes)).astype(np.float32)
+    model = language_model.Model(np.zeros(0, np.uint64), place, share, rows, np.exp(draw.normal(size=(2 * rows, classes))).astype(np.float32))
+    cells, first = draw.integers(0, 25, 3000) // draw.integers(1, 9, 3000), np.array([0, 0, 1, 900, 3000])
+    found, expected = np.zeros((2, 2 * rows, classes))
+    language_model._add_expected(found, model, cells, first)
+    start, _, features = language_model._choices(model, cells, first)
+    for row, own in zip(start, features.T):
+        odds = share[row].astype(float) * model.weights[own].astype(float).prod(axis=0)
+        np.add.at(expected, own, odds / odds.sum())
+    assert np.allclose(found, expected, rtol=1e-4)
+
+
+def test_sums_over_documents_do_not_grow_with_the_number_of_files(spark):
+    docs = spark.range(200).select(F.lit("a b c").alias("text")).repartition(100)
+
+    def add(sums, shared, cells, first):
+        sums[0, 0] += len(first) - 1
+        sums[0, 1] = 1
+
+    sums = language_model._summed(docs, "text", np.zeros(0, np.uint64), (3, 2), None, add)
+    assert sums[0, 0] == 200
+    assert sums[0, 1] <= language_model.TASKS * spark.sparkContext.defaultParallelism
+
+
 def test_model_of_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     vocabulary = language_model.count_words(none)
