@@ -181,6 +181,15 @@ def build_pipeline(
     )
 
 
+def around_classifier(estimator, features: Sequence, flags: Sequence = (), flag_mode: str = "lenient", missing: str = "drop") -> tuple:
+    """A scoring unit's stages before and after its classifier, as two pipeline models.
+
+    Rows that pass the first one once can be used to fit any number of classifiers.
+    """
+    stages = build_pipeline(estimator, features, flags, flag_mode, missing).getStages()
+    return PipelineModel(stages[:-2]), PipelineModel(stages[-1:])
+
+
 def classifier_of(model: PipelineModel):
     """The fitted classifier inside a scoring unit (the stage before the final mask)."""
     return model.stages[-2]

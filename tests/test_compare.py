@@ -1,4 +1,6 @@
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from aquasentry.operators import models
 from aquasentry.plans import compare
@@ -72,3 +74,34 @@ def test_comparison_jobs_report_four_metrics_for_every_model(spark, data_root, j
         accuracy = by[family, "accuracy"]
         assert by[family, "weighted_recall"] == pytest.approx(accuracy)
         assert accuracy * rows == pytest.approx(round(accuracy * rows))  # a share of the test rows
+
+
+def _made_up_readings(spark, rows=400):
+    """Rows made up for the test: the label follows two readings, with some noise."""
+    readings = PROFILES["process16"].readings
+    noise = {c: F.pmod(F.xxhash64(F.lit(i), "row_id"), F.lit(100)).cast("double") for i, c in enumerate(readings)}
+    df = spark.range(rows).withColumnRenamed("id", "row_id").withColumns(noise)
+    attack = (F.col(readings[0]) > 60) & (F.col(readings[1]) > 30) | (F.col(readings[2]) > 93)
+    return df.withColumn(compare.LABEL, attack.cast("double"))
+
+
+def test_first_trees_of_a_longer_fit_are_the_shorter_fit(spark):
+    profile = PROFILES["process16"]
+    df = compare.with_features(_made_up_readings(spark), profile, "row_id").cache()
+    est = models.preset("gbt", label_col=compare.LABEL)
+    found = compare.boosted_predictions(est.fit(df, {est.maxIter: 4}), df, [2, 4])
+    for size in (2, 4):
+        alone = est.fit(df, {est.maxIter: size}).transform(df).select("row_id", est.getPredictionCol())
+        assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, found.select("row_id", f"after_{size}").collect()))
+    df.unpersist()
+
+
+def test_search_fits_each_fold_and_depth_once(spark, monkeypatch):
+    monkeypatch.setattr(compare, "GBT_GRID", {"maxDepth": [1, 2], "maxIter": [2, 3]})
+    fit, fits = GBTClassifier._fit, []
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, df: fits.append((self.getMaxDepth(), self.getMaxIter())) or fit(self, df))
+    unit, table = compare.tune_gbt(_made_up_readings(spark), PROFILES["process16"], folds=2)
+    chosen = [(r.maxDepth, r.maxIter) for r in table.collect() if r.chosen]
+    assert len(chosen) == 1 and table.count() == 4
+    assert sorted(fits[:-1]) == [(1, 3), (1, 3), (2, 3), (2, 3)]
+    assert fits[-1:] == chosen == [(models.classifier_of(unit).getMaxDepth(), models.classifier_of(unit).getMaxIter())]
